@@ -17,25 +17,40 @@ import termbill
 
 _PACKAGE = Path(termbill.__file__).parent
 _FOLDERS = (_PACKAGE / "operators", _PACKAGE / "sources")
-_BASES = {"billing_base", "csv_base"}
+_BASES = {"billing_base", "csv_base", "csv_deposits"}
+
+
+def _find(name: str) -> Path:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise KeyError(name)
+
+
+def _continued(text: str) -> str:
+    """A WITH list as a continuation: comments dropped, ``WITH`` turned into ``,``."""
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    body = "\n".join(lines).lstrip()
+    if not body.upper().startswith("WITH"):
+        raise ValueError("a base must start with WITH")
+    return "," + body[4:]
 
 
 def _compose(path: Path) -> str:
     text = path.read_text()
     first = text.splitlines()[0] if text else ""
-    if first.startswith("-- with:"):
-        base = first.split(":", 1)[1].strip()
-        return (path.parent / f"{base}.sql").read_text() + "\n" + text
-    return text
+    if not first.startswith("-- with:"):
+        return text
+    bases = [b.strip() for b in first.split(":", 1)[1].split(",")]
+    parts = [_find(bases[0]).read_text()]
+    parts += [_continued(_find(b).read_text()) for b in bases[1:]]
+    return "\n".join(parts) + "\n" + text
 
 
 def query_sql(name: str) -> str:
     """The reference SQL of one query."""
-    for folder in _FOLDERS:
-        path = folder / f"{name}.sql"
-        if path.exists():
-            return _compose(path)
-    raise KeyError(name)
+    return _compose(_find(name))
 
 
 def all_queries() -> dict[str, str]:
