@@ -91,29 +91,36 @@ def field_values(line: Column) -> Column:
     )
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with a header line: the position (1-based, 0 when
-    absent) of every export column, the header's width and its names."""
-    header = lines.where(F.col("line_no") == 1).select(
-        "file_name", raw_fields(F.col("line")).alias("header")
-    )
-    return header.select(
-        "file_name",
-        "header",
-        F.size("header").alias("header_width"),
+def header_layout(names: Column) -> list[Column]:
+    """From a header's names: its width and the position (1-based, 0 when
+    absent) of every export column."""
+    return [
+        F.size(names).alias("header_width"),
         *[
-            F.array_position(F.col("header"), F.lit(name)).cast("int").alias(f"_pos_{target}")
+            F.array_position(names, F.lit(name)).cast("int").alias(f"_pos_{target}")
             for name, target in EXPORT_COLUMNS.items()
         ],
+    ]
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file with a header line: its names, width and the position
+    of every export column."""
+    header = lines.where(F.col("line_no") == 1).select(
+        "file_name", raw_fields(F.col("line")).alias("header")
     )
+    return header.select("file_name", "header", *header_layout(F.col("header")))
 
 
-def _bound_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Non-empty data lines with their fields bound by their file's header."""
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    joined = data.join(bounded_broadcast(headers, MAX_BROADCAST_FILES), "file_name", "left")
-    fields = field_values(F.col("line"))
-    joined = joined.withColumn("_fields", fields)
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold data: after the header and not empty."""
+    return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+
+
+def bind_fields(laid_out: DataFrame) -> DataFrame:
+    """Data lines that carry their file's header layout, with every export
+    column picked from the line's fields by position."""
+    with_fields = laid_out.withColumn("_fields", field_values(F.col("line")))
     bound = [
         F.when(F.col(f"_pos_{t}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{t}"))).alias(t)
         for t in EXPORT_COLUMNS.values()
@@ -122,16 +129,22 @@ def _bound_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     for name in REQUIRED_COLUMNS:
         pos = F.col(f"_pos_{EXPORT_COLUMNS[name]}")
         missing = missing | pos.isNull() | (pos == 0)
-    return joined.select(
+    return with_fields.select(
         "file_name",
         "line_no",
         "line",
         *bound,
         missing.alias("_missing_column"),
-        (F.size("_fields") > F.col("header_width")).alias("_too_many_fields"),
+        F.coalesce(F.size("_fields") > F.col("header_width"), F.lit(False)).alias("_too_many_fields"),
     )
 
 
+def _bound_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Non-empty data lines with their fields bound by their file's header."""
+    joined = data_lines(lines).join(bounded_broadcast(headers, MAX_BROADCAST_FILES), "file_name", "left")
+    return bind_fields(joined)
+
+
 def scan_deposits_csv(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines bound by their file's header, all eleven columns as text.
 
@@ -171,7 +184,12 @@ def parse_timestamps(scanned: DataFrame) -> DataFrame:
 
 
 def _typed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    bound = _bound_lines(lines, headers)
+    return type_values(_bound_lines(lines, headers))
+
+
+def type_values(bound: DataFrame) -> DataFrame:
+    """Bound lines with typed values and the first ``reason`` that makes a
+    line unreadable (null for a readable deposit)."""
     times = {c: parse_timestamp(F.col(c)) for c in TIME_COLUMNS}
     numbers = {c: _parse_number(F.col(c), NUMBER_PATTERN, "double") for c in NUMBER_COLUMNS}
     money = {c: _parse_number(F.col(c), MONEY_PATTERN, schema.MONEY) for c in MONEY_COLUMNS}
