@@ -2,15 +2,14 @@
 
 The per-deposit matrices (days and fees per billed month) are built as wide
 projections of the rated deposits rather than by pivoting the billed lines:
-each month column is a closed-form overlap of the deposit's window with that
-month, so the matrix needs no shuffle and no aggregation, and its cells equal
-the lines of :func:`termbill.operators.periods.billing_detail`.
+each deposit computes the days and fees of its own active months once, and
+every month column reads its cell from those arrays by offset. The matrix
+needs no shuffle and no aggregation, and its cells equal the lines of
+:func:`termbill.operators.periods.billing_detail`.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,28 +148,52 @@ def month_list(detail: DataFrame, max_months: int = MAX_SHEET_MONTHS) -> list[st
     return labels
 
 
-def _first_day(label: str) -> Column:
+def _month_index(label: str) -> int:
+    """Months since year 0 of a ``YYYY-MM`` label."""
     year, month = label.split("-")
-    return F.lit(dt.date(int(year), int(month), 1))
+    return int(year) * 12 + int(month) - 1
 
 
 def _suffix(label: str) -> str:
     return label.replace("-", "_")
 
 
-def _days_cell(label: str) -> Column:
-    return dates.overlap_days(F.col("_start"), F.col("_end"), _first_day(label))
+def _with_month_cells(rated: DataFrame) -> DataFrame:
+    """Adds each deposit's active months once, as arrays aligned on its first month.
 
+    ``_m0`` is the month index of the window start; ``_days`` and ``_fees`` hold
+    the active days and the 4-decimal fee (0 for a null principal) of every
+    month the window touches, in order. A matrix cell for month ``k`` is then
+    the array element at ``k - _m0``, or 0 outside the window, so each of the
+    possibly thousands of month columns is a bounds check and an array read,
+    and the fee arithmetic runs only for months where the deposit is active.
+    """
+    start = dates.to_billing_date(F.col("created_at_ist"))
+    end = dates.to_billing_date(F.col("maturity_at_ist"))
+    w = rated.withColumn("_start", start).withColumn("_end", end)
+    months = dates.months_touched(F.col("_start"), F.col("_end"))
+    w = w.withColumn(
+        "_days", F.transform(months, lambda m: dates.overlap_days(F.col("_start"), F.col("_end"), m))
+    ).withColumn("_m0", F.year(F.col("_start")) * 12 + F.month(F.col("_start")) - 1)
+    zero_fee = F.lit(0).cast(schema.LINE_FEE)
+    fees = F.transform(
+        F.col("_days"),
+        lambda d: F.coalesce(accrual_act365(F.col("amount"), F.col("billing_rate"), d), zero_fee),
+    )
+    return w.withColumn("_fees", fees)
 
-def _fee_cell(label: str) -> Column:
-    fee = accrual_act365(F.col("amount"), F.col("billing_rate"), _days_cell(label))
-    return F.coalesce(fee, F.lit(0).cast(schema.LINE_FEE))
 
+def _cell(array: str, label: str, zero: Column) -> Column:
+    offset = F.lit(_month_index(label)) - F.col("_m0")
+    return F.coalesce(F.get(F.col(array), offset), zero)
 
-def _windowed(rated: DataFrame) -> DataFrame:
-    return rated.withColumn("_start", dates.to_billing_date(F.col("created_at_ist"))).withColumn(
-        "_end", dates.to_billing_date(F.col("maturity_at_ist"))
-    )
+
+def _days_cell(label: str) -> Column:
+    return _cell("_days", label, F.lit(0))
+
+
+def _fee_cell(label: str) -> Column:
+    return _cell("_fees", label, F.lit(0).cast(schema.LINE_FEE))
 
 
 def pivot_days(rated: DataFrame, months: list[str]) -> DataFrame:
@@ -178,7 +201,7 @@ def pivot_days(rated: DataFrame, months: list[str]) -> DataFrame:
 
     One row per non-null deposit id; columns ``days_YYYY_MM`` per billed month.
     """
-    w = _windowed(rated).where(F.col(ID).isNotNull())
+    w = _with_month_cells(rated.where(F.col(ID).isNotNull()))
     return w.select(ID, *[_days_cell(m).alias(f"days_{_suffix(m)}") for m in months])
 
 
@@ -188,24 +211,14 @@ def pivot_billing(rated: DataFrame, months: list[str]) -> DataFrame:
     One row per non-null deposit id; columns ``billing_YYYY_MM`` per billed month.
     A null principal bills 0 here, as the lines' fees sum to 0.
     """
-    w = _windowed(rated).where(F.col(ID).isNotNull())
+    w = _with_month_cells(rated.where(F.col(ID).isNotNull()))
     return w.select(ID, *[_fee_cell(m).alias(f"billing_{_suffix(m)}") for m in months])
 
 
 def _lifetime_billing() -> Column:
-    months = dates.months_touched(F.col("_start"), F.col("_end"))
-    fees = F.transform(
-        months,
-        lambda m: F.coalesce(
-            accrual_act365(
-                F.col("amount"),
-                F.col("billing_rate"),
-                dates.overlap_days(F.col("_start"), F.col("_end"), m),
-            ),
-            F.lit(0).cast(schema.LINE_FEE),
-        ),
+    return F.aggregate(
+        F.col("_fees"), F.lit(0).cast(schema.SUM_FEE), lambda acc, x: (acc + x).cast(schema.SUM_FEE)
     )
-    return F.aggregate(fees, F.lit(0).cast(schema.SUM_FEE), lambda acc, x: (acc + x).cast(schema.SUM_FEE))
 
 
 SHEET_ATTRIBUTES = [
@@ -231,7 +244,7 @@ def working_sheet(rated: DataFrame, months: list[str]) -> DataFrame:
     The deposit with a null id keeps its attributes but has null totals and
     month cells, as it cannot be matched to per-id figures.
     """
-    w = _windowed(rated)
+    w = _with_month_cells(rated)
     has_id = F.col(ID).isNotNull()
 
     def per_id(c: Column) -> Column:

@@ -34,13 +34,22 @@ _COMMITS = T.StructType(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and staged tables."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for checkpoints and staged tables: the
+    ``spark.checkpoint.dir`` setting, else the context's checkpoint folder."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
     return folder.rstrip("/")
 
 
+def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
+    """The shared folder, after making ``fallback`` the context's checkpoint
+    folder when the session names none (local sessions and tests)."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return shared_dir(spark)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where reports are published."""
     root = spark.conf.get(OUTPUT_SETTING, None)

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from termbill.sources import sinks
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -22,14 +24,13 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="termbill-tests-"))
+    sinks.ensure_shared_dir(session, tempfile.mkdtemp(prefix="termbill-tests-"))
     yield session
 
 
 @pytest.fixture()
 def scratch(spark) -> str:
     """A fresh folder under the session's shared folder."""
-    base = spark.conf.get("spark.checkpoint.dir")
+    base = sinks.shared_dir(spark)
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix="case-", dir=base)

@@ -50,13 +50,14 @@ def test_fields_bind_by_header_and_reasons(spark):
         spark,
         [
             HEADER_SHUFFLED,
-            '"1,000.50",Quoted ""Co"",q1,OPEN,7,12,2025-01-15T10:00,2025-02-15,NULL,B1',
+            '"1,000.50","Quoted ""Co""",q1,OPEN,7,12,2025-01-15T10:00,2025-02-15,NULL,B1',
             "100.00,P,few,OPEN,7",
             "1,00,000.00,P,split,OPEN,7,12,2025-01-15,2025-02-15,,B1",
             "100.00,P,badtime,OPEN,7,12,2024-02-30 10:00:00,2025-02-15,,B1",
             "100.001,P,badnum,OPEN,7,12,2025-01-15,2025-02-15,,B1",
             "",
             "100.00, P ,spaced,OPEN,N/A,-3,2025-01-15 10:00:00.5,2025-02-15,,B1",
+            '100.00,Bare ""Co"",bare,OPEN,7,12,2025-01-15,2025-02-15,,B1',
         ],
     )
     typed = {r["line_no"]: r for r in csv_lines.typed_lines(lines).collect()}
@@ -71,6 +72,8 @@ def test_fields_bind_by_header_and_reasons(spark):
     spaced = typed[8]
     assert spaced["reason"] is None and spaced["partner"] == " P " and spaced["interest_rate"] is None
     assert spaced["investment_period"] == -3.0 and spaced["maturity_amount"] is None
+    # quotes inside a field that does not start with one are kept as written
+    assert typed[9]["reason"] is None and typed[9]["partner"] == 'Bare ""Co""'
 
 
 def test_header_without_required_column_quarantines_its_lines(spark):

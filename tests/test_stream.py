@@ -23,4 +23,5 @@ def test_lines_before_header_and_resume(spark, scratch):
     typed = csv_lines.typed_lines(spark.createDataFrame(rows, schema.CSV_LINES))
     got = sorted(map(tuple, extract_stream.read_ingested(spark, output).collect()))
     want = sorted(map(tuple, csv_lines.ingested(typed).collect()))
-    assert got == want and len(got) == 17
+    # every data line of the edge-case file is a readable deposit
+    assert got == want and len(got) == len(cases.EDGE_LINES) - 1
