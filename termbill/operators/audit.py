@@ -183,17 +183,26 @@ def _with_month_cells(rated: DataFrame) -> DataFrame:
     return w.withColumn("_fees", fees)
 
 
-def _cell(array: str, label: str, zero: Column) -> Column:
-    offset = F.lit(_month_index(label)) - F.col("_m0")
-    return F.coalesce(F.get(F.col(array), offset), zero)
+# Month cells are written as SQL expressions and added with ``selectExpr``:
+# a sheet can have thousands of month columns, and one expression string per
+# column is far cheaper to build than a tree of Column objects.
+_FEE_ZERO = f"CAST(0 AS {schema.LINE_FEE.simpleString().upper()})"
 
 
-def _days_cell(label: str) -> Column:
-    return _cell("_days", label, F.lit(0))
+def _cell(array: str, label: str, zero: str) -> str:
+    return f"coalesce(get({array}, {_month_index(label)} - _m0), {zero})"
 
 
-def _fee_cell(label: str) -> Column:
-    return _cell("_fees", label, F.lit(0).cast(schema.LINE_FEE))
+def _days_cell(label: str) -> str:
+    return _cell("_days", label, "0")
+
+
+def _fee_cell(label: str) -> str:
+    return _cell("_fees", label, _FEE_ZERO)
+
+
+def _per_id(cell: str) -> str:
+    return f"CASE WHEN {ID} IS NOT NULL THEN {cell} END"
 
 
 def pivot_days(rated: DataFrame, months: list[str]) -> DataFrame:
@@ -202,7 +211,7 @@ def pivot_days(rated: DataFrame, months: list[str]) -> DataFrame:
     One row per non-null deposit id; columns ``days_YYYY_MM`` per billed month.
     """
     w = _with_month_cells(rated.where(F.col(ID).isNotNull()))
-    return w.select(ID, *[_days_cell(m).alias(f"days_{_suffix(m)}") for m in months])
+    return w.selectExpr(ID, *[f"{_days_cell(m)} AS days_{_suffix(m)}" for m in months])
 
 
 def pivot_billing(rated: DataFrame, months: list[str]) -> DataFrame:
@@ -212,7 +221,7 @@ def pivot_billing(rated: DataFrame, months: list[str]) -> DataFrame:
     A null principal bills 0 here, as the lines' fees sum to 0.
     """
     w = _with_month_cells(rated.where(F.col(ID).isNotNull()))
-    return w.select(ID, *[_fee_cell(m).alias(f"billing_{_suffix(m)}") for m in months])
+    return w.selectExpr(ID, *[f"{_fee_cell(m)} AS billing_{_suffix(m)}" for m in months])
 
 
 def _lifetime_billing() -> Column:
@@ -244,21 +253,19 @@ def working_sheet(rated: DataFrame, months: list[str]) -> DataFrame:
     The deposit with a null id keeps its attributes but has null totals and
     month cells, as it cannot be matched to per-id figures.
     """
-    w = _with_month_cells(rated)
     has_id = F.col(ID).isNotNull()
-
-    def per_id(c: Column) -> Column:
-        return F.when(has_id, c)
-
-    cells = []
-    for m in months:
-        cells.append(per_id(_days_cell(m)).alias(f"days_{_suffix(m)}"))
-        cells.append(per_id(_fee_cell(m)).alias(f"billing_{_suffix(m)}"))
     total_days = (F.datediff(F.col("_end"), F.col("_start")) + F.lit(1)).cast("bigint")
-    return w.select(
+    fixed = _with_month_cells(rated).select(
         *[c for c in SHEET_ATTRIBUTES if c != "days_diff"],
         dates.elapsed_days(F.col("created_at_ist"), F.col("maturity_at_ist")).alias("days_diff"),
-        per_id(total_days).alias("total_active_days"),
-        per_id(_lifetime_billing()).alias("total_billing"),
-        *cells,
+        F.when(has_id, total_days).alias("total_active_days"),
+        F.when(has_id, _lifetime_billing()).alias("total_billing"),
+        "_m0",
+        "_days",
+        "_fees",
     )
+    cells = []
+    for m in months:
+        cells.append(f"{_per_id(_days_cell(m))} AS days_{_suffix(m)}")
+        cells.append(f"{_per_id(_fee_cell(m))} AS billing_{_suffix(m)}")
+    return fixed.selectExpr(*SHEET_ATTRIBUTES, "total_active_days", "total_billing", *cells)
