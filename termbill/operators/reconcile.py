@@ -3,8 +3,9 @@
 The scope is every partner of the statement crossed with every month of the
 statement; the grid alone decides the rows. Our figures come from the
 partner-month summary and theirs from the statement; a missing side counts
-as 0. Both inputs are small (the statement is validated and bounded, the
-summary has one row per partner and month), so the joins are broadcast.
+as 0. The statement is broadcast once its size has been checked; the
+summary, one row per partner and month, is joined as Spark plans it
+(adaptive execution broadcasts it at run time when it is small).
 """
 
 from __future__ import annotations
@@ -15,21 +16,37 @@ from pyspark.sql import functions as F
 from termbill import schema
 from termbill.sources.tables import bounded_broadcast
 
-# The statement's partner and month lists are broadcast up to this many rows.
-MAX_SCOPE_VALUES = 100_000
+# A statement may span at most this many months (a century of monthly figures).
+MAX_SCOPE_MONTHS = 1200
+# The statement is broadcast to the grid when it has at most this many rows.
+MAX_STATEMENT_ROWS = 1_000_000
+
+
+def statement_months(statement: DataFrame, max_months: int = MAX_SCOPE_MONTHS) -> list[str]:
+    """The distinct statement months, ascending.
+
+    The statement is validated, so every label is a real ``YYYY-MM`` month and
+    the list is bounded by the calendar span of the statement, not by any data
+    size; a list past ``max_months`` fails rather than growing without bound.
+    """
+    rows = (
+        statement.select("month_label").distinct().orderBy("month_label").limit(max_months + 1).collect()
+    )
+    if len(rows) > max_months:
+        raise ValueError(f"the partner statement spans more than {max_months} months")
+    return [r["month_label"] for r in rows]
 
 
 def reconciliation_grid(statement: DataFrame) -> DataFrame:
     """``partner, month``: each statement partner with each statement month.
 
-    The grid is the product of two lists bounded by the statement itself,
-    which is a validated reference table, not deposit data.
+    The months are a short, bounded list, so each distinct partner is expanded
+    by exploding that list as a literal array: no join, and the partner side
+    stays distributed.
     """
+    months = F.array(*[F.lit(m) for m in statement_months(statement)]).cast("array<string>")
     partners = statement.select("partner").distinct()
-    months = bounded_broadcast(
-        statement.select(F.col("month_label").alias("month")).distinct(), MAX_SCOPE_VALUES
-    )
-    return partners.crossJoin(months)
+    return partners.select("partner", F.explode(months).alias("month"))
 
 
 def reconciliation_lookup(grid: DataFrame, statement: DataFrame, summary: DataFrame) -> DataFrame:
@@ -46,7 +63,7 @@ def reconciliation_lookup(grid: DataFrame, statement: DataFrame, summary: DataFr
         F.col("total_billing").alias("our_billing"),
         F.col("fd_count").alias("our_fd_count"),
     )
-    matched = grid.join(F.broadcast(theirs), ["partner", "month"], "left").join(
+    matched = grid.join(bounded_broadcast(theirs, MAX_STATEMENT_ROWS), ["partner", "month"], "left").join(
         ours, ["partner", "month"], "left"
     )
     return matched.select(
