@@ -134,18 +134,40 @@ def month_axis(detail: DataFrame) -> DataFrame:
     return number_rows(billed_months(detail), F.col("month_label").asc())
 
 
-def month_list(detail: DataFrame, max_months: int = MAX_SHEET_MONTHS) -> list[str]:
-    """The billed months as a sorted list, for naming matrix columns.
+def _date_month_index(d: Column) -> Column:
+    """Months since year 0 of a date's month."""
+    return F.year(d) * 12 + F.month(d) - 1
 
-    The list is bounded by the calendar span of the data, not by its size.
+
+def month_list(valid: DataFrame, max_months: int = MAX_SHEET_MONTHS) -> list[str]:
+    """The billed months of the valid deposits as a sorted list, for naming
+    matrix columns.
+
+    A window bills every month from its first to its last, so the billed
+    months are the union of those ranges. The ranges are reduced to the latest
+    end per start month (one row per calendar month, bounded by the calendar
+    span of the data, not by its size) and merged on the driver; no line is
+    generated for this.
     """
-    labels = [r["month_label"] for r in billed_months(detail).orderBy("month_label").collect()]
-    if len(labels) > max_months:
-        raise ValueError(
-            f"{len(labels)} billed months exceed the sheet width of {max_months}; "
-            "use the billed-line detail for this data"
-        )
-    return labels
+    start = _date_month_index(dates.to_billing_date(F.col("created_at_ist")))
+    end = _date_month_index(dates.to_billing_date(F.col("maturity_at_ist")))
+    spans = (
+        valid.where(window_usable())
+        .groupBy(start.alias("first"))
+        .agg(F.max(end).alias("last"))
+        .orderBy("first")
+        .collect()
+    )
+    months: list[int] = []
+    for row in spans:
+        lo = row["first"] if not months else max(row["first"], months[-1] + 1)
+        months.extend(range(lo, row["last"] + 1))
+        if len(months) > max_months:
+            raise ValueError(
+                f"more than {max_months} billed months exceed the sheet width; "
+                "use the billed-line detail for this data"
+            )
+    return [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in months]
 
 
 def _month_index(label: str) -> int:
@@ -174,7 +196,7 @@ def _with_month_cells(rated: DataFrame) -> DataFrame:
     months = dates.months_touched(F.col("_start"), F.col("_end"))
     w = w.withColumn(
         "_days", F.transform(months, lambda m: dates.overlap_days(F.col("_start"), F.col("_end"), m))
-    ).withColumn("_m0", F.year(F.col("_start")) * 12 + F.month(F.col("_start")) - 1)
+    ).withColumn("_m0", _date_month_index(F.col("_start")))
     zero_fee = F.lit(0).cast(schema.LINE_FEE)
     fees = F.transform(
         F.col("_days"),

@@ -106,7 +106,7 @@ class BillingRun:
 
     @cached_property
     def months(self) -> list[str]:
-        return audit.month_list(self.detail)
+        return audit.month_list(self.valid)
 
     @cached_property
     def working_sheet(self) -> DataFrame:

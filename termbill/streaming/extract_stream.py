@@ -55,37 +55,46 @@ _STATE = T.StructType(
 )
 
 
+def _paired(file_name: str, header: str, line_nos, lines) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "file_name": file_name,
+            "line_no": pd.Series(line_nos, dtype="int64"),
+            "line": pd.Series(lines, dtype="object"),
+            "header_line": header,
+        }
+    )
+
+
 def _attach_header(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Per export file: remember its header and pair every data line with it."""
+    """Per export file: remember its header and pair every data line with it.
+
+    The file's lines are handled batch by batch as they stream in. Once the
+    header is known, data lines pass straight through; only lines that arrive
+    before their header are kept in the state until it comes.
+    """
     (file_name,) = key
     header, waiting_nos, waiting_lines = (None, [], [])
     if state.exists:
         header, waiting_nos, waiting_lines = state.get
         waiting_nos, waiting_lines = list(waiting_nos or []), list(waiting_lines or [])
-    arrived = pd.concat(list(batches), ignore_index=True)
-    header_rows = arrived[arrived["line_no"] == 1]
-    if len(header_rows):
-        header = header_rows["line"].iloc[0]
-    data = arrived[(arrived["line_no"] > 1) & (arrived["line"] != "")]
-    if header is None:
-        state.update(
-            (None, waiting_nos + data["line_no"].tolist(), waiting_lines + data["line"].tolist())
-        )
-        return
-    released = pd.DataFrame({"line_no": waiting_nos, "line": waiting_lines})
-    ready = pd.concat([released, data[["line_no", "line"]]], ignore_index=True)
-    state.update((header, [], []))
-    if len(ready):
-        yield pd.DataFrame(
-            {
-                "file_name": file_name,
-                "line_no": ready["line_no"].astype("int64"),
-                "line": ready["line"],
-                "header_line": header,
-            }
-        )
+    for batch in batches:
+        header_rows = batch[batch["line_no"] == 1]
+        if header is None and len(header_rows):
+            header = header_rows["line"].iloc[0]
+        data = batch[(batch["line_no"] > 1) & (batch["line"] != "")]
+        if header is None:
+            waiting_nos += data["line_no"].tolist()
+            waiting_lines += data["line"].tolist()
+            continue
+        if waiting_nos:
+            yield _paired(file_name, header, waiting_nos, waiting_lines)
+            waiting_nos, waiting_lines = [], []
+        if len(data):
+            yield _paired(file_name, header, data["line_no"].tolist(), data["line"].tolist())
+    state.update((header, waiting_nos, waiting_lines))
 
 
 def typed_stream(lines: DataFrame) -> DataFrame:
