@@ -7,7 +7,7 @@ rely on them and the scan reads only what is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbill import schema
@@ -46,11 +46,17 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(read_table(spark, folder, "deposit_csv_lines"), schema.CSV_LINES)
 
 
-def _first_repeat(df: DataFrame, keys: list[str]):
-    rows = (
-        df.groupBy(*keys).count().where(F.col("count") > 1).orderBy(*keys).limit(1).collect()
+def _check(df: DataFrame, keys: list[str], broken: Column):
+    """In one job: the first key (in key order) that occurs more than once, and
+    the first key of a row for which ``broken`` holds; each is null when none."""
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(broken).alias("_broken")
     )
-    return rows[0] if rows else None
+    key = F.struct(*keys)
+    return per_key.agg(
+        F.min(F.when(F.col("_n") > 1, key)).alias("repeat"),
+        F.min(F.when(F.col("_broken") > 0, key)).alias("broken"),
+    ).first()
 
 
 def validate_rate_card(card: DataFrame) -> DataFrame:
@@ -60,14 +66,15 @@ def validate_rate_card(card: DataFrame) -> DataFrame:
     value) would multiply every deposit joined to it, so it fails the job, as
     does a null partner or rate.
     """
-    repeat = _first_repeat(card, ["partner", "tenure_months"])
-    if repeat is not None:
+    broken = F.col("partner").isNull() | F.col("annual_rate").isNull()
+    found = _check(card, ["partner", "tenure_months"], broken)
+    if found["repeat"] is not None:
+        repeat = found["repeat"]
         raise InvalidInputError(
             f"rate card repeats partner {repeat['partner']!r} tenure {repeat['tenure_months']!r}"
         )
-    broken = card.where(F.col("partner").isNull() | F.col("annual_rate").isNull()).limit(1).collect()
-    if broken:
-        raise InvalidInputError(f"rate card row without partner or rate: {broken[0]}")
+    if found["broken"] is not None:
+        raise InvalidInputError(f"rate card row without partner or rate: {found['broken']}")
     return card
 
 
@@ -81,21 +88,18 @@ def validate_partner_statement(statement: DataFrame) -> DataFrame:
     Each ``(partner, month_label)`` may occur once, and every month label must
     name a real ``YYYY-MM`` month; otherwise the job fails.
     """
-    repeat = _first_repeat(statement, ["partner", "month_label"])
-    if repeat is not None:
+    label = F.col("month_label")
+    bad_label = label.isNull() | ~label.rlike(MONTH_LABEL_PATTERN)
+    found = _check(statement, ["partner", "month_label"], bad_label)
+    if found["repeat"] is not None:
+        repeat = found["repeat"]
         raise InvalidInputError(
             f"partner statement repeats {repeat['partner']!r} {repeat['month_label']!r}"
         )
-    bad = (
-        statement.where(
-            F.col("month_label").isNull() | ~F.col("month_label").rlike(MONTH_LABEL_PATTERN)
+    if found["broken"] is not None:
+        raise InvalidInputError(
+            f"partner statement has a bad month label: {found['broken']['month_label']!r}"
         )
-        .select("partner", "month_label")
-        .limit(1)
-        .collect()
-    )
-    if bad:
-        raise InvalidInputError(f"partner statement has a bad month label: {bad[0]['month_label']!r}")
     return statement
 
 
