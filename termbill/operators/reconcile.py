@@ -129,3 +129,21 @@ def reconciliation_digest(variance: DataFrame) -> DataFrame:
         "billing_diff_pct",
         "fd_count_diff",
     )
+
+
+# Deposit status meaning the depositor withdrew early; partners leave such
+# deposits out of their own monthly figures.
+WITHDRAWN_STATUS = "WITHDRAW"
+# Note attached to the reconciliation that leaves withdrawn deposits out.
+WITHOUT_WITHDRAWALS_NOTE = "Our calc excludes WITHDRAW FDs, as the partner does"
+
+
+def withdrawn(status: Column) -> Column:
+    """True for a withdrawn deposit; case and surrounding spaces are ignored,
+    and a missing status is not withdrawn."""
+    return F.coalesce(F.upper(F.trim(status)) == F.lit(WITHDRAWN_STATUS), F.lit(False))
+
+
+def without_withdrawals(detail: DataFrame) -> DataFrame:
+    """The billed lines of deposits that were not withdrawn."""
+    return detail.where(~withdrawn(F.col("fd_status")))

@@ -310,6 +310,20 @@ def reconciliation_variance(spark: SparkSession, folder: str) -> DataFrame:
     return billing_run(spark, folder).reconciliation
 
 
+def reconciliation_without_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    """Our billing of deposits that were not withdrawn against partner statements.
+
+    Partners leave withdrawn deposits out of their figures, while the billing
+    run bills them through maturity; this view takes them out of our side so
+    the remaining gap is not explained by withdrawals.
+    """
+    run = billing_run(spark, folder)
+    summary = reports.partner_month_summary(reconcile.without_withdrawals(run.detail))
+    grid = reconcile.reconciliation_grid(run.statement)
+    matched = reconcile.reconciliation_lookup(grid, run.statement, summary)
+    return reconcile.reconciliation_variance(matched, reconcile.WITHOUT_WITHDRAWALS_NOTE)
+
+
 def reconciliation_digest(spark: SparkSession, folder: str) -> DataFrame:
     """The short reconciliation view."""
     return reconcile.reconciliation_digest(billing_run(spark, folder).reconciliation)

@@ -3,7 +3,9 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from termbill.operators.reconcile import withdrawn
 from termbill.plans.run import BillingRun
 from termbill.sources import csv_lines
 from tests import cases
@@ -139,3 +141,10 @@ def test_rate_lookup_table(spark):
     )
     got = {r["transaction_id"]: r["billing_rate"] for r in rates.rate_resolve(deposits, cases.card(spark)).collect()}
     assert got == {f"d{i}": Decimal(rate) for i, (_, _, rate) in enumerate(TIER_CASES)}
+
+
+def test_withdrawn_status_ignores_case_and_spaces(spark):
+    statuses = ["WITHDRAW", " withdraw ", "Withdraw", "WITHDRAWN", "OPEN", None]
+    df = spark.createDataFrame([(s,) for s in statuses], "fd_status string")
+    got = [r["w"] for r in df.select(withdrawn(F.col("fd_status")).alias("w")).collect()]
+    assert got == [True, True, True, False, False, False]
