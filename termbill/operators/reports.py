@@ -50,6 +50,25 @@ def partner_month_summary(detail: DataFrame) -> DataFrame:
     )
 
 
+def partner_month_status_split(detail: DataFrame) -> DataFrame:
+    """Each partner-month split by deposit status, as written (a missing status
+    is a group of its own): ``fd_count``, ``total_active_days`` and
+    ``total_billing``, the exact sum of the line fees rounded half to even at 2
+    decimals. Like the summary, lines with a null partner are left out; each
+    part is rounded on its own, so parts can differ from the month's rounded
+    total by a cent.
+    """
+    return (
+        detail.where(F.col("partner").isNotNull())
+        .groupBy("partner", "month_label", "fd_status")
+        .agg(
+            F.count("transaction_id").cast("bigint").alias("fd_count"),
+            F.coalesce(F.sum("active_days"), F.lit(0)).cast("bigint").alias("total_active_days"),
+            round_money(sum_or_zero(F.col("billing_amount"), schema.SUM_FEE)).alias("total_billing"),
+        )
+    )
+
+
 def round_money_report(detail: DataFrame) -> DataFrame:
     """Each partner-month fee before (``exact_billing``) and after rounding."""
     return (
@@ -132,6 +151,7 @@ def partner_slugs(card: DataFrame) -> DataFrame:
 __all__ = [
     "billable_summary",
     "combined_summary",
+    "partner_month_status_split",
     "partner_month_summary",
     "partner_slice",
     "partner_slugs",

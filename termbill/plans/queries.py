@@ -193,6 +193,11 @@ def partner_month_summary(spark: SparkSession, folder: str) -> DataFrame:
     return billing_run(spark, folder).summary
 
 
+def partner_month_status_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each partner's monthly billing split by deposit status."""
+    return reports.partner_month_status_split(billing_run(spark, folder).detail)
+
+
 def round_money(spark: SparkSession, folder: str) -> DataFrame:
     """Each partner-month fee before and after rounding to two decimals."""
     return reports.round_money_report(billing_run(spark, folder).detail)
