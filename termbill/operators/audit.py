@@ -156,6 +156,7 @@ def month_list(valid: DataFrame, max_months: int = MAX_SHEET_MONTHS) -> list[str
         .groupBy(start.alias("first"))
         .agg(F.max(end).alias("last"))
         .orderBy("first")
+        .limit(max_months + 1)
         .collect()
     )
     months: list[int] = []

@@ -104,10 +104,18 @@ def billable_summary(summary: DataFrame, card: DataFrame) -> DataFrame:
     return summary.join(rated, "partner", "left_semi")
 
 
+# A month by partner matrix has at most this many partner columns.
+MAX_PIVOT_PARTNERS = 1000
+
+
 def _partner_columns(billable: DataFrame) -> list[str]:
     # The pivot needs its column values up front; they are the distinct rated
     # partners with rows, a set bounded by the rate card.
-    rows = billable.select("partner").distinct().orderBy("partner").collect()
+    rows = (
+        billable.select("partner").distinct().orderBy("partner").limit(MAX_PIVOT_PARTNERS + 1).collect()
+    )
+    if len(rows) > MAX_PIVOT_PARTNERS:
+        raise ValueError(f"more than {MAX_PIVOT_PARTNERS} rated partners for one matrix")
     return [r["partner"] for r in rows]
 
 
