@@ -224,10 +224,6 @@ def _fee_cell(label: str) -> str:
     return _cell("_fees", label, _FEE_ZERO)
 
 
-def _per_id(cell: str) -> str:
-    return f"CASE WHEN {ID} IS NOT NULL THEN {cell} END"
-
-
 def pivot_days(rated: DataFrame, months: list[str]) -> DataFrame:
     """Deposit by month matrix of active days, 0 where a deposit is not active.
 
@@ -274,7 +270,9 @@ def working_sheet(rated: DataFrame, months: list[str]) -> DataFrame:
     ``billing_`` for each billed month, interleaved in ascending month order.
 
     The deposit with a null id keeps its attributes but has null totals and
-    month cells, as it cannot be matched to per-id figures.
+    month cells, as it cannot be matched to per-id figures: its month arrays
+    and its zero are null, so every cell of its row reads null without a
+    test of the id in each of the many month columns.
     """
     has_id = F.col(ID).isNotNull()
     total_days = (F.datediff(F.col("_end"), F.col("_start")) + F.lit(1)).cast("bigint")
@@ -284,11 +282,13 @@ def working_sheet(rated: DataFrame, months: list[str]) -> DataFrame:
         F.when(has_id, total_days).alias("total_active_days"),
         F.when(has_id, _lifetime_billing()).alias("total_billing"),
         "_m0",
-        "_days",
-        "_fees",
+        F.when(has_id, F.col("_days")).alias("_days"),
+        F.when(has_id, F.col("_fees")).alias("_fees"),
+        F.when(has_id, F.lit(0)).alias("_zero_days"),
+        F.when(has_id, F.lit(0).cast(schema.LINE_FEE)).alias("_zero_fee"),
     )
     cells = []
     for m in months:
-        cells.append(f"{_per_id(_days_cell(m))} AS days_{_suffix(m)}")
-        cells.append(f"{_per_id(_fee_cell(m))} AS billing_{_suffix(m)}")
+        cells.append(f"{_cell('_days', m, '_zero_days')} AS days_{_suffix(m)}")
+        cells.append(f"{_cell('_fees', m, '_zero_fee')} AS billing_{_suffix(m)}")
     return fixed.selectExpr(*SHEET_ATTRIBUTES, "total_active_days", "total_billing", *cells)
