@@ -57,3 +57,16 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     summary = queries.partner_month_summary(spark, f"{data_dir}/sf0.001")
     scan = summary._jdf.queryExecution().executedPlan().toString()
     assert "remarks" not in scan and "customer_id" not in scan
+
+
+def test_sheet_shuffles_deposits_only_to_deduplicate(spark, data_dir):
+    sheet = queries.working_sheet(spark, f"{data_dir}/sf0.001")
+    plan = _plan(sheet)
+    assert plan.count("Exchange hashpartitioning(transaction_id") == 1
+    assert "SortMergeJoin" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_reconciliation_has_no_product_join(spark, data_dir):
+    plan = _plan(queries.reconciliation_variance(spark, f"{data_dir}/sf0.001"))
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
