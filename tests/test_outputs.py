@@ -70,3 +70,8 @@ def test_sheet_shuffles_deposits_only_to_deduplicate(spark, data_dir):
 def test_reconciliation_has_no_product_join(spark, data_dir):
     plan = _plan(queries.reconciliation_variance(spark, f"{data_dir}/sf0.001"))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_deposit_totals_reuse_the_deduplication_partitioning(spark, data_dir):
+    plan = _plan(queries.deposit_totals(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning(transaction_id") == 1
