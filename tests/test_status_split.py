@@ -1,4 +1,4 @@
-"""The status split of the partner-month billing adds up to the summary."""
+"""Partner views derived from the summary: the status split adds up, slices match exactly."""
 
 from pyspark.sql import functions as F
 
@@ -28,3 +28,13 @@ def test_status_parts_add_up_to_the_summary(spark, data_dir):
     bound = (F.col("n_parts") + 1) * F.lit(0.005)
     assert joined.count() == summary.count()
     assert joined.where(gap > bound).count() == 0
+
+
+def test_partner_slice_matches_names_exactly(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    summary = queries.partner_month_summary(spark, folder)
+    name = summary.agg(F.min("partner")).first()[0]
+    sliced = queries.partner_slice(spark, folder, name)
+    assert "partner" not in sliced.columns
+    assert rows(sliced) == rows(summary.where(F.col("partner") == name).drop("partner"))
+    assert queries.partner_slice(spark, folder, name.upper() + " ").count() == 0
