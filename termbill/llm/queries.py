@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termbill.llm import line_rules, packing, quality_classifier, token_files, toxicity
+from termbill.llm import decontamination, line_rules, packing, quality_classifier, token_files, toxicity
 from termbill.llm.hashed_features import fold
 from termbill.sources.sinks import shared_dir
 
@@ -38,6 +38,11 @@ def _in_fold(folds: int, number: int) -> Column:
     return F.coalesce(fold(F.col("doc_id"), folds) == number, F.lit(False))
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies inside benchmark passages, and of which items."""
+    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("items")
+
+
 def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the verdict of the line rules for every document."""
     return line_rules.judge_texts(table(spark, folder, "documents"))
