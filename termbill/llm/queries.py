@@ -8,13 +8,24 @@ names, and is read by the session's process only.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termbill.llm import decontamination, line_rules, packing, quality_classifier, token_files, toxicity
+from termbill.llm import (
+    decontamination,
+    language_model,
+    line_rules,
+    near_duplicates,
+    packing,
+    page_archives,
+    quality_classifier,
+    token_files,
+    toxicity,
+)
 from termbill.llm.hashed_features import fold
 from termbill.sources.sinks import shared_dir
 
@@ -76,3 +87,24 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_path(), end_id=1)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def page_archive_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC bundles and list the records that read back."""
+    pages, archives = table(spark, folder, "pages"), new_folder(spark, "page-archives")
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    page_archives.write_archives(pages, archives, now)
+    return page_archives.read_archives(spark, archives, pages.schema["page_id"].dataType.simpleString())
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model that never saw the
+    held-out fifth, beside that of exact word frequencies."""
+    documents = table(spark, folder, "documents")
+    model = language_model.train(documents.where(~_in_fold(5, 1)))
+    return language_model.score_documents(documents, model).withColumn("held_out", _in_fold(5, 1))
