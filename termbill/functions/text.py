@@ -20,7 +20,16 @@ def partner_slug(name: Column) -> Column:
     return F.substring(F.replace(name, F.lit(" "), F.lit("")), 1, SLUG_LENGTH)
 
 
-def column_name(value: str) -> str:
-    """A safe column name: lower case, each run of other characters than letters
-    and digits replaced by ``_`` ("Corvane Finance" -> "corvane_finance")."""
-    return re.sub(r"[^a-z0-9]+", "_", value.lower())
+def column_names(values: list[str], taken: tuple[str, ...] = ()) -> list[str]:
+    """A safe column name for each value: lower case, each run of other characters
+    than letters and digits replaced by ``_`` ("Corvane Finance" ->
+    "corvane_finance"). A name that is taken gets a number ("flat_a_2")."""
+    names: list[str] = []
+    for value in values:
+        plain = name = re.sub(r"[\W_]+", "_", value.lower())
+        number = 1
+        while name in names or name in taken:
+            number += 1
+            name = f"{plain}_{number}"
+        names.append(name)
+    return names

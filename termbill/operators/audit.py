@@ -1,11 +1,9 @@
 """Audit views of a billing run: load counts, distributions, per-deposit sheets.
 
-The per-deposit matrices (days and fees per billed month) are built as wide
-projections of the rated deposits rather than by pivoting the billed lines:
-each deposit computes the days and fees of its own active months once, and
-every month column reads its cell from those arrays by offset. The matrix
-needs no shuffle and no aggregation, and its cells equal the lines of
-:func:`termbill.operators.periods.billing_detail`.
+The per-deposit views compute the days and fees of a deposit's own active months
+once and read them from arrays, with no shuffle and no aggregation; they equal
+the lines of :func:`termbill.operators.periods.billing_detail`. Their columns are
+the same for all data: however late a maturity, it only adds entries or rows.
 """
 
 from __future__ import annotations
@@ -21,10 +19,6 @@ from termbill.operators.ordering import number_rows
 
 ID = "transaction_id"
 
-# A working sheet wider than this many months is refused: the long form of the
-# same figures is the billed-line detail, which has no width limit.
-MAX_SHEET_MONTHS = 6000
-
 
 def load_audit(raw: DataFrame, repaired: DataFrame) -> DataFrame:
     """One row counting what the run read, removed, repaired, kept and produced.
@@ -139,38 +133,6 @@ def _date_month_index(d: Column) -> Column:
     return F.year(d) * 12 + F.month(d) - 1
 
 
-def month_list(valid: DataFrame, max_months: int = MAX_SHEET_MONTHS) -> list[str]:
-    """The billed months of the valid deposits as a sorted list, for naming
-    matrix columns.
-
-    A window bills every month from its first to its last, so the billed
-    months are the union of those ranges. The ranges are reduced to the latest
-    end per start month (one row per calendar month, bounded by the calendar
-    span of the data, not by its size) and merged on the driver; no line is
-    generated for this.
-    """
-    start = _date_month_index(dates.to_billing_date(F.col("created_at_ist")))
-    end = _date_month_index(dates.to_billing_date(F.col("maturity_at_ist")))
-    spans = (
-        valid.where(window_usable())
-        .groupBy(start.alias("first"))
-        .agg(F.max(end).alias("last"))
-        .orderBy("first")
-        .limit(max_months + 1)
-        .collect()
-    )
-    months: list[int] = []
-    for row in spans:
-        lo = row["first"] if not months else max(row["first"], months[-1] + 1)
-        months.extend(range(lo, row["last"] + 1))
-        if len(months) > max_months:
-            raise ValueError(
-                f"more than {max_months} billed months exceed the sheet width; "
-                "use the billed-line detail for this data"
-            )
-    return [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in months]
-
-
 def _month_index(label: str) -> int:
     """Months since year 0 of a ``YYYY-MM`` label."""
     year, month = label.split("-")
@@ -186,10 +148,8 @@ def _with_month_cells(rated: DataFrame) -> DataFrame:
 
     ``_m0`` is the month index of the window start; ``_days`` and ``_fees`` hold
     the active days and the 4-decimal fee (0 for a null principal) of every
-    month the window touches, in order. A matrix cell for month ``k`` is then
-    the array element at ``k - _m0``, or 0 outside the window, so each of the
-    possibly thousands of month columns is a bounds check and an array read,
-    and the fee arithmetic runs only for months where the deposit is active.
+    month the window touches, in order. The cell of month ``k`` is then the array
+    element at ``k - _m0``, or 0 outside the window.
     """
     start = dates.to_billing_date(F.col("created_at_ist"))
     end = dates.to_billing_date(F.col("maturity_at_ist"))
@@ -206,9 +166,6 @@ def _with_month_cells(rated: DataFrame) -> DataFrame:
     return w.withColumn("_fees", fees)
 
 
-# Month cells are written as SQL expressions and added with ``selectExpr``:
-# a sheet can have thousands of month columns, and one expression string per
-# column is far cheaper to build than a tree of Column objects.
 _FEE_ZERO = f"CAST(0 AS {schema.LINE_FEE.simpleString().upper()})"
 
 
@@ -216,31 +173,24 @@ def _cell(array: str, label: str, zero: str) -> str:
     return f"coalesce(get({array}, {_month_index(label)} - _m0), {zero})"
 
 
-def _days_cell(label: str) -> str:
-    return _cell("_days", label, "0")
-
-
-def _fee_cell(label: str) -> str:
-    return _cell("_fees", label, _FEE_ZERO)
-
-
-def pivot_days(rated: DataFrame, months: list[str]) -> DataFrame:
-    """Deposit by month matrix of active days, 0 where a deposit is not active.
+def _calendar_years(rated: DataFrame, array: str, zero: str, prefix: str) -> DataFrame:
+    """One row per non-null deposit id and calendar year of its window, with a
+    column for each month of the year, 0 where the deposit is not active."""
+    years = F.sequence(F.year("_start"), F.year("_end"))
+    w = _with_month_cells(rated.where(F.col(ID).isNotNull())).select(ID, "_m0", array, F.explode(years).alias("year"))
+    cells = [f"coalesce(get({array}, year * 12 + {m} - _m0), {zero}) AS {prefix}_{m + 1:02d}" for m in range(12)]
+    return w.selectExpr(ID, "year", *cells)
 
-    One row per non-null deposit id; columns ``days_YYYY_MM`` per billed month.
-    """
-    w = _with_month_cells(rated.where(F.col(ID).isNotNull()))
-    return w.selectExpr(ID, *[f"{_days_cell(m)} AS days_{_suffix(m)}" for m in months])
 
+def pivot_days(rated: DataFrame) -> DataFrame:
+    """Active days per deposit and calendar year: ``days_01`` to ``days_12``."""
+    return _calendar_years(rated, "_days", "0", "days")
 
-def pivot_billing(rated: DataFrame, months: list[str]) -> DataFrame:
-    """Deposit by month matrix of line fees, 0 where a deposit has none.
 
-    One row per non-null deposit id; columns ``billing_YYYY_MM`` per billed month.
-    A null principal bills 0 here, as the lines' fees sum to 0.
-    """
-    w = _with_month_cells(rated.where(F.col(ID).isNotNull()))
-    return w.selectExpr(ID, *[f"{_fee_cell(m)} AS billing_{_suffix(m)}" for m in months])
+def pivot_billing(rated: DataFrame) -> DataFrame:
+    """Fees per deposit and calendar year: ``billing_01`` to ``billing_12``. A null
+    principal bills 0 here, as the lines' fees sum to 0."""
+    return _calendar_years(rated, "_fees", _FEE_ZERO, "billing")
 
 
 def _lifetime_billing() -> Column:
@@ -265,30 +215,52 @@ SHEET_ATTRIBUTES = [
 ]
 
 
-def working_sheet(rated: DataFrame, months: list[str]) -> DataFrame:
-    """Per-deposit audit sheet: attributes, lifetime totals, then ``days_`` and
-    ``billing_`` for each billed month, interleaved in ascending month order.
+def _sheet(rated: DataFrame) -> DataFrame:
+    """Attributes and lifetime totals, with the month arrays still beside them.
 
     The deposit with a null id keeps its attributes but has null totals and
-    month cells, as it cannot be matched to per-id figures: its month arrays
-    and its zero are null, so every cell of its row reads null without a
-    test of the id in each of the many month columns.
-    """
+    months, as it cannot be matched to per-id figures."""
     has_id = F.col(ID).isNotNull()
     total_days = (F.datediff(F.col("_end"), F.col("_start")) + F.lit(1)).cast("bigint")
-    fixed = _with_month_cells(rated).select(
+    return _with_month_cells(rated).select(
         *[c for c in SHEET_ATTRIBUTES if c != "days_diff"],
         dates.elapsed_days(F.col("created_at_ist"), F.col("maturity_at_ist")).alias("days_diff"),
         F.when(has_id, total_days).alias("total_active_days"),
         F.when(has_id, _lifetime_billing()).alias("total_billing"),
         "_m0",
+        F.when(has_id, dates.months_touched(F.col("_start"), F.col("_end"))).alias("_months"),
         F.when(has_id, F.col("_days")).alias("_days"),
         F.when(has_id, F.col("_fees")).alias("_fees"),
         F.when(has_id, F.lit(0)).alias("_zero_days"),
         F.when(has_id, F.lit(0).cast(schema.LINE_FEE)).alias("_zero_fee"),
     )
+
+
+def working_sheet(rated: DataFrame) -> DataFrame:
+    """Per-deposit audit sheet: attributes, lifetime totals, then ``months``, an
+    array of ``month_label, active_days, billing_amount`` for its billed months."""
+    month = F.transform(
+        "_months",
+        lambda first, i: F.struct(
+            dates.month_label(first).alias("month_label"),
+            F.get("_days", i).alias("active_days"),
+            F.get("_fees", i).alias("billing_amount"),
+        ),
+    )
+    return _sheet(rated).select(*SHEET_ATTRIBUTES, "total_active_days", "total_billing", month.alias("months"))
+
+
+def month_range(first: str, last: str) -> list[str]:
+    """The ``YYYY-MM`` labels from ``first`` to ``last``, both included."""
+    return [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in range(_month_index(first), _month_index(last) + 1)]
+
+
+def working_sheet_window(rated: DataFrame, months: list[str]) -> DataFrame:
+    """The audit sheet with a ``days_`` and a ``billing_`` column for each of the
+    given months, 0 where a deposit has no line; the totals stay those of its
+    whole life."""
     cells = []
     for m in months:
         cells.append(f"{_cell('_days', m, '_zero_days')} AS days_{_suffix(m)}")
         cells.append(f"{_cell('_fees', m, '_zero_fee')} AS billing_{_suffix(m)}")
-    return fixed.selectExpr(*SHEET_ATTRIBUTES, "total_active_days", "total_billing", *cells)
+    return _sheet(rated).selectExpr(*SHEET_ATTRIBUTES, "total_active_days", "total_billing", *cells)

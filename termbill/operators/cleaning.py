@@ -140,34 +140,19 @@ def dedup_discards(raw: DataFrame) -> DataFrame:
     """Rows that deduplication removes, with the row kept in their place.
 
     Output: ``record_seq, transaction_id, kept_record_seq, exact_copy``, one row
-    per removed row. Each input row is joined to the kept row of its id (a
-    null-safe equi-join, so adaptive execution can split a hot id). Rows at a
-    later position are listed as they are; the re-sent copies of the kept line
-    are counted with a partial aggregation and fanned back out, one row per
-    extra copy.
+    per removed row. Rows of one position are copies of each other, so positions
+    are all that is read and compared: the kept one is the smallest of an id.
+    Rows are first counted by position, joined to the kept one (a null-safe
+    equi-join, so adaptive execution can split a hot id) and fanned back out.
     """
-    columns = raw.columns
-    kept = keep_first(raw).select(
-        F.col(ID).alias("_kept_id"),
-        F.col("record_seq").alias("kept_record_seq"),
-        F.struct(*columns).alias("_kept_row"),
+    rows = raw.select(ID, "record_seq")
+    kept = rows.groupBy(F.col(ID).alias("_kept_id")).agg(F.min("record_seq").alias("kept_record_seq"))
+    counted = rows.groupBy(ID, "record_seq").agg(F.count(F.lit(1)).alias("_n"))
+    copy = F.col("record_seq") == F.col("kept_record_seq")
+    removed = counted.join(kept, counted[ID].eqNullSafe(kept["_kept_id"])).select(
+        "record_seq", ID, "kept_record_seq", copy.alias("exact_copy"), (F.col("_n") - copy.cast("int")).alias("_removed")
     )
-    joined = raw.join(kept, raw[ID].eqNullSafe(kept["_kept_id"]), "inner")
-    later = joined.where(F.col("record_seq") != F.col("kept_record_seq")).select(
-        "record_seq",
-        ID,
-        "kept_record_seq",
-        F.struct(*[raw[c] for c in columns]).eqNullSafe(F.col("_kept_row")).alias("exact_copy"),
-    )
-    copies = (
-        joined.where(F.col("record_seq") == F.col("kept_record_seq"))
-        .groupBy(ID, "record_seq", "kept_record_seq")
-        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
-    )
-    resent = _repeat_rows(copies, "_extra").select(
-        "record_seq", ID, "kept_record_seq", F.lit(True).alias("exact_copy")
-    )
-    return later.unionByName(resent)
+    return _repeat_rows(removed, "_removed")
 
 
 def billed_month_count() -> Column:

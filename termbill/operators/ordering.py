@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termbill.sources.sinks import checkpointed
+
 
 def number_rows(df: DataFrame, *order: Column | str, name: str = "row_no") -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based ``name`` column in that order.
 
     A global ``row_number()`` window would pull every row into one task. Here
-    the table is range-partitioned by the sort, each partition counts its rows,
-    and the small table of per-partition offsets is broadcast back, so the
-    numbering runs in parallel. ``order`` must identify rows uniquely for the
+    the sorted rows are stored once with their partition and position; the
+    partitions' sizes and the rows are both read from there, so they agree, and
+    the small table of offsets is broadcast. ``order`` must identify rows uniquely for the
     numbers to be stable.
     """
-    ordered = (
+    ordered = checkpointed(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - (F.spark_partition_id().cast("bigint") * (1 << 33)))

@@ -16,25 +16,14 @@ from pyspark.sql import functions as F
 from termbill import schema
 from termbill.sources.tables import bounded_broadcast
 
-# A statement may span at most this many months (a century of monthly figures).
-MAX_SCOPE_MONTHS = 1200
 # The statement is broadcast to the grid when it has at most this many rows.
 MAX_STATEMENT_ROWS = 1_000_000
 
 
-def statement_months(statement: DataFrame, max_months: int = MAX_SCOPE_MONTHS) -> list[str]:
-    """The distinct statement months, ascending.
-
-    The statement is validated, so every label is a real ``YYYY-MM`` month and
-    the list is bounded by the calendar span of the statement, not by any data
-    size; a list past ``max_months`` fails rather than growing without bound.
-    """
-    rows = (
-        statement.select("month_label").distinct().orderBy("month_label").limit(max_months + 1).collect()
-    )
-    if len(rows) > max_months:
-        raise ValueError(f"the partner statement spans more than {max_months} months")
-    return [r["month_label"] for r in rows]
+def statement_months(statement: DataFrame) -> list[str]:
+    """The distinct statement months, ascending. The statement is validated, so
+    every label is a real ``YYYY-MM`` month, and the calendar bounds the list."""
+    return [r["month_label"] for r in statement.select("month_label").distinct().orderBy("month_label").collect()]
 
 
 def reconciliation_grid(statement: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termbill import schema
 from termbill.functions.money import round_money, sum_or_zero
-from termbill.functions.text import column_name, partner_slug
+from termbill.functions.text import column_names, partner_slug
 from termbill.operators.ordering import number_rows
 from termbill.operators.rates import rated_partners
 from termbill.sources.tables import bounded_broadcast
@@ -104,34 +104,29 @@ def billable_summary(summary: DataFrame, card: DataFrame) -> DataFrame:
     return summary.join(rated, "partner", "left_semi")
 
 
-# A month by partner matrix has at most this many partner columns.
-MAX_PIVOT_PARTNERS = 1000
-
-
 def _partner_columns(billable: DataFrame) -> list[str]:
     # The pivot needs its column values up front; they are the distinct rated
     # partners with rows, a set bounded by the rate card.
-    rows = (
-        billable.select("partner").distinct().orderBy("partner").limit(MAX_PIVOT_PARTNERS + 1).collect()
-    )
-    if len(rows) > MAX_PIVOT_PARTNERS:
-        raise ValueError(f"more than {MAX_PIVOT_PARTNERS} rated partners for one matrix")
-    return [r["partner"] for r in rows]
+    return [r["partner"] for r in billable.select("partner").distinct().orderBy("partner").collect()]
 
 
 def pivot_month_partner(billable: DataFrame) -> DataFrame:
     """Month by partner matrix of ``total_billing``, 0 where a partner has none.
 
     One row per month with a billable row (column ``month``), one column per
-    rated partner with rows, named by :func:`column_name`.
+    rated partner with rows, named by :func:`column_names`.
     """
     partners = _partner_columns(billable)
-    wide = billable.groupBy("month_label").pivot("partner", partners).agg(F.sum("total_billing"))
+    columns = column_names(partners, taken=("month", "month_label", "grand_total"))
+    # Safe names go in before the pivot; partners' own may hold any character.
+    names = F.create_map(*[F.lit(x) for pair in zip(partners, columns) for x in pair]) if partners else F.create_map()
+    named = billable.withColumn("_column", names.cast("map<string,string>")[F.col("partner")])
+    wide = named.groupBy("month_label").pivot("_column", columns).agg(F.sum("total_billing"))
     return wide.select(
         F.col("month_label").alias("month"),
         *[
-            F.coalesce(F.col(f"`{p}`"), F.lit(0)).cast(schema.SUM_MONEY).alias(column_name(p))
-            for p in partners
+            F.coalesce(F.col(f"`{column}`"), F.lit(0)).cast(schema.SUM_MONEY).alias(column)
+            for column in columns
         ],
     )
 
@@ -139,10 +134,9 @@ def pivot_month_partner(billable: DataFrame) -> DataFrame:
 def combined_summary(billable: DataFrame) -> DataFrame:
     """:func:`pivot_month_partner` with ``grand_total``, the row's sum at 2 decimals."""
     wide = pivot_month_partner(billable)
-    parts = [F.col(c) for c in wide.columns if c != "month"]
-    total = F.lit(0).cast(schema.SUM_MONEY)
-    for p in parts:
-        total = total + p
+    zero = F.lit(0).cast(schema.SUM_MONEY)
+    parts = F.array(zero, *[F.col(f"`{c}`") for c in wide.columns if c != "month"])
+    total = F.aggregate(parts, zero, lambda a, b: (a + b).cast(schema.SUM_MONEY))
     return wide.withColumn("grand_total", round_money(total))
 
 

@@ -279,15 +279,13 @@ def month_axis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pivot_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Active days per deposit and billed month, zero-filled."""
-    run = billing_run(spark, folder)
-    return audit.pivot_days(run.rated, run.months)
+    """Active days per deposit and calendar year, a column per month, zero-filled."""
+    return audit.pivot_days(billing_run(spark, folder).rated)
 
 
 def pivot_billing(spark: SparkSession, folder: str) -> DataFrame:
-    """Fees per deposit and billed month, zero-filled."""
-    run = billing_run(spark, folder)
-    return audit.pivot_billing(run.rated, run.months)
+    """Fees per deposit and calendar year, a column per month, zero-filled."""
+    return audit.pivot_billing(billing_run(spark, folder).rated)
 
 
 def working_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,6 +293,13 @@ def working_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return billing_run(spark, folder).working_sheet
 
 
+def working_sheet_window(
+    spark: SparkSession, folder: str, first: str = "2025-07", last: str = "2025-12"
+) -> DataFrame:
+    """The per-deposit audit sheet with columns for a range of months."""
+    return audit.working_sheet_window(billing_run(spark, folder).rated, audit.month_range(first, last))
+
+
 # reconciliation ---------------------------------------------------------------
 
 

@@ -104,13 +104,9 @@ class BillingRun:
     def combined(self) -> DataFrame:
         return reports.combined_summary(self.billable)
 
-    @cached_property
-    def months(self) -> list[str]:
-        return audit.month_list(self.valid)
-
     @cached_property
     def working_sheet(self) -> DataFrame:
-        return audit.working_sheet(self.rated, self.months)
+        return audit.working_sheet(self.rated)
 
     @cached_property
     def load_audit(self) -> DataFrame:
@@ -135,23 +131,18 @@ class BillingRun:
         }
 
 
-REPORT_NAMES = (
-    "combined_summary",
-    "all_partners_summary",
-    "grand_totals",
-    "reconciliation",
-    "rate_reference",
-    "working_sheet",
-    "detail",
-)
+def stage_repaired(spark: SparkSession, run: BillingRun, root: str, run_id: str) -> BillingRun:
+    """Write the run's repaired deposits and its partner-month summary to its
+    folder and continue from those tables, so that deposits are deduplicated once
+    and billed lines are added up once."""
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(sinks.write_report(df, root, run_id, name))
 
-def stage_repaired(spark: SparkSession, run: BillingRun, root: str, run_id: str) -> BillingRun:
-    """Write the run's deduplicated, repaired deposits to its folder and
-    continue from that table, so the deduplication shuffle runs once."""
-    path = sinks.write_report(run.repaired, root, run_id, "_repaired_deposits")
-    staged = spark.read.schema(run.repaired.schema).parquet(path)
-    return BillingRun(run.raw, run._card, run._statement, run.order, repaired=staged)
+    staged = BillingRun(run.raw, run.card, run._statement, run.order, repaired=stored(run.repaired, "_repaired_deposits"))
+    staged.card = run.card
+    staged.summary = stored(staged.summary, "_partner_month_summary")
+    return staged
 
 
 def publish_report_bundle(spark: SparkSession, run: BillingRun, root: str, run_id: str) -> dict[str, int]:
@@ -179,23 +170,19 @@ def publish_billing_run(spark: SparkSession, run: BillingRun, root: str | None =
     """Run every step and publish every output of a billing run.
 
     Writes the seven-report bundle, one summary per rated partner, the load
-    audit and the dropped deposits under a new run id, commits them so they
-    replace the outputs of earlier runs, and returns the partner-month
+    audit and the dropped deposits under a new run id, commits them together so
+    that they replace the outputs of earlier runs, and returns the partner-month
     summary as published.
     """
     root = root or sinks.output_root(spark)
     run_id = sinks.new_run_id()
-    validate_rate_card(run.card)
-    validate_partner_statement(run.statement)
     staged = stage_repaired(spark, run, root, run_id)
-    sinks.publish_reports(
-        spark,
-        {"load_audit": staged.load_audit, "dropped_deposits": staged.dropped},
-        root,
-        run_id,
+    outputs = {"load_audit": staged.load_audit, "dropped_deposits": staged.dropped} | staged.report_bundle()
+    counts = sinks.write_reports(spark, outputs, root, run_id)
+    counts |= sinks.write_reports(
+        spark, {"partner_reports": staged.billable}, root, run_id, {"partner_reports": ["partner"]}
     )
-    publish_report_bundle(spark, staged, root, run_id)
-    publish_partner_reports(spark, staged, root, run_id)
+    sinks.commit_reports(spark, root, run_id, counts)
     return sinks.read_run_report(
         spark, root, run_id, "all_partners_summary"
     ).select(*reports.SUMMARY_COLUMNS)
@@ -238,8 +225,6 @@ def monthly_billing_from_csv(
     """
     root = root or sinks.output_root(spark)
     run_id = sinks.new_run_id()
-    validate_rate_card(card)
-    validate_partner_statement(statement)
     deposits, _, _ = ingest_csv_exports(spark, lines, root, run_id + "-ingest")
     run = BillingRun(deposits, card, statement, order=("file_name", "line_no"))
     return publish_billing_run(spark, run, root)
@@ -247,7 +232,6 @@ def monthly_billing_from_csv(
 
 __all__ = [
     "BillingRun",
-    "REPORT_NAMES",
     "ingest_csv_exports",
     "monthly_billing_from_csv",
     "publish_billing_run",

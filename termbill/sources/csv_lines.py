@@ -50,16 +50,20 @@ NULL_TOKENS = [
 ]
 
 # One field: a double-quoted text (a doubled quote inside stands for one
-# quote, commas are kept), or any run of characters other than a comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# quote, commas are kept) with what follows it up to the comma, or any run of
+# characters other than a comma. The possessive repeat takes fields of any length.
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*+"[^,]*|[^,]*)'
+
+# A quoted field: the text inside, and what follows the closing quote.
+QUOTED_PATTERN = r'(?s)^"((?:[^"]|"")*+)"(.*)\z'
 
 # A valid time: YYYY-MM-DD, optionally a space or 'T' and HH:MM, HH:MM:SS or
 # HH:MM:SS with up to six fraction digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 # A rate or tenure: optional sign, digits, optional decimal part.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A money amount: the same with at most two decimals.
-MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 TIME_COLUMNS = ("created_at_ist", "maturity_at_ist", "updated_at_ist")
 NUMBER_COLUMNS = ("interest_rate", "investment_period")
@@ -73,9 +77,10 @@ REASON_ORDER = ("missing_column", "too_many_fields", "bad_timestamp", "bad_numbe
 
 
 def _unquote(token: Column) -> Column:
-    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
-    inner = F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(token)
+    # Text after the closing quote stays as it is written.
+    inside = F.regexp_extract(token, QUOTED_PATTERN, 1)
+    inner = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), F.regexp_extract(token, QUOTED_PATTERN, 2))
+    return F.when(token.rlike(QUOTED_PATTERN), inner).otherwise(token)
 
 
 def raw_fields(line: Column) -> Column:
@@ -269,13 +274,3 @@ def csv_file_audit(lines: DataFrame, typed: DataFrame) -> DataFrame:
             F.coalesce(F.col("ignored_columns"), F.lit("")).alias("ignored_columns"),
         )
     )
-
-
-def csv_deposits_as_records(deposits: DataFrame) -> DataFrame:
-    """Typed CSV deposits in the column layout of the deposit extract, for the
-    cleaning steps; file order (file name, then line) decides the first row."""
-    return deposits.select(
-        "file_name",
-        "line_no",
-        *[c for c in schema.CSV_DEPOSITS.fieldNames() if c not in ("file_name", "line_no")],
-    )

@@ -15,8 +15,11 @@ is used.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +38,25 @@ _COMMITS = T.StructType(
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables: the
-    ``spark.checkpoint.dir`` setting, else the context's checkpoint folder."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    ``spark.checkpoint.dir`` setting, else the context's checkpoint folder. A
+    session within one process that names none gets a folder of its own."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        folder = tempfile.mkdtemp(prefix="termbill-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as stored once in the shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
     """The shared folder, after making ``fallback`` the context's checkpoint
     folder when the session names none (local sessions and tests)."""
@@ -95,8 +110,10 @@ def current_run(spark: SparkSession, root: str, report: str) -> str | None:
     """The latest committed run that published ``report``, if any."""
     try:
         commits = spark.read.schema(_COMMITS).json(f"{root}/_commits")
-    except Exception:  # no run has been committed yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no run has been committed yet
     row = commits.where(F.col("report") == report).agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None
 
@@ -109,22 +126,35 @@ def read_published(spark: SparkSession, root: str, report: str, schema=None) ->
     return read_run_report(spark, root, run_id, report, schema)
 
 
-def publish_reports(
+def write_reports(
     spark: SparkSession,
     reports: dict[str, DataFrame],
     root: str,
     run_id: str,
     partition_by: dict[str, list[str]] | None = None,
 ) -> dict[str, int]:
-    """Write each report of a run, count what reads back, and commit them.
-
-    Returns the row count of every report as read back from storage.
-    """
+    """Write each report of a run and count what reads back; readers see none of
+    them before :func:`commit_reports`."""
     partition_by = partition_by or {}
     counts = {}
     for name, df in reports.items():
         write_report(df, root, run_id, name, partition_by.get(name))
         counts[name] = read_run_report(spark, root, run_id, name, _read_schema(df, partition_by.get(name))).count()
+    return counts
+
+
+def publish_reports(
+    spark: SparkSession,
+    reports: dict[str, DataFrame],
+    root: str,
+    run_id: str,
+    partition_by: dict[str, list[str]] | None = None,
+) -> dict[str, int]:
+    """Write all reports of a run, then commit them together.
+
+    Returns the row count of every report as read back from storage.
+    """
+    counts = write_reports(spark, reports, root, run_id, partition_by)
     commit_reports(spark, root, run_id, counts)
     return counts
 

@@ -107,9 +107,10 @@ def test_unrated_partner_has_no_pivot_column(run):
 def test_working_sheet_null_id_has_no_month_cells(run):
     sheet = run.working_sheet
     null_row = sheet.where("transaction_id IS NULL").first()
-    assert null_row["total_billing"] is None and null_row["days_2025_01"] is None
+    assert null_row["total_billing"] is None and null_row["months"] is None
     span = sheet.where("transaction_id = 'span'").first()
-    assert span["total_active_days"] == 55 and span["days_2025_02"] == 28
+    assert span["total_active_days"] == 55
+    assert {m["month_label"]: m["active_days"] for m in span["months"]}["2025-02"] == 28
     assert span["total_billing"] == Decimal("75.3425")
 
 

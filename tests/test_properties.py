@@ -75,32 +75,3 @@ def test_rounding_ties_go_to_even(spark):
     )
     got = [r[0] for r in df.select(accrual_act365(F.col("amount"), F.lit(Decimal("0.005")), F.lit(1))).collect()]
     assert got == [Decimal("0.0000"), Decimal("0.0002"), Decimal("0.0000")]
-
-
-timed_windows = st.lists(
-    st.tuples(
-        st.datetimes(min_value=dt.datetime(2020, 1, 1), max_value=dt.datetime(2032, 12, 31)),
-        st.integers(min_value=-40, max_value=2000),
-    ),
-    min_size=1,
-    max_size=20,
-)
-
-
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(timed_windows)
-def test_month_list_is_every_billed_month(spark, items):
-    # windows with gaps between them and, for a negative length, inverted ones
-    rows = [(f"w{i}", s, s + dt.timedelta(days=n)) for i, (s, n) in enumerate(items)]
-    df = spark.createDataFrame(
-        rows, "transaction_id string, created_at_ist timestamp_ntz, maturity_at_ist timestamp_ntz"
-    )
-    expected = set()
-    for _, start, end in rows:
-        if end < start:
-            continue
-        d = start.date()
-        while d <= end.date():
-            expected.add(f"{d.year:04d}-{d.month:02d}")
-            d += dt.timedelta(days=1)
-    assert audit.month_list(df) == sorted(expected)

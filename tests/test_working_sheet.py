@@ -5,56 +5,54 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from termbill.operators import audit
 from termbill.plans import queries
 
 
 def _lines(run):
     rows = run.detail.where(F.col("transaction_id").isNotNull()).collect()
-    cells = {}
-    for r in rows:
-        fee = r["billing_amount"] if r["billing_amount"] is not None else Decimal(0)
-        cells[(r["transaction_id"], r["month_label"])] = (r["active_days"], fee)
-    return cells
+    return {
+        (r["transaction_id"], r["month_label"]): (r["active_days"], r["billing_amount"] or Decimal(0)) for r in rows
+    }
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_sheet_cells_equal_billed_lines(spark, data_dir, folder):
+def test_sheet_months_equal_billed_lines(spark, data_dir, folder):
     run = queries.billing_run(spark, f"{data_dir}/{folder}")
-    months = run.months
-    assert months == sorted({r["month_label"] for r in run.detail.select("month_label").collect()})
-    sheet = run.working_sheet
-    fixed = [
-        "transaction_id", "partner", "fd_status", "amount", "billing_rate", "investment_period",
-        "interest_rate", "created_at_ist", "maturity_at_ist", "updated_at_ist", "used_fallback",
-        "days_diff", "total_active_days", "total_billing",
-    ]
-    suffixes = [m.replace("-", "_") for m in months]
-    interleaved = [name for s in suffixes for name in (f"days_{s}", f"billing_{s}")]
-    assert sheet.columns == fixed + interleaved
-    lines = _lines(run)
-    rows = sheet.collect()
+    lines, rows = _lines(run), run.working_sheet.collect()
     assert len(rows) == run.valid.count()
+    cells = {}
     for row in rows:
         if row["transaction_id"] is None:
-            assert row["total_billing"] is None and all(row[c] is None for c in interleaved)
+            assert row["total_billing"] is None and row["months"] is None
             continue
-        days_sum, fee_sum = 0, Decimal(0)
-        for m, s in zip(months, suffixes):
-            days, fee = lines.get((row["transaction_id"], m), (0, Decimal(0)))
-            assert row[f"days_{s}"] == days and row[f"billing_{s}"] == fee
-            days_sum, fee_sum = days_sum + days, fee_sum + fee
-        assert row["total_active_days"] == days_sum and row["total_billing"] == fee_sum
+        for m in row["months"]:
+            cells[(row["transaction_id"], m["month_label"])] = (m["active_days"], m["billing_amount"])
+        assert row["total_active_days"] == sum(m["active_days"] for m in row["months"])
+        assert row["total_billing"] == sum(m["billing_amount"] for m in row["months"])
+    assert cells == lines
+
+
+def test_matrices_equal_billed_lines(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    lines = _lines(queries.billing_run(spark, folder))
+    for k, (query, prefix) in enumerate(((queries.pivot_days, "days"), (queries.pivot_billing, "billing"))):
+        cells = {}
+        for row in query(spark, folder).collect():
+            for m in range(1, 13):
+                cells[(row["transaction_id"], f"{row['year']:04d}-{m:02d}")] = row[f"{prefix}_{m:02d}"]
+        assert all(cells[key] == value[k] for key, value in lines.items())
+        assert all(value == 0 for key, value in cells.items() if key not in lines)
 
 
-def test_matrices_equal_sheet_cells(spark, data_dir):
+def test_window_sheet_shows_the_asked_months_only(spark, data_dir):
     folder = f"{data_dir}/odd"
-    run = queries.billing_run(spark, folder)
-    sheet = {r["transaction_id"]: r for r in run.working_sheet.collect() if r["transaction_id"] is not None}
-    days = queries.pivot_days(spark, folder).collect()
-    fees = queries.pivot_billing(spark, folder).collect()
-    assert len(days) == len(fees) == len(sheet)
-    for matrix in (days, fees):
-        for row in matrix:
-            expected = sheet[row["transaction_id"]]
-            for column in row.asDict():
-                assert row[column] == expected[column]
+    lines, months = _lines(queries.billing_run(spark, folder)), audit.month_range("2024-11", "2025-02")
+    assert months == ["2024-11", "2024-12", "2025-01", "2025-02"]
+    sheet = queries.working_sheet_window(spark, folder, "2024-11", "2025-02")
+    assert len(sheet.columns) == 14 + 2 * len(months)
+    for row in sheet.where("transaction_id is not null").collect():
+        for m in months:
+            suffix = m.replace("-", "_")
+            expected = lines.get((row["transaction_id"], m), (0, Decimal(0)))
+            assert (row[f"days_{suffix}"], row[f"billing_{suffix}"]) == expected
