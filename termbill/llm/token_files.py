@@ -2,7 +2,8 @@
 
 Documents are sorted by id and their ids, each ended by an end id, run on from
 one to the next. Every file holds record batches with two fixed-size lists:
-``ids`` and ``mask`` (1 for an id, 0 for the filling of a file's last sequence).
+``ids``, of 16 bits where the vocabulary allows, and ``mask``, of single bits (set
+for an id, not for the filling of a file's last sequence).
 Sequence k of a file lies at a computable place, so a memory-mapped reader gets
 it without copying or decoding. Beside each file, ``<name>.documents`` lists its
 documents with their first position, and the table ``files`` lists the files in
@@ -37,20 +38,20 @@ SEQUENCES_PER_BATCH = 64
 class _SequenceWriter:
     """Cuts a stream of ids into sequences and writes them batch by batch."""
 
-    def __init__(self, sink, length: int) -> None:
-        self.length, self.waiting, self.n = length, [], 0
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+    def __init__(self, sink, length: int, kind: np.dtype) -> None:
+        self.length, self.kind, self.waiting, self.n = length, kind, [], 0
+        ids = pa.list_(pa.from_numpy_dtype(kind), length)
+        self.schema = pa.schema([("ids", ids), ("mask", pa.list_(pa.bool_(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
 
     def _write(self, ids: np.ndarray, filling: int = 0) -> None:
-        mask = np.ones(len(ids) + filling, np.uint8)
-        mask[len(ids) :] = 0
-        ids = np.concatenate([ids, np.zeros(filling, np.uint32)])
+        mask = np.arange(len(ids) + filling) < len(ids)
+        ids = np.concatenate([ids, np.zeros(filling, self.kind)])
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(a), self.length) for a in (ids, mask)]
         self.file.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
 
     def add(self, ids: np.ndarray) -> None:
-        self.waiting.append(ids)
+        self.waiting.append(ids.astype(self.kind))
         self.n += len(ids)
         size = self.length * SEQUENCES_PER_BATCH
         if self.n >= size:
@@ -79,6 +80,8 @@ def write_token_files(
         store, place = fs.FileSystem.from_uri(folder)
         store.create_dir(place, recursive=True)
         encode, writer, lists, total = encoder(definition).encode, None, None, 0
+        largest = max(end_id, encoder(definition).tokenizer.get_vocab_size() - 1)
+        kind = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
         for block in blocks(batches, "text"):
             ids, bounds = with_end(*encode(Texts(block.column("text"))), end_id)
             listed = pa.RecordBatch.from_arrays(
@@ -87,7 +90,7 @@ def write_token_files(
             )
             if writer is None:
                 sink, index = store.open_output_stream(f"{place}/{name}"), store.open_output_stream(f"{place}/{name}.documents")
-                writer, lists = _SequenceWriter(sink, length), pa.ipc.new_stream(index, listed.schema)
+                writer, lists = _SequenceWriter(sink, length, kind), pa.ipc.new_stream(index, listed.schema)
             writer.add(ids)
             lists.write_batch(listed)
             total += len(ids)
@@ -116,7 +119,7 @@ def read_token_files(spark: SparkSession, folder: str, id_type: str = "long") ->
         for name, before in ((r["name"], r["before"]) for b in batches for r in b.to_pylist()):
             with store.open_input_file(f"{place}/{name}") as source, store.open_input_stream(f"{place}/{name}.documents") as index:
                 ids, first, k = pa.ipc.open_file(source), 0, -1
-                flat = np.zeros(0, np.uint32)
+                flat = np.zeros(0)
                 for listed in pa.ipc.open_stream(index):
                     sums = []
                     for start, n in zip(listed.column("start").to_pylist(), listed.column("n_tokens").to_pylist()):
@@ -126,7 +129,7 @@ def read_token_files(spark: SparkSession, folder: str, id_type: str = "long") ->
                                 first, k = first + len(flat), k + 1
                                 flat = ids.get_batch(k).column("ids").flatten().to_numpy()
                             part = flat[at - first : end - first]
-                            crc, at = zlib.crc32(part.astype("<u4", copy=False).tobytes(), crc), at + len(part)
+                            crc, at = zlib.crc32(part.astype("<u4").tobytes(), crc), at + len(part)
                         sums.append(crc)
                     start = pa.compute.add(listed.column("start"), before)
                     yield pa.RecordBatch.from_arrays(
