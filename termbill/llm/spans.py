@@ -158,3 +158,5 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str, most: int = BLOCK_BYTES
             end = max(begin + 1, int(np.searchsorted(total, done + most, side="right")))
             yield batch.slice(begin, end - begin)
             begin, done = end, int(total[end - 1])
+        # Workers live on between tasks; give back what Arrow keeps for reuse.
+        pa.default_memory_pool().release_unused()

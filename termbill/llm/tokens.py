@@ -18,9 +18,9 @@ from tokenizers import Tokenizer
 from termbill.llm.spans import Texts
 
 #: Distinct words remembered by a worker before it starts afresh.
-MOST_WORDS = 2_000_000
+MOST_WORDS = 1_000_000
 #: Bits of a word's hash that choose its slot in the table of known words.
-SLOT_BITS = 22
+SLOT_BITS = 21
 #: Words encoded in one string; a word of their own parts them.
 WORDS_PER_STRING = 500
 DIVIDER = "0"

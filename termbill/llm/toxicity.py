@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from termbill.llm import hashed_features as hf
 from termbill.llm.spans import Texts, mix
 
-SAMPLE_ROWS = 30_000
+SAMPLE_ROWS = 15_000
+FIT_STEPS = 800
 MAX_FEATURES = 20_000
 SWAP_PENALTY = 10.0
 REJECT_AT = 0.7
@@ -78,24 +79,33 @@ def swapped_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit(label, row, column, other_row, other_column, width: int, swap_penalty: float):
-    """Gradient descent with momentum on the mean log loss, an L2 term and the
-    squared change of the score under the swap."""
-    n = len(label)
-    weights, bias = np.zeros(width), float(np.log((label.sum() + 0.5) / (n - label.sum() + 0.5)))
-    speed, bias_speed = np.zeros(width), 0.0
-    target = label.astype(float)
+    """Gradient descent with momentum on the log loss, an L2 term and the squared
+    change of the score under the swap. The step is halved whenever the sum of
+    these rises, and the descent goes on from the best weights."""
+    n, target = len(label), label.astype(float)
     # Toxic and other texts weigh the same in total.
     share = np.where(label, 0.5 / max(1, label.sum()), 0.5 / max(1, n - label.sum()))
-    for _ in range(400):
-        value = np.bincount(row, weights[column], n) + bias
-        change = value - bias - np.bincount(other_row, weights[other_column], n)
+    start = float(np.log((label.sum() + 0.5) / (n - label.sum() + 0.5)))
+    best, least, step = np.append(np.zeros(width), start), np.inf, 2.0
+    fit, speed = best, np.zeros(width + 1)
+    for _ in range(FIT_STEPS):
+        weights, bias = fit[:-1], fit[-1]
+        value = np.bincount(row, weights[column], n)
+        change = value - np.bincount(other_row, weights[other_column], n)
+        value += bias
+        loss = share @ np.logaddexp(0, np.where(label, -value, value))
+        loss += swap_penalty * np.mean(change**2) + 5e-6 * weights @ weights
+        if not loss <= least * 1.01 + 1e-9:
+            fit, speed, step = best, np.zeros(width + 1), step / 2
+            continue
+        if loss < least:
+            best, least = fit, loss
         pull = (hf.sigmoid(value) - target) * share
         swing = 2 * swap_penalty * change / n
         slope = np.bincount(column, (pull + swing)[row], width) - np.bincount(other_column, swing[other_row], width)
-        speed = 0.9 * speed - 2.0 * (slope + 1e-5 * weights)
-        bias_speed = 0.9 * bias_speed - 0.2 * pull.sum()
-        weights, bias = weights + speed, bias + bias_speed
-    return weights, bias
+        speed = 0.9 * speed - step * np.append(slope + 1e-5 * weights, 0.1 * pull.sum())
+        fit = fit + speed
+    return best[:-1], float(best[-1])
 
 
 def fit_toxicity(
