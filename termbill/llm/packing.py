@@ -132,6 +132,14 @@ def pack(pieces: DataFrame, packers: int, capacity: int = SEQUENCE_LENGTH, most_
 def pack_documents(
     documents: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE_LENGTH, with_ids: bool = False
 ) -> DataFrame:
-    """Every piece of every document with its place in a sequence."""
+    """Every piece of every document with its place in a sequence.
+
+    Packers only see lengths. With ``with_ids``, the pieces are stored once and
+    their ids are joined to the places found, so that no packer holds ids.
+    """
     packers = max(1, -(-documents.count() // PIECES_PER_PACKER))
-    return pack(token_pieces(documents, tokenizer, end_id, length, with_ids), packers, length)
+    pieces = token_pieces(documents, tokenizer, end_id, length, with_ids)
+    if not with_ids:
+        return pack(pieces, packers, length)
+    stored = pieces.checkpoint().withColumn("row", F.monotonically_increasing_id())
+    return pack(stored.drop("ids"), packers, length).join(stored.select("row", "ids"), "row").drop("row")
