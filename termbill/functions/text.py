@@ -20,6 +20,12 @@ def partner_slug(name: Column) -> Column:
     return F.substring(F.replace(name, F.lit(" "), F.lit("")), 1, SLUG_LENGTH)
 
 
+def plain_name(name: Column) -> Column:
+    """A name in lower case, without white space around it and with single spaces
+    inside; white space is any that Unicode knows."""
+    return F.trim(F.regexp_replace(F.lower(name), r"\p{IsWhite_Space}+", " "))
+
+
 def column_names(values: list[str], taken: tuple[str, ...] = ()) -> list[str]:
     """A safe column name for each value: lower case, each run of other characters
     than letters and digits replaced by ``_`` ("Corvane Finance" ->

@@ -15,7 +15,7 @@ Ids compare exactly, and all null ids form one deposit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,16 @@ def keep_first(raw: DataFrame, order: Sequence[str] = ("record_seq",)) -> DataFr
     at most one row per id, so a hot id (or the null id) never lands whole on
     one reducer.
     """
-    w = Window.partitionBy(ID).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return _one_per_id(raw, [F.col(c).asc_nulls_last() for c in order])
+
+
+def keep_last(raw: DataFrame, order: Sequence[str] = ("record_seq",)) -> DataFrame:
+    """The last row of each deposit id, planned like :func:`keep_first`."""
+    return _one_per_id(raw, [F.col(c).desc_nulls_first() for c in order])
+
+
+def _one_per_id(raw: DataFrame, order: list[Column]) -> DataFrame:
+    w = Window.partitionBy(ID).orderBy(*order)
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -81,9 +90,12 @@ def drop_reason() -> Column:
     )
 
 
-def repaired_deposits(raw: DataFrame, order: Sequence[str] = ("record_seq",)) -> DataFrame:
-    """One row per deposit id: tenure filled, first row kept, maturity repaired."""
-    return repair_maturity(flag_bad_maturity(keep_first(fill_missing_tenure(raw), order)))
+def repaired_deposits(
+    raw: DataFrame, order: Sequence[str] = ("record_seq",), keep: Callable[..., DataFrame] = keep_first
+) -> DataFrame:
+    """One row per deposit id: tenure filled, first row kept (or the one that
+    ``keep`` picks), maturity repaired."""
+    return repair_maturity(flag_bad_maturity(keep(fill_missing_tenure(raw), order)))
 
 
 VALID_COLUMNS = [
@@ -171,6 +183,7 @@ __all__ = [
     "fill_missing_tenure",
     "flag_bad_maturity",
     "keep_first",
+    "keep_last",
     "mark_fallback",
     "months_touched",
     "repair_maturity",

@@ -98,6 +98,11 @@ DETAIL_COLUMNS = [
 ]
 
 
+def billed_lines(rated: DataFrame) -> DataFrame:
+    """Rated deposits split into months, each with its days and fee; all columns stay."""
+    return with_billing_amount(with_month_label(with_active_days(explode_months(with_window_dates(rated)))))
+
+
 def billing_detail(rated: DataFrame) -> DataFrame:
     """One billed line per rated deposit and calendar month.
 
@@ -105,10 +110,7 @@ def billing_detail(rated: DataFrame) -> DataFrame:
     billing and there is no cutoff date, so withdrawn deposits bill through
     maturity and future months are billed.
     """
-    lines = with_billing_amount(
-        with_month_label(with_active_days(explode_months(with_window_dates(rated))))
-    )
-    return lines.select(
+    return billed_lines(rated).select(
         F.col("partner"),
         F.col("year"),
         F.col("month"),

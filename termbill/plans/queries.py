@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termbill.operators import audit, cleaning, periods, rates, reconcile, reports
+from termbill.operators import audit, balances, cleaning, fee_checks, periods, rates, reconcile, reports
 from termbill.plans import run as runs
 from termbill.sources import csv_lines, sinks, tables
 
@@ -245,6 +245,24 @@ def partner_slice(spark: SparkSession, folder: str, partner: str | None = None)
     return reports.partner_slice(run.summary, partner)
 
 
+def deposit_book_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each partner's deposit principal rolled forward month by month."""
+    return balances.deposit_book_movement(billing_run(spark, folder).valid)
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Partners' monthly fees from deposits' first rows against their last rows."""
+    run = billing_run(spark, folder)
+    corrected = runs.BillingRun(run.raw, run.card, repaired=cleaning.repaired_deposits(run.raw, keep=cleaning.keep_last))
+    return fee_checks.correction_impact(run.summary, corrected.summary)
+
+
+def misnamed_partner_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly fees lost to partner names that are misspelt in case or white space."""
+    run = billing_run(spark, folder)
+    return fee_checks.misnamed_partner_fees(run.valid, run.card)
+
+
 # audit ------------------------------------------------------------------------
 
 
@@ -389,6 +407,12 @@ def partner_reports_publish(spark: SparkSession, folder: str) -> DataFrame:
     return runs.publish_partner_reports(spark, run, root, run_id)
 
 
+def partner_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish monthly partner invoices, with late deposits in arrears."""
+    run = billing_run(spark, folder)
+    return runs.publish_partner_invoices(spark, run, sinks.output_root(spark), sinks.new_run_id())
+
+
 def monthly_billing_records(spark: SparkSession, folder: str) -> DataFrame:
     """The whole monthly billing job from the typed extract, publishing every report."""
     return runs.publish_billing_run(spark, billing_run(spark, folder))

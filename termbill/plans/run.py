@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from termbill.operators import audit, cleaning, periods, rates, reconcile, reports
+from termbill.operators import audit, cleaning, invoices, periods, rates, reconcile, reports
 from termbill.sources import csv_lines, sinks
 from termbill.sources.tables import validate_partner_statement, validate_rate_card
 
@@ -161,6 +161,20 @@ def publish_partner_reports(spark: SparkSession, run: BillingRun, root: str, run
     ).select(*reports.SUMMARY_COLUMNS)
 
 
+def publish_partner_invoices(spark: SparkSession, run: BillingRun, root: str, run_id: str) -> DataFrame:
+    """Publish the billed lines with their invoice month and the invoices added up
+    from them, one part per partner; returns the invoices as written."""
+    lines = invoices.invoice_lines(run.repaired, run.card)
+    counts = sinks.write_reports(spark, {"partner_invoice_lines": lines}, root, run_id)
+    stored = sinks.read_run_report(spark, root, run_id, "partner_invoice_lines", lines.schema)
+    bills = invoices.partner_invoices(stored)
+    counts |= sinks.write_reports(spark, {"partner_invoices": bills}, root, run_id, {"partner_invoices": ["partner"]})
+    sinks.commit_reports(spark, root, run_id, counts)
+    return sinks.read_run_report(
+        spark, root, run_id, "partner_invoices", _partitioned_schema(bills, "partner")
+    ).select(*bills.columns)
+
+
 def _partitioned_schema(df: DataFrame, column: str) -> T.StructType:
     fields = [f for f in df.schema.fields if f.name != column] + [df.schema[column]]
     return T.StructType(fields)
@@ -235,6 +249,7 @@ __all__ = [
     "ingest_csv_exports",
     "monthly_billing_from_csv",
     "publish_billing_run",
+    "publish_partner_invoices",
     "publish_partner_reports",
     "publish_report_bundle",
     "stage_repaired",

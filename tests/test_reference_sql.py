@@ -14,7 +14,7 @@ CORE = [
     "rate_resolve", "rate_nearest_tenure", "billing_detail", "partner_month_summary",
     "load_audit", "deposit_totals", "reconciliation_variance", "deposit_csv_ingest",
     "deposit_csv_quarantine", "csv_file_audit", "scan_deposits_csv",
-    "reconciliation_without_withdrawals",
+    "reconciliation_without_withdrawals", "partner_invoices", "deposit_book_movement", "misnamed_partner_fees",
 ]
 
 
