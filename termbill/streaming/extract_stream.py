@@ -2,114 +2,90 @@
 
 Export lines (``file_name, line_no, line``) arrive as files in a landing
 folder, in any order: a file's data lines may arrive before or after its
-header line. The stream keeps, per export file, a small state holding the
-header once it has been seen, plus the data lines that arrived before it.
-Lines whose header is known are emitted at once with it; waiting lines are
-released when their header arrives. From there every line is bound, typed
-and checked by exactly the column expressions of the batch reader
-(:mod:`termbill.sources.csv_lines`), so the stream's final result equals a
-batch read of the same lines.
-
-Output goes to a Parquet file sink partitioned by ``outcome`` (``ingested``
-or ``quarantined``). The file sink and the checkpoint make the stream
-exactly once: after a stop it resumes from its checkpoint without losing or
-repeating lines. Read the results with :func:`read_ingested` and
-:func:`read_quarantined`, which go through the sink's commit log.
+header line. Three tables under the output folder hold what has arrived:
+
+* ``headers``: the header line of every export file seen so far,
+* ``waiting``: data lines that arrived before their file's header,
+* ``lines``: typed lines, with the ``reason`` when one cannot be read.
+
+Each micro-batch joins its data lines with the known headers, together with the
+waiting lines of files whose header it brings, and types them with the column
+expressions of the batch reader (:mod:`termbill.sources.csv_lines`), so the final
+result equals a batch read of the same lines. The lines of one file are spread
+over all tasks, and only headers are joined to them.
+
+A micro-batch writes its rows under its number and the attempt, then commits the
+attempt. Readers see the last committed attempt of each micro-batch, so one that
+runs again after a stop replaces its rows and never repeats or loses a line. An
+output folder belongs to one checkpoint. Read the results with
+:func:`read_ingested` and :func:`read_quarantined`.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from termbill import schema
-from termbill.sources import csv_lines
-
-# The per-file state function runs in Python workers; shipping this module's
-# code with the job lets executors run it without the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_WITH_HEADER = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("header_line", T.StringType()),
-    ]
-)
-
-_STATE = T.StructType(
-    [
-        T.StructField("header_line", T.StringType()),
-        T.StructField("waiting_line_nos", T.ArrayType(T.LongType())),
-        T.StructField("waiting_lines", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-def _paired(file_name: str, header: str, line_nos, lines) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "file_name": file_name,
-            "line_no": pd.Series(line_nos, dtype="int64"),
-            "line": pd.Series(lines, dtype="object"),
-            "header_line": header,
-        }
-    )
-
-
-def _attach_header(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per export file: remember its header and pair every data line with it.
-
-    The file's lines are handled batch by batch as they stream in. Once the
-    header is known, data lines pass straight through; only lines that arrive
-    before their header are kept in the state until it comes.
-    """
-    (file_name,) = key
-    header, waiting_nos, waiting_lines = (None, [], [])
-    if state.exists:
-        header, waiting_nos, waiting_lines = state.get
-        waiting_nos, waiting_lines = list(waiting_nos or []), list(waiting_lines or [])
-    for batch in batches:
-        header_rows = batch[batch["line_no"] == 1]
-        if header is None and len(header_rows):
-            header = header_rows["line"].iloc[0]
-        data = batch[(batch["line_no"] > 1) & (batch["line"] != "")]
-        if header is None:
-            waiting_nos += data["line_no"].tolist()
-            waiting_lines += data["line"].tolist()
-            continue
-        if waiting_nos:
-            yield _paired(file_name, header, waiting_nos, waiting_lines)
-            waiting_nos, waiting_lines = [], []
-        if len(data):
-            yield _paired(file_name, header, data["line_no"].tolist(), data["line"].tolist())
-    state.update((header, waiting_nos, waiting_lines))
-
-
-def typed_stream(lines: DataFrame) -> DataFrame:
-    """A stream of export lines turned into typed lines with ``reason`` and
-    ``outcome``; the same columns as the batch reader's typed lines."""
-    paired = lines.groupBy("file_name").applyInPandasWithState(
-        _attach_header, _WITH_HEADER, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    laid_out = paired.withColumn("header", csv_lines.raw_fields(F.col("header_line"))).select(
-        "file_name", "line_no", "line", *csv_lines.header_layout(F.col("header"))
-    )
-    typed = csv_lines.type_values(csv_lines.bind_fields(laid_out))
-    return typed.withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("ingested")).otherwise(F.lit("quarantined"))
-    )
+from termbill.sources import csv_lines, sinks
+from termbill.sources.tables import bounded_broadcast
+
+_ATTEMPT = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+_TYPED = [
+    *schema.CSV_DEPOSITS.fields[:2],
+    T.StructField("line", T.StringType()),
+    *schema.CSV_DEPOSITS.fields[2:],
+    T.StructField("reason", T.StringType()),
+]
+_TABLES = {
+    "headers": T.StructType([*schema.CSV_LINES.fields, *_ATTEMPT]),
+    "waiting": T.StructType([*schema.CSV_LINES.fields, *_ATTEMPT]),
+    "lines": T.StructType([*_TYPED, *_ATTEMPT]),
+    "commits": T.StructType(_ATTEMPT),
+}
+
+
+def _read(spark: SparkSession, output: str, table: str) -> DataFrame:
+    return spark.read.schema(_TABLES[table]).parquet(f"{output}/{table}")
+
+
+def _append(rows: DataFrame, output: str, table: str, batch: int, attempt: str) -> None:
+    marked = rows.withColumns({"batch": F.lit(batch).cast("long"), "attempt": F.lit(attempt)})
+    marked.write.mode("append").partitionBy("batch", "attempt").parquet(f"{output}/{table}")
+
+
+def _committed(spark: SparkSession, output: str, table: str, before: int | None = None) -> DataFrame:
+    """The rows of every micro-batch's last committed attempt, of those numbered
+    under ``before`` when it is given."""
+    commits = _read(spark, output, "commits")
+    if before is not None:
+        commits = commits.where(F.col("batch") < before)
+    last = commits.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return _read(spark, output, table).join(F.broadcast(last), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+
+def ingest_batch(lines: DataFrame, batch: int, output: str) -> None:
+    """Add one micro-batch of export lines to the tables under ``output``."""
+    spark, attempt = lines.sparkSession, sinks.new_run_id()
+    known = _committed(spark, output, "headers", before=batch)
+    arrived = lines.where(F.col("line_no") == 1).dropDuplicates(["file_name"])
+    _append(arrived.join(known, "file_name", "left_anti"), output, "headers", batch, attempt)
+    fresh = _read(spark, output, "headers").where((F.col("batch") == batch) & (F.col("attempt") == attempt))
+    fresh = fresh.drop("batch", "attempt")
+
+    headers = bounded_broadcast(csv_lines.file_headers(known.union(fresh)), csv_lines.MAX_BROADCAST_FILES)
+    data = csv_lines.data_lines(lines).select(*schema.CSV_LINES.fieldNames())
+    _append(data.join(headers, "file_name", "left_anti"), output, "waiting", batch, attempt)
+    if not fresh.isEmpty():
+        released = _committed(spark, output, "waiting", before=batch)
+        data = data.union(released.join(fresh.select("file_name"), "file_name", "left_semi"))
+    typed = csv_lines.type_values(csv_lines.bind_fields(data.join(headers, "file_name")))
+    _append(typed, output, "lines", batch, attempt)
+
+    done = spark.createDataFrame([(batch, attempt)], _TABLES["commits"])
+    done.coalesce(1).write.mode("append").parquet(f"{output}/commits")
 
 
 def start_extract_stream(
@@ -122,47 +98,28 @@ def start_extract_stream(
 ) -> StreamingQuery:
     """Start ingesting the Parquet line files of ``landing`` into ``output``.
 
-    ``checkpoint`` must be a folder the cluster shares; rerunning with the
-    same checkpoint resumes where the stream stopped.
+    ``output`` and ``checkpoint`` must be folders the cluster shares; rerunning
+    with the same two resumes where the stream stopped.
     """
+    for table, columns in _TABLES.items():
+        spark.createDataFrame([], columns).write.mode("append").parquet(f"{output}/{table}")
     reader = spark.readStream.schema(schema.CSV_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
-        typed_stream(reader.parquet(landing))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("outcome")
-        .outputMode("append")
+        reader.parquet(landing)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda lines, batch: ingest_batch(lines, batch, output))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output)
-
-
-# Columns of the sink: the typed deposit columns, the line text, the reason a
-# line was set aside and the outcome partition.
-SINK_SCHEMA = T.StructType(
-    [
-        *schema.CSV_DEPOSITS.fields[:2],
-        T.StructField("line", T.StringType()),
-        *schema.CSV_DEPOSITS.fields[2:],
-        T.StructField("reason", T.StringType()),
-        T.StructField("outcome", T.StringType()),
-    ]
-)
-
-
-def _results(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(SINK_SCHEMA).parquet(output)
+    return writer.start()
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The typed deposits the stream has committed so far."""
-    rows = _results(spark, output).where(F.col("outcome") == "ingested")
-    return rows.select(*schema.CSV_DEPOSITS.fieldNames())
+    return csv_lines.ingested(_committed(spark, output, "lines"))
 
 
 def read_quarantined(spark: SparkSession, output: str) -> DataFrame:
     """The unreadable lines the stream has committed so far, with the reason."""
-    rows = _results(spark, output).where(F.col("outcome") == "quarantined")
-    return rows.select(*schema.QUARANTINE.fieldNames())
+    return csv_lines.quarantined(_committed(spark, output, "lines"))

@@ -1,27 +1,58 @@
 """The continuous ingest gives the batch result whatever the arrival order."""
 
+import pytest
+
 from termbill import schema
 from termbill.sources import csv_lines
 from termbill.streaming import extract_stream
 from tests import cases
 
+ROWS = [("edge.csv", i + 1, t) for i, t in enumerate(cases.EDGE_LINES)]
 
-def test_lines_before_header_and_resume(spark, scratch):
-    rows = [("edge.csv", i + 1, t) for i, t in enumerate(cases.EDGE_LINES)]
-    data_first = [r for r in rows if r[1] > 10]
-    rest = [r for r in rows if r[1] <= 10]
-    landing, output, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
-    for wave, part in enumerate([data_first, rest]):
-        spark.createDataFrame(part, schema.CSV_LINES).write.parquet(f"{landing}/wave_{wave}")
-        query = extract_stream.start_extract_stream(
-            spark, f"{landing}/wave_*", output, checkpoint, max_files_per_trigger=1, available_now=True
-        )
-        query.awaitTermination()
-        if wave == 0:
-            # the header has not arrived yet: nothing can be bound
-            assert extract_stream.read_ingested(spark, output).count() == 0
+
+def arrive(spark, folder, rows, wave):
+    """Land some lines, and run the stream until it has read them."""
+    spark.createDataFrame(rows, schema.CSV_LINES).coalesce(2).write.parquet(f"{folder}/landing/wave_{wave}")
+    extract_stream.start_extract_stream(
+        spark, f"{folder}/landing/wave_*", f"{folder}/out", f"{folder}/ck", max_files_per_trigger=1, available_now=True
+    ).awaitTermination()
+
+
+def expected(spark, rows):
     typed = csv_lines.typed_lines(spark.createDataFrame(rows, schema.CSV_LINES))
-    got = sorted(map(tuple, extract_stream.read_ingested(spark, output).collect()))
-    want = sorted(map(tuple, csv_lines.ingested(typed).collect()))
+    return sorted(map(tuple, csv_lines.ingested(typed).collect()))
+
+
+def ingested(spark, folder):
+    return sorted(map(tuple, extract_stream.read_ingested(spark, f"{folder}/out").collect()))
+
+
+def test_lines_before_header_and_resume(spark, scratch):
+    arrive(spark, scratch, [r for r in ROWS if r[1] > 10], 0)
+    # the header has not arrived yet: nothing can be bound
+    assert ingested(spark, scratch) == []
+    arrive(spark, scratch, [r for r in ROWS if r[1] <= 10], 1)
+    got = ingested(spark, scratch)
     # every data line of the edge-case file is a readable deposit
-    assert got == want and len(got) == len(cases.EDGE_LINES) - 1
+    assert got == expected(spark, ROWS) and len(got) == len(cases.EDGE_LINES) - 1
+
+
+def test_a_batch_that_runs_again_replaces_its_rows(spark, scratch, monkeypatch):
+    arrive(spark, scratch, [r for r in ROWS if r[1] > 10], 0)
+    rest = [r for r in ROWS if r[1] <= 10]
+    last_wave = spark.createDataFrame(rest, schema.CSV_LINES)
+    next_batch = 1 + extract_stream._read(spark, f"{scratch}/out", "commits").agg({"batch": "max"}).first()[0]
+    append = extract_stream._append
+
+    def fail_late(rows, output, table, batch, attempt):
+        append(rows, output, table, batch, attempt)
+        if table == "lines":
+            raise OSError("lost the store")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(extract_stream, "_append", fail_late)
+        extract_stream.ingest_batch(last_wave, next_batch, f"{scratch}/out")
+    assert ingested(spark, scratch) == []
+    for _ in range(2):  # once after the failure, and once more as if its commit was not noted
+        extract_stream.ingest_batch(last_wave, next_batch, f"{scratch}/out")
+        assert ingested(spark, scratch) == expected(spark, ROWS)
