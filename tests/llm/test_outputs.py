@@ -22,6 +22,28 @@ def test_near_duplicates_share_a_class(documents):
     assert near_duplicates.near_duplicate_classes(documents.where("false")).count() == 0
 
 
+def test_classes_equal_those_of_all_pairs(spark):
+    # Made-up texts: each original with copies in which ever more words are changed.
+    random = np.random.default_rng(5)
+    texts = []
+    for _ in range(25):
+        words = [f"w{k}" for k in random.integers(0, 3000, random.integers(8, 400))]
+        for share in (0, 0, 0.005, 0.01, 0.02, 0.05):
+            changed = random.random(len(words)) < share
+            texts.append(" ".join(f"x{w}" if c else w for w, c in zip(words, changed)))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for i, left in enumerate(sets):
+        for j, right in enumerate(sets[:i]):
+            if len(left & right) >= 0.8 * len(left | right):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert [found[k] for k in range(len(texts))] == expected
+    assert 25 < len(set(expected)) < len(texts) / 2
+
+
 def test_alignment_needs_the_same_order():
     parts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(4)]
     whole, turned = " ".join(parts), " ".join(reversed(parts))
