@@ -2,17 +2,18 @@
 
 The model knows words and pairs of words. Their counts are quantised on a
 logarithmic scale, and an n-gram of level j is put into a Bloom filter together
-with each of the numbers 1 to j. The filter is broadcast; a text's n-grams are
-looked up by probing for higher and lower levels, and the counts found are
-interpolated into smoothed probabilities.
+with each of the numbers 1 to j. A text's n-grams are looked up by probing for
+higher and lower levels, and the counts found are interpolated into smoothed
+probabilities.
 
-An n-gram is stored when at least one in ``LEAST_SHARE`` tokens begins it, which
-bounds the number stored, and so the filter, at any size of the corpus. All others
-share the average count of unstored words.
+Every n-gram of the corpus is stored, however rare, so the filter grows with the
+corpus. It is split by ranges of hashes into parts of bounded size, which are
+built by separate tasks and broadcast. A task gathers the n-grams of many texts and
+looks them up in one part after the other, so it holds a single part at a time.
 
-Beside the score, documents get a base score from exact word counts. Frequent
-words (by the same rule) are looked up in the task that reads a text; only rare
-ones are joined with the table of counts, so no word is a hot key.
+Beside the score, documents get a base score from exact word counts. Words that make
+up at least one in ``LEAST_SHARE`` tokens are looked up in the task that reads a text;
+only rarer ones are joined with the table of counts, so no word is a hot key.
 
 Words are runs without ASCII white space, with A-Z in lower case, and each text ends
 with an end token. Null and empty texts are that token alone. Repeated rows are
@@ -26,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +41,12 @@ BITS_PER_ENTRY = 16
 PROBES = 4
 #: Weight of the pair's probability against the word's alone.
 PAIR_WEIGHT = 0.1
-#: Pairs counted by one task.
+#: Pairs counted by one task, which makes the filter of their range of hashes.
 PAIRS_PER_SHARD = 2_000_000
+#: Bytes of filters that are broadcast together.
+PART_BYTES = 16_000_000
+#: Tokens that a task gathers before it reads the parts of the filter.
+TOKENS_AT_ONCE = 2_000_000
 
 _END = np.uint64(0x5DEECE66D1234567)
 
@@ -73,12 +78,11 @@ def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys[first], np.add.reduceat(counts[order], first)
 
 
-def _tallies(batches: Iterable[pa.RecordBatch], of_tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Counts over the texts of a task, given out whenever they are many."""
+def _tallies(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Summed counts of a task's keys, given out whenever they are many."""
     parts, held = [], 0
-    for block in blocks(batches, "text"):
-        keys = of_tokens(token_hashes(block.column("text"))[0])
-        parts.append((keys, np.ones(len(keys), np.int64)))
+    for keys, counts in found:
+        parts.append((keys, counts))
         held += len(keys)
         if held > 2_000_000:
             parts = [_tally(parts)]
@@ -90,11 +94,17 @@ def _tallies(batches: Iterable[pa.RecordBatch], of_tokens) -> Iterator[tuple[np.
         yield _tally(parts)
 
 
+def _in_texts(batches: Iterable[pa.RecordBatch], of_tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for block in blocks(batches, "text"):
+        keys = of_tokens(token_hashes(block.column("text"))[0])
+        yield keys, np.ones(len(keys), np.int64)
+
+
 def count_words(documents: DataFrame) -> DataFrame:
     """``word, count`` over all tokens; words are given by their hash."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _tallies(batches, lambda tokens: tokens):
+        for keys, counts in _tallies(_in_texts(batches, lambda tokens: tokens)):
             for k in range(0, len(keys), 100_000):
                 part = slice(k, k + 100_000)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(counts[part])], ["word", "count"])
@@ -103,55 +113,68 @@ def count_words(documents: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def frequent_pairs(documents: DataFrame, tokens: int, least: int) -> DataFrame:
-    """``pair, count`` of the pairs that occur at least ``least`` times.
+def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each of ``shards`` equal ranges of hashes begins in ordered keys (and
+    the last ends)."""
+    bounds = [(k << 64) // shards for k in range(1, shards)]
+    return np.concatenate([[0], np.searchsorted(keys, np.array(bounds, dtype=np.uint64)), [len(keys)]]).astype(np.int64)
+
+
+def level_filters(documents: DataFrame, words: DataFrame, shards: int) -> DataFrame:
+    """``shard, bits``: the filter of each range of hashes, over all words and pairs.
 
     Counts travel as packed arrays, one for each range of hashes and task.
     """
-    shards = max(1, -(-tokens // PAIRS_PER_SHARD))
 
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _tallies(batches, pair_hashes):
-            bounds = [(k << 64) // shards for k in range(1, shards)]
-            cuts = np.concatenate([[0], np.searchsorted(keys, np.array(bounds, dtype=np.uint64)), [len(keys)]])
+    def pack(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in tallies:
+            cuts = _cuts(keys, shards)
             for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 once = counts[a:b] == 1
                 row = [[k], [keys[a:b][once].tobytes()], [keys[a:b][~once].tobytes()], [counts[a:b][~once].tobytes()]]
                 yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), *(pa.array(c, pa.binary()) for c in row[1:])], names)
 
+    def pack_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack(_tallies(_in_texts(batches, pair_hashes)))
+
+    def pack_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack(_tallies((b.column("word").to_numpy().view(np.uint64), b.column("count").to_numpy()) for b in batches))
+
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        of_shard: dict[int, list] = {}
         for row in (r for b in batches for r in b.to_pylist()):
+            parts = of_shard.setdefault(row["shard"], [])
             once = np.frombuffer(row["once"], np.uint64)
             parts.append((once, np.ones(len(once), np.int64)))
             parts.append((np.frombuffer(row["more"], np.uint64), np.frombuffer(row["counts"], np.int64)))
             if len(parts) > 40:
-                parts = [_tally(parts)]
-        if parts:
-            keys, counts = _tally(parts)
-            kept = counts >= least
-            yield pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array(counts[kept])], ["pair", "count"])
+                parts[:] = [_tally(parts)]
+        for shard, parts in of_shard.items():
+            bits = LevelFilter.build(*_tally(parts), 1).bits
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([bits.tobytes()], pa.binary())], ["shard", "bits"])
 
     names = ["shard", "once", "more", "counts"]
-    packed = documents.select("text").mapInArrow(split, "shard int, once binary, more binary, counts binary")
-    return packed.repartitionByRange(shards, "shard").mapInArrow(merge, "pair long, count long")
+    schema = "shard int, once binary, more binary, counts binary"
+    packed = documents.select("text").mapInArrow(pack_pairs, schema).union(words.mapInArrow(pack_words, schema))
+    return packed.repartitionById(shards, F.col("shard")).mapInArrow(merge, "shard int, bits binary")
 
 
-def _level_counts(least: int) -> np.ndarray:
-    """The mean count of each level; level 0 is not stored."""
-    edges = np.ceil(least * LEVEL_RATIO ** np.arange(MAX_LEVEL + 1) - 1e-9)
-    return np.concatenate([[0.0], np.maximum(edges[:-1], (edges[:-1] + edges[1:] - 1) / 2)])
+def _level_edges(least: int) -> np.ndarray:
+    """The least count of each level from 1 on, and the end of the last."""
+    return np.unique(np.ceil(least * LEVEL_RATIO ** np.arange(MAX_LEVEL + 1) - 1e-9))
 
 
 class LevelFilter:
     """A Bloom filter of n-grams with their levels."""
 
     def __init__(self, bits: np.ndarray, least: int) -> None:
-        self.bits, self.counts = bits, _level_counts(least)
+        edges = _level_edges(least)
+        # The mean count of each level; level 0 is not stored.
+        self.bits, self.counts = bits, np.concatenate([[0.0], (edges[:-1] + edges[1:] - 1) / 2])
 
     @classmethod
     def build(cls, keys: np.ndarray, counts: np.ndarray, least: int) -> LevelFilter:
-        levels = np.minimum(MAX_LEVEL, 1 + np.floor(np.log(counts / least) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64))
+        levels = np.searchsorted(_level_edges(least)[:-1], counts, side="right")
         size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
         made = cls(np.zeros(size // 8 + 1, np.uint8), least)
         for level in range(1, int(levels.max(initial=0)) + 1):
@@ -180,7 +203,7 @@ class LevelFilter:
         step = (MAX_LEVEL + 1) // 2
         while step:
             higher = low + np.uint64(step)
-            at = np.flatnonzero(higher <= MAX_LEVEL)
+            at = np.flatnonzero(higher < len(self.counts))
             at = at[self._has(some[at], higher[at])]
             low[at] = higher[at]
             step //= 2
@@ -188,10 +211,29 @@ class LevelFilter:
         return self.counts[level.astype(np.int64)]
 
 
+def _read(part: Broadcast) -> list[tuple[int, bytes]]:
+    """A part's filters. A broadcast's ``value`` would stay in memory with those of
+    all other parts; only where files are encrypted is there no other way."""
+    return part.load_from_path(part._path) if hasattr(part, "_path") else part.value
+
+
+def stored_counts(parts: list[Broadcast], shards: int, *ordered: np.ndarray) -> list[np.ndarray]:
+    """The quantised counts of several ordered arrays of n-grams."""
+    cuts = [_cuts(keys, shards) for keys in ordered]
+    counts = [np.zeros(len(keys)) for keys in ordered]
+    for part in parts:
+        for shard, bits in _read(part):
+            stored = LevelFilter(np.frombuffer(bits, np.uint8), 1)
+            for keys, cut, count in zip(ordered, cuts, counts):
+                span = slice(cut[shard], cut[shard + 1])
+                count[span] = stored.count(keys[span])
+    return counts
+
+
 @dataclass
 class LanguageModel:
     """What was learnt: exact counts as a table, the frequent ones as arrays, and
-    the filter's bits."""
+    the filter's parts with the number of ranges of hashes in all."""
 
     words: DataFrame
     tokens: int
@@ -199,8 +241,8 @@ class LanguageModel:
     least: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
-    bits: np.ndarray
-    other_count: float
+    parts: list[Broadcast]
+    shards: int
 
 
 def train(documents: DataFrame, least_share: int = LEAST_SHARE) -> LanguageModel:
@@ -213,14 +255,18 @@ def train(documents: DataFrame, least_share: int = LEAST_SHARE) -> LanguageModel
     keys = found.column("word").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     keys, counts = keys[order], found.column("count").to_numpy()[order]
-    pairs = frequent_pairs(documents, tokens, least).toArrow()
-    stored = LevelFilter.build(
-        np.concatenate([keys, pairs.column("pair").to_numpy().view(np.uint64)]),
-        np.concatenate([counts, pairs.column("count").to_numpy()]),
-        least,
-    )
-    other = (tokens - int(counts.sum())) / (distinct - len(keys) + 1)
-    return LanguageModel(words, tokens, distinct, least, keys, counts, stored.bits, other)
+    shards = max(1, -(-tokens // PAIRS_PER_SHARD))
+    parts, held, size = [], [], 0
+    context = documents.sparkSession.sparkContext
+    for row in level_filters(documents, words, shards).checkpoint().toLocalIterator():
+        held.append((row["shard"], bytes(row["bits"])))
+        size += len(row["bits"])
+        if size >= PART_BYTES:
+            parts.append(context.broadcast(held))
+            held, size = [], 0
+    if held:
+        parts.append(context.broadcast(held))
+    return LanguageModel(words, tokens, distinct, least, keys, counts, parts, shards)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -230,12 +276,30 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     in it; those get their counts by a join, and all are added up by text.
     """
     context = documents.sparkSession.sparkContext
-    arrays = context.broadcast((model.frequent, model.frequent_counts, model.bits))
-    least, other, size = model.least, model.other_count, model.tokens + 0.5 * (model.distinct + 1)
+    arrays = context.broadcast((model.frequent, model.frequent_counts))
+    parts, shards, least, size = model.parts, model.shards, model.least, model.tokens + 0.5 * (model.distinct + 1)
+
+    def scored(held: list[tuple[list[pa.Array], np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        tokens = np.concatenate([t for _, t, _ in held])
+        words, word_at = np.unique(tokens, return_inverse=True)
+        pairs, pair_at = np.unique(pair_hashes(tokens), return_inverse=True)
+        of_words, of_pairs = stored_counts(parts, shards, words, pairs)
+        of_end, begin = of_words[word_at[-1:]], 0
+        for columns, block, owner in held:
+            span = slice(begin, begin + len(block))
+            begin = span.stop
+            count, pair = of_words[word_at[span]], of_pairs[pair_at[span]]
+            alone = (count + 0.5) / size
+            history = np.concatenate([of_end, count[:-1]])
+            chance = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * np.minimum(1, pair / np.maximum(history, 1))
+            chance = np.where(history > 0, chance, alone)
+            score = np.bincount(owner, np.log10(chance), len(columns[0]))
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(score)], names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, frequent_counts, bits = arrays.value
-        stored, base_counts = LevelFilter(bits, least), np.append(frequent_counts, 0)
+        frequent, frequent_counts = arrays.value
+        base_counts = np.append(frequent_counts, 0)
+        held, n_held = [], 0
         row = TaskContext.get().partitionId() << 40
         for block in blocks(batches, "text"):
             tokens, first = token_hashes(block.column("text"))
@@ -245,20 +309,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             known = np.append(frequent, np.uint64(0))[near] == tokens
             known &= near < len(frequent)
             exact = np.log10((base_counts[near] + 0.5) / size)
-            count = stored.count(tokens)
-            alone = (np.where(count > 0, count, other) + 0.5) / size
-            before = np.concatenate([[_END], tokens[:-1]])
-            history = np.concatenate([stored.count(before[:1]), count[:-1]])
-            pair = stored.count(pair_hashes(tokens))
-            chance = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * np.minimum(1, pair / np.maximum(history, 1))
-            chance = np.where(history > 0, chance, alone)
-            sums = [np.bincount(owner, w, n) for w in (known, exact * known, np.log10(chance))]
+            sums = [np.bincount(owner, w, n) for w in (known, exact * known)]
             ids = row + np.arange(n)
             row += n
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), block.column("doc_id"), pa.nulls(n, pa.int64()), pa.array(np.diff(first)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                names,
-            )
+            columns = [pa.array(ids), block.column("doc_id"), pa.nulls(n, pa.int64()), pa.array(np.diff(first)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1])]
+            held.append((columns, tokens, owner.astype(np.int32)))
+            n_held += len(tokens)
             rare = np.flatnonzero(~known)
             keys, counts = np.unique(np.rec.fromarrays([owner[rare], tokens[rare]]), return_counts=True)
             m = len(keys)
@@ -266,6 +322,11 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 [pa.array(ids[keys.f0]), block.column("doc_id").take(pa.array(keys.f0)), pa.array(keys.f1.view(np.int64)), pa.array(counts), *(pa.nulls(m, t) for t in (pa.int64(), pa.float64(), pa.float64()))],
                 names,
             )
+            if n_held >= TOKENS_AT_ONCE:
+                yield from scored(held)
+                held, n_held = [], 0
+        if held:
+            yield from scored(held)
 
     names = ["row", "doc_id", "word", "n", "n_known", "base", "score"]
     kind = documents.schema["doc_id"].dataType.simpleString()

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from termbill.llm import language_model, near_duplicates, packing, page_archives, quotations, token_files
@@ -77,6 +78,31 @@ def test_filter_returns_quantised_counts():
     assert np.mean(stored.count(others) > 0) < 0.01
 
 
+def test_rare_ngrams_are_known_at_any_size(documents, monkeypatch):
+    learnt = documents.where("doc_id < 9")
+    tokens = lambda t: [w.lower() for w in (t or "").encode().split()] + [None]
+    texts = [tokens(r["text"]) for r in learnt.collect()]
+    words, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip([None, *t], t))
+    size = sum(words.values()) + 0.5 * (len(words) + 1)
+
+    def score(text):
+        chances = []
+        for before, word in zip([None, *text], text):
+            alone = (words[word] + 0.5) / size
+            chances.append(0.9 * alone + 0.1 * pairs[before, word] / words[before] if words[before] else alone)
+        return sum(map(math.log10, chances))
+
+    expected = sorted(score(tokens(r["text"])) for r in documents.where("doc_id != 9").collect())
+    # Few frequent words; then also a filter of many parts.
+    for shard, part in ((language_model.PAIRS_PER_SHARD, language_model.PART_BYTES), (100, 200)):
+        monkeypatch.setattr(language_model, "PAIRS_PER_SHARD", shard)
+        monkeypatch.setattr(language_model, "PART_BYTES", part)
+        model = language_model.train(learnt, 50)
+        assert model.least > 1 and (len(model.parts) > 1) == (shard == 100)
+        found = language_model.score_documents(documents.where("doc_id != 9"), model).collect()
+        assert sorted(r["score"] for r in found) == pytest.approx(expected, rel=0.02)
+
+
 def _ids(tokenizer, text, end):
     return Tokenizer.from_file(tokenizer).encode(text or "", add_special_tokens=False).ids + [end]
 
