@@ -6,7 +6,9 @@ Every line is judged by itself. It fails when
 * **navigation**: it is a row of short items between separators such as ``|``,
   or a fragment of at most ``FRAGMENT_WORDS`` words without a closing mark,
 * **stutter**: half of its words or more repeat the word before,
-* **boilerplate**: it holds a licence, copyright, cookie or script phrase.
+* **boilerplate**: it holds a licence, copyright, cookie or script phrase, and is
+  shorter than ``MIN_WORDS`` words or consists of such phrases by a quarter or more;
+  or it begins as placeholder text does. A long line that mentions a phrase is prose.
 
 Failed lines leave the text. Boilerplate lines say nothing about the rest, so
 they are left out of the count; a text is rejected when the other failed lines
@@ -54,6 +56,8 @@ BOILERPLATE = (
     "lorem ipsum",
     "subscribe to our newsletter",
 )
+#: How a line of placeholder text begins, whatever its length.
+PLACEHOLDER = b"lorem ipsum dolor"
 
 
 def _table(characters: str) -> np.ndarray:
@@ -102,15 +106,17 @@ def _repeated_lines(texts: Texts, lines: Spans, filled: np.ndarray) -> np.ndarra
     return np.bincount(owner[again], minlength=len(texts))
 
 
-def _boilerplate_lines(column: pa.Array, texts: Texts, lines: Spans) -> np.ndarray:
-    """Lines with a boilerplate phrase; most texts have none and are skipped."""
+def _boilerplate_lines(column: pa.Array, texts: Texts, lines: Spans, line_words: np.ndarray) -> np.ndarray:
+    """Lines made of boilerplate; most texts have no such phrase and are skipped."""
     pattern = "|".join(map(re.escape, BOILERPLATE))
     found = pc.match_substring_regex(column, pattern, ignore_case=True)
     bad = np.zeros(len(lines), dtype=bool)
-    search = re.compile(pattern.encode(), re.IGNORECASE).search
+    phrases = re.compile(pattern.encode(), re.IGNORECASE).findall
     for i in np.flatnonzero(pc.fill_null(found, False).to_numpy(zero_copy_only=False)):
         for k in range(lines.first[i], lines.first[i + 1]):
-            bad[k] = search(texts.data[lines.start[k] : lines.end[k]].tobytes()) is not None
+            line = texts.data[lines.start[k] : lines.end[k]].tobytes()
+            n = sum(len(phrase.split()) for phrase in phrases(line))
+            bad[k] = n > 0 and (line_words[k] < MIN_WORDS or 4 * n >= line_words[k] or line.lstrip().lower().startswith(PLACEHOLDER))
     return bad
 
 
@@ -137,7 +143,7 @@ def judge(column: pa.Array, max_loss: float = MAX_LOSS) -> tuple[dict[str, np.nd
     hashes = texts.hashes(words.start, words.end)
     same = np.zeros(len(texts.data), dtype=bool)
     same[words.start[1:][hashes[1:] == hashes[:-1]]] = True
-    boilerplate = filled & _boilerplate_lines(column, texts, lines)
+    boilerplate = filled & _boilerplate_lines(column, texts, lines, line_words)
     failing = filled & (
         (marks > line_words)
         | ((separators >= 2) & (5 * separators >= line_words))

@@ -41,6 +41,17 @@ def test_bad_lines_leave_the_text(documents):
     assert texts[11] == texts[1] and kept.where("doc_id = 11").count() == 2
 
 
+def test_long_lines_may_mention_boilerplate_phrases(spark):
+    # Made-up texts.
+    article = "The council spent most of the evening on its new privacy policy, which nobody in the room had read, and then went home without a vote."
+    footer = "Read our privacy policy and the terms of use."
+    links = " ".join(["Privacy policy, terms of use, cookie policy."] * 4)
+    filler = "Lorem ipsum dolor sit amet, " + " ".join(f"consectetur{k}" for k in range(30)) + "."
+    rows = [(1, article), (2, f"{footer}\n{article}\n{links}\n{filler}"), (3, filler)]
+    kept = line_rules.clean_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: article, 2: article}
+
+
 def _windows(words, size=10):
     return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
