@@ -12,8 +12,8 @@ Every line is judged by itself. It fails when
 
 Failed lines leave the text. Boilerplate lines say nothing about the rest, so
 they are left out of the count; a text is rejected when the other failed lines
-held more than ``max_loss`` of its other words, or when nothing remains. Before
-that, two checks on the whole text
+held more than ``max_loss`` of its other words, or when fewer than ``MIN_WORDS``
+words remain. Before that, two checks on the whole text
 reject those under ``MIN_WORDS`` words and those that repeat themselves: more than
 ``MAX_REPEATED_PERCENT`` percent of the words lie in windows of eight words that
 the text has twice or more.
@@ -171,7 +171,7 @@ def judge(column: pa.Array, max_loss: float = MAX_LOSS) -> tuple[dict[str, np.nd
         "n_bad_lines": np.bincount(line_text[bad], minlength=len(texts)),
         "n_bad_words": bad_words,
         "base_failed": failed,
-        "kept": ~failed & (bad_words < n_words) & (other_bad <= max_loss * other_words),
+        "kept": ~failed & (n_words - bad_words >= MIN_WORDS) & (other_bad <= max_loss * other_words),
     }
     return result, texts, lines, bad
 

@@ -52,6 +52,15 @@ def test_long_lines_may_mention_boilerplate_phrases(spark):
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: article, 2: article}
 
 
+def test_what_remains_has_enough_words(spark):
+    # Made-up texts of cookie and licence lines.
+    notices = "\n".join(f"We use cookies of kind {k} on page {k * k}." for k in range(9))
+    prose = " ".join(f"Word{k}" for k in range(line_rules.MIN_WORDS)) + "."
+    rows = [(1, f"{notices}\nSee you there tomorrow."), (2, f"{notices}\n{prose}")]
+    kept = line_rules.clean_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(r["doc_id"], r["text"]) for r in kept.collect()] == [(2, prose)]
+
+
 def _windows(words, size=10):
     return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
