@@ -3,23 +3,26 @@
 A line that begins with ``>`` marks is quoted, as deep as it has marks; the other
 lines are the message's own, but for a line that introduces a quotation (``On …
 wrote:``). Lines are normalised (lower case, single spaces) and hashed, and quoted
-lines are joined to the own lines of earlier messages of the same conversation.
+lines are looked up among the own lines of earlier messages of the same conversation.
 A message answers the latest message that its shallowest known quotation comes
 from.
 
 The result holds each message without its quotations, the message it answers and
 its depth below the first message, so that ordering a conversation by ``depth,
-turn`` puts every answer after its question. A line that several messages have
-belongs to the first. Null texts are empty messages; messages that quote nothing
+turn`` puts every answer after its question. Where several earlier messages have a
+quoted line, the latest of them is quoted. Null texts are empty messages; messages that quote nothing
 known begin a thread. Rows without conversation or turn are left out; of rows that
 repeat both, the first text in order is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Turns of a conversation among which one task looks for a line's latest owner.
+TURNS_AT_ONCE = 1000
+
 _MARKS = r"^((?:\s*>)+)"
 _INTRODUCTION = r"^\s*On .{1,200} wrote:\s*$"
 
@@ -39,9 +42,20 @@ def message_lines(messages: DataFrame) -> DataFrame:
 def answered(lines: DataFrame) -> DataFrame:
     """``conv_id, turn, answers``: the turn that each quoting message answers."""
     known = lines.where(_plain(F.col("line")) != "").withColumn("hash", F.xxhash64(_plain(F.col("line"))))
-    owners = known.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("owner"))
-    quoted = known.where("level > 0").groupBy("conv_id", "turn", "hash").agg(F.min("level").alias("level"))
-    found = quoted.join(owners, ["conv_id", "hash"]).where("owner < turn")
+    uses = known.groupBy("conv_id", "hash", "turn").agg(
+        F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level"),
+        F.max(F.when(F.col("level") == 0, F.col("turn"))).alias("own"),
+    )
+    # A line that a long conversation repeats is looked up in stretches of turns;
+    # each stretch also gets the latest owner from those before it.
+    uses = uses.withColumn("stretch", F.floor(F.col("turn") / TURNS_AT_ONCE))
+    stretch = ["conv_id", "hash", "stretch"]
+    latest = lambda keys, order: F.last("own", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    near = uses.withColumn("near", latest(stretch, "turn")).where("level is not null")
+    far = uses.groupBy(*stretch).agg(F.max("own").alias("own")).withColumn("far", latest(stretch[:2], "stretch")).where("far is not null")
+    found = near.join(far.select(*stretch, "far"), stretch, "left").withColumn("owner", F.coalesce("near", "far")).where("owner is not null")
     nearest = F.min(F.struct("level", (-F.col("owner")).alias("back")))
     return found.groupBy("conv_id", "turn").agg(nearest.alias("nearest")).select("conv_id", "turn", (-F.col("nearest.back")).alias("answers"))
 

@@ -190,3 +190,14 @@ def test_quotations_link_answers(spark):
         (1, 4): (None, 0, ""),
         (2, 0): (None, 0, ""),
     }
+
+
+def test_a_repeated_line_is_quoted_from_its_latest_message(spark, monkeypatch):
+    # Made-up chat.
+    texts = ["Ready?", "Yes.", "Really?\n> Yes.", "Yes.", "Good.\n> Yes.", "Yes.\n> Yes.", "Fine.", "Sure?\n> Yes.", "Hm.\n> Yes.\n>> Fine."]
+    messages = spark.createDataFrame([(1, k, "a", t) for k, t in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    for turns in (quotations.TURNS_AT_ONCE, 2):
+        monkeypatch.setattr(quotations, "TURNS_AT_ONCE", turns)
+        found = quotations.link_conversations(messages).orderBy("turn").collect()
+        assert [r["answers"] for r in found] == [None, None, 1, None, 3, 3, None, 5, 5]
+        assert [r["depth"] for r in found] == [0, 0, 1, 0, 1, 1, 0, 2, 2]
