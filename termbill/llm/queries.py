@@ -1,7 +1,7 @@
 """The corpus jobs over a folder of tables, each as ``(spark, folder)``.
 
 The folder holds ``documents`` (``doc_id, text``), ``labels``, ``benchmark``,
-``pages`` and ``conversations`` as ``<folder>/<name>.parquet``. The tokenizer
+``pages``, ``embeddings`` and ``conversations`` as ``<folder>/<name>.parquet``. The tokenizer
 file is taken from the folder that the environment variable ``TOKENIZER_DIR``
 names, and is read by the session's process only.
 """
@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbill.llm import (
+    centroid_clusters,
     decontamination,
+    embedding_duplicates,
     language_model,
     line_rules,
     near_duplicates,
     packing,
     page_archives,
     quality_classifier,
+    source_divergence,
     token_files,
     toxicity,
 )
@@ -108,3 +111,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     model = language_model.train(documents.where(~_in_fold(5, 1)))
     return language_model.score_documents(documents, model).withColumn("held_out", _in_fold(5, 1))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding by exact integer k-means."""
+    return centroid_clusters.cluster_embeddings(table(spark, folder, "embeddings"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the words of each source differ from those of other sources and of
+    its language."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links to near-duplicates, and whether it represents its group."""
+    return embedding_duplicates.near_duplicate_vectors(table(spark, folder, "embeddings"))
