@@ -49,7 +49,7 @@ def test_equals_a_plain_count(spark, monkeypatch):
     documents = spark.createDataFrame([(*r, 1, "x") for r in rows], "text string, lang string, source string, n int, term string")
     want = _plain(rows)
     assert {r[2] for r in want} == {"pair", "term"}
-    monkeypatch.setattr(source_divergence, "CHUNKS_AT_ONCE", 200)
+    monkeypatch.setattr(source_divergence, "ROWS_AT_ONCE", 200)
     got = source_divergence.source_divergence(documents.repartition(3))
     assert got.columns == ["lang", "source", "part", "item", "value", "rank"]
     found = list(map(tuple, got.collect()))
