@@ -2,7 +2,8 @@
 
 Every line is judged by itself. It fails when
 
-* **punctuation**: it has more marks than words (``!!``, ``***``, ``$$$``),
+* **punctuation**: it has more marks than words (``!!``, ``***``, ``$$$``); marks between
+  letters or digits, as in dates and prices, and those of links don't count,
 * **navigation**: it is a row of short items between separators such as ``|``,
   or a fragment of at most ``FRAGMENT_WORDS`` words without a closing mark,
 * **stutter**: half of its words or more repeat the word before,
@@ -69,6 +70,7 @@ def _table(characters: str) -> np.ndarray:
 _SYMBOLS = _table("#*$%&|<>")
 # Hyphens, quotes and brackets are common inside good prose and don't count.
 _MARKS = _table("!#$%&*+,./:;<=>?@\\^_`{|}~")
+_LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _SEPARATORS = _table("|<>")
 _CLOSERS = _table(".!?:;\"')]")
 _SPACES = _table(" \t\r\x0b\x0c")
@@ -78,6 +80,22 @@ METRICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 VERDICT = "n_lines long, n_bad_lines long, n_bad_words long, base_failed boolean, kept boolean"
 
 
+def _loose_marks(texts: Texts, words: Spans) -> np.ndarray:
+    """The marks that stand neither between letters or digits nor in a link."""
+    data, marks = texts.data, _MARKS[texts.data]
+    letters = _LETTERS[data]
+    between = np.zeros(len(data), dtype=bool)
+    between[1:-1] = letters[:-2] & letters[2:]
+    ends = texts.bounds[(texts.bounds > 0) & (texts.bounds < len(data))]
+    between[ends] = between[ends - 1] = False
+    marks &= ~between
+    colons = np.flatnonzero(data[:-2] == ord(":"))
+    links = colons[(data[colons + 1] == ord("/")) & (data[colons + 2] == ord("/"))]
+    for k in np.unique(np.searchsorted(words.start, links, side="right") - 1):
+        marks[words.start[k] : words.end[k]] = False
+    return marks
+
+
 def _repeated_words(hashes: np.ndarray, words: Spans) -> np.ndarray:
     """Per text, words inside windows that occur at least twice in that text."""
     values, at = windows(hashes, words.first, REPEAT_WINDOW)
@@ -139,7 +157,7 @@ def judge(column: pa.Array, max_loss: float = MAX_LOSS) -> tuple[dict[str, np.nd
     closed = np.zeros(len(lines), dtype=bool)
     closed[filled] = _CLOSERS[texts.data[not_space[last[filled]]]]
     closed[filled] |= texts.data[not_space[last[filled]]] >= 128
-    marks, separators = per_line(_MARKS[texts.data]), per_line(_SEPARATORS[texts.data])
+    marks, separators = per_line(_loose_marks(texts, words)), per_line(_SEPARATORS[texts.data])
     hashes = texts.hashes(words.start, words.end)
     same = np.zeros(len(texts.data), dtype=bool)
     same[words.start[1:][hashes[1:] == hashes[:-1]]] = True

@@ -10,7 +10,8 @@ result into a score from 0 to 1.
 
 Only the fit uses a sample of the labelled rows (``SAMPLE_ROWS``, all of them
 where there are fewer); every text is scored in whole. Null and empty texts get
-the score of a text without features; repeated rows get equal scores. When the
+the score of a text without features; repeated rows get equal scores. The fit uses at
+most ``MAX_FEATURES`` n-grams. When the
 labels have only one class, or there are none, the score is the share of good
 labels (one half when there is none).
 """

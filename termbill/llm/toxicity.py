@@ -10,7 +10,9 @@ Only the fit uses a sample of the labelled rows (``SAMPLE_ROWS``, all of them
 where there are fewer); every text is scored in whole. Null and empty texts get
 the score of a text without any known word. Repeated rows get equal scores.
 Without any labelled row of both classes the score is the share of toxic labels
-(one half when there is none).
+(one half when there is none). Where no word tells the classes apart, all texts get
+the same score. The fit uses at most ``MAX_FEATURES`` words and stems, those that tell
+the classes apart best.
 """
 
 from __future__ import annotations
@@ -90,7 +92,7 @@ def _fit(label, row, column, other_row, other_column, width: int, swap_penalty:
     fit, speed = best, np.zeros(width + 1)
     for _ in range(FIT_STEPS):
         weights, bias = fit[:-1], fit[-1]
-        value = np.bincount(row, weights[column], n)
+        value = np.bincount(row, weights[column], n).astype(float)  # whole numbers where no text has a feature
         change = value - np.bincount(other_row, weights[other_column], n)
         value += bias
         loss = share @ np.logaddexp(0, np.where(label, -value, value))

@@ -61,6 +61,26 @@ def test_what_remains_has_enough_words(spark):
     assert [(r["doc_id"], r["text"]) for r in kept.collect()] == [(2, prose)]
 
 
+def test_marks_inside_dates_prices_and_links_are_prose(spark):
+    # Made-up sentences, and rows of marks that no text needs.
+    prose = [
+        "On 12.03.2021, at 10:30, $1,200.50 was paid.",
+        "See https://www.example.org/a/b.html?c=d&e=f#g for details.",
+        "Am 12.03.2021, um 10:30 Uhr, wurden 1.200,50 € bezahlt.",
+        "Le 12/03/2021, à 10:30, on a payé 1.200,50 €.",
+        "El 12/03/2021 se pagaron 1.200,50 €, según http://example.org/x/y/z/.",
+    ]
+    marks = ["!!! *** ###", "$$$ win!!! $$$", "*** *** ***", "¡¡¡ !!! ... !!!"]
+    filler = " ".join(f"word{k}" for k in range(30)) + "."
+    rows = [(k, "\n".join([line, filler])) for k, line in enumerate(prose + marks)] + [(99, " ".join(prose[:1] * 5))]
+    kept = line_rules.clean_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r["doc_id"]: r["text"] for r in kept.collect()}
+    assert [texts[k] for k in range(len(prose))] == [f"{line}\n{filler}" for line in prose]
+    assert [texts[k + len(prose)] for k in range(len(marks))] == [filler] * len(marks)
+    bad = {r["doc_id"]: r["n_bad_lines"] for r in line_rules.judge_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert bad[99] == 0
+
+
 def _windows(words, size=10):
     return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
@@ -119,6 +139,14 @@ def test_quality_tells_held_out_texts_apart(labelled):
     assert all((scores[k] >= 0.3) == bool(truth[k]) for k in range(160, 240))
 
 
+def test_toxicity_needs_no_telling_word(spark):
+    rows = [(1, "the same words", 1), (2, "the same words", 0), (3, "others", 0)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    scores = {r["score"] for r in toxicity.score_toxicity(labelled, model).collect()}
+    assert len(scores) == 1 and 0 < scores.pop() < 1
+
+
 def test_classifiers_score_odd_texts_and_need_no_labels(documents, labelled):
     for fit, score, label in (
         (toxicity.fit_toxicity, toxicity.score_toxicity, "toxic"),
