@@ -4,10 +4,11 @@ Texts are compared as sequences of five-word shingles (lower-case words of
 letters and digits; a shorter text is one shingle). The k-th occurrence of a
 shingle in a text is labelled k, so repeats count.
 
-1. **Sketches.** Under each of ``SKETCHES`` orderings, the ``MINIMA`` smallest
-   labelled shingles are taken and kept in their text order. Two texts meet in a
+1. **Sketches.** Under each of ``SKETCHES`` orderings, a few smallest labelled
+   shingles are taken and kept in their text order. Two texts meet in a
    bucket when one of these short sequences is equal, which needs the same
-   shingles in the same order.
+   shingles in the same order. How many are taken depends on the text's length
+   (:func:`minima_for`), so that texts of any length are as likely to meet.
 2. **Verification.** Within a bucket, the text that meets most others leads and
    is compared with all of them; then every text outside the leader's class is
    compared with those of other classes. Texts that are linked already are not
@@ -29,7 +30,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +42,14 @@ from termbill.sources.tables import bounded_broadcast
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Orderings, and shingles taken under each. Texts of a similarity of 0.8 agree on
-#: eight smallest shingles under one ordering in six, those of 0.4 hardly ever, so
+#: Orderings, and the most shingles taken under each. Texts of a similarity of 0.8 agree
+#: on eight smallest shingles under one ordering in six, those of 0.4 hardly ever, so
 #: a passage that many texts share does not bring them together.
 SKETCHES = 48
 MINIMA = 8
-#: Texts of fewer shingles than this also get sketches of fewer minima.
-SHORT = 32
-SHORT_SKETCHES = 16
-SHORT_MINIMA = 3
+#: Two texts at the least similarity agree under at least this share of the orderings,
+#: so one such pair in 2,500 is missed.
+AGREEMENT = 0.15
 #: Bits of the odd sketch, which tells how many shingles two texts don't share.
 ODD_BITS = 1024
 
@@ -89,14 +89,37 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, first, whole
 
 
-def _smallest(values: np.ndarray, first: np.ndarray, minima: int, orderings: int) -> np.ndarray:
+def _agreement(n: int, minima: int) -> float:
+    """The least chance that the smallest shingles of two similar texts are the same,
+    when the longer text has ``n`` shingles."""
+    least = 1.0
+    for shared in range(-(-int(100 * SIMILARITY) * n // 100), n + 1):
+        union = int(shared / SIMILARITY + 1e-9)
+        # The shorter text has no more shingles than the longer one.
+        union = min(union, 2 * n - shared)
+        drawn = np.arange(min(minima, shared))
+        least = min(least, float(np.prod((shared - drawn) / (union - drawn))))
+    return least
+
+
+@cache
+def minima_for() -> np.ndarray:
+    """How many minima texts of each number of shingles take, up to a number from which
+    on it is ``MINIMA``."""
+    fitting = [[m for m in range(1, MINIMA + 1) if _agreement(n, m) >= AGREEMENT] for n in range(1, 200)]
+    most = np.array([1, *(max(m, default=1) for m in fitting)])
+    # Longer texts never take fewer.
+    return np.minimum.accumulate(most[::-1])[::-1]
+
+
+def _smallest(values: np.ndarray, first: np.ndarray, minima: np.ndarray, orderings: int) -> np.ndarray:
     """A row of bucket keys for each text, one for each ordering of shingles."""
     n = len(first) - 1
     count = np.diff(first)
     owner = np.repeat(np.arange(n, dtype=np.uint64), count)
     # Few hashes above this limit are among the smallest; a text that has too few
     # below it is looked at in whole.
-    some = minima + 12
+    some = MINIMA + 12
     limit = np.full(n, np.iinfo(np.uint64).max)
     limit[count > some] = (some / count[count > some] * 2.0**64).astype(np.uint64)
     limits = np.repeat(limit, count)
@@ -112,27 +135,36 @@ def _smallest(values: np.ndarray, first: np.ndarray, minima: int, orderings: int
         at = at[np.argsort((owner[at] << (np.uint64(64) - bits)) | (rank[at] >> bits))]
         begin = np.searchsorted(owner[at], np.arange(n + 1, dtype=np.uint64))
         place = np.arange(len(at)) - np.repeat(begin[:-1], np.diff(begin))
-        at = np.sort(at[place < minima])
+        at = np.sort(at[place < np.repeat(minima, np.diff(begin))])
         begin = np.searchsorted(at, first)
         place = np.arange(len(at)) - np.repeat(begin[:-1], np.diff(begin))
-        labelled = mix(values[at] + mix(place.astype(np.uint64) + np.uint64(1000 * minima + k)))
+        taken = 1000 * np.repeat(minima, np.diff(begin))
+        labelled = mix(values[at] + mix((taken + place + k).astype(np.uint64)))
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(labelled)])
         keys[:, k] = mix(total[begin[1:]] - total[begin[:-1]] + np.uint64(k))
     return keys
 
 
 def sketches(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All bucket keys text after text, and where each text's begin."""
-    count = np.diff(first)
-    long, short = _smallest(values, first, MINIMA, SKETCHES), np.flatnonzero(count < SHORT)
-    part = np.repeat(count < SHORT, count)
-    extra = _smallest(values[part], np.concatenate([[0], np.cumsum(count[short])]), SHORT_MINIMA, SHORT_SKETCHES)
-    size = np.where(count < SHORT, SKETCHES + SHORT_SKETCHES, SKETCHES)
-    begin = np.concatenate([[0], np.cumsum(size)])
-    keys = np.zeros(begin[-1], np.uint64)
-    keys[begin[:-1, None] + np.arange(SKETCHES)] = long
-    keys[begin[short, None] + SKETCHES + np.arange(SHORT_SKETCHES)] = extra
-    return keys, begin
+    """All bucket keys text after text, and where each text's begin.
+
+    Two similar texts meet by the minima of the longer one. So a text whose longest
+    similar text takes more minima than itself has a second set of keys for those.
+    """
+    known, count = minima_for(), np.diff(first)
+    own = known[np.minimum(count, len(known) - 1)]
+    longest = known[np.minimum((count / SIMILARITY + 1e-9).astype(np.int64), len(known) - 1)]
+    texts, minima = np.arange(len(count)), own
+    for more in range(1, int((longest - own).max(initial=0)) + 1):
+        also = np.flatnonzero(longest - own >= more)
+        texts, minima = np.append(texts, also), np.append(minima, own[also] + more)
+    order = np.argsort(texts, kind="stable")
+    texts, minima = texts[order], minima[order]
+    size = count[texts]
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    repeated = values[np.repeat(first[texts] - bounds[:-1], size) + np.arange(bounds[-1])] if len(texts) > len(count) else values
+    keys = _smallest(repeated, bounds, minima, SKETCHES)
+    return keys.ravel(), SKETCHES * np.searchsorted(texts, np.arange(len(count) + 1))
 
 
 def odd_sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -306,7 +338,9 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> D
     known = classes.select("id", F.col("class").alias("known"))
     members = members.join(known, "id", "left").withColumn("class", F.coalesce("known", "id")).drop("known")
     classes = _link(members, classes, texts, documents, least)
-    folded = signatures.select("doc_id", "whole").join(texts.select("whole", "id"), "whole")
+    # Stored, so that the join can split the rows of a large group of copies.
+    named = signatures.groupBy("whole").agg(F.min("doc_id").alias("id")).checkpoint()
+    folded = signatures.select("doc_id", "whole").join(named, "whole")
     folded = folded.join(classes, "id", "left").withColumn("id", F.coalesce("class", "id"))
     of_document = folded.groupBy(F.col("doc_id").alias("known_id")).agg(F.min("id").alias("class_id"))
     rows = documents.select("doc_id")
