@@ -75,6 +75,8 @@ def rarest_words(documents: DataFrame, windows: DataFrame) -> DataFrame:
     known = bounded_broadcast(words.select(F.col("key").alias("known")).distinct(), 2 * MAX_WINDOWS)
     found = _exploded(documents).select("key")
     counts = found.join(known, found["key"] == known["known"]).groupBy("known").agg(F.count(F.lit(1)).alias("n"))
+    # One row for each word of the windows, so many windows with a common word stay apart.
+    counts = bounded_broadcast(counts.checkpoint(), 2 * MAX_WINDOWS)
     order = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "key", "place")
     rarest = (
         words.join(counts, words["key"] == counts["known"], "left").groupBy("passage").agg(F.min(order).alias("rarest"))

@@ -1,8 +1,8 @@
 """Rebuild conversations from messages that quote each other.
 
 A line that begins with ``>`` marks is quoted, as deep as it has marks; the other
-lines are the message's own, but for a line that introduces a quotation (``On …
-wrote:``). Lines are normalised (lower case, single spaces) and hashed, and quoted
+lines are the message's own, but for one that introduces a quotation (``On …
+wrote:`` directly before a quoted line). Lines are normalised (lower case, single spaces) and hashed, and quoted
 lines are looked up among the own lines of earlier messages of the same conversation.
 A message answers the latest message that its shallowest known quotation comes
 from.
@@ -12,7 +12,7 @@ its depth below the first message, so that ordering a conversation by ``depth,
 turn`` puts every answer after its question. Where several earlier messages have a
 quoted line, the latest of them is quoted. Null texts are empty messages; messages that quote nothing
 known begin a thread. Rows without conversation or turn are left out; of rows that
-repeat both, the first text in order is kept.
+repeat both, the first text in order is kept. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -83,7 +83,9 @@ def link_conversations(messages: DataFrame) -> DataFrame:
         .select("conv_id", "turn", "first.role", "first.text")
     )
     links = answered(message_lines(rows)).checkpoint()
-    own = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: ~x.rlike(_MARKS) & ~x.rlike(_INTRODUCTION))
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    introduces = lambda x, k: x.rlike(_INTRODUCTION) & F.coalesce(F.get(lines, k + 1).rlike(_MARKS), F.lit(False))
+    own = F.filter(lines, lambda x, k: ~x.rlike(_MARKS) & ~introduces(x, k))
     return (
         rows.join(links, ["conv_id", "turn"], "left")
         .join(depths(links), ["conv_id", "turn"], "left")

@@ -1,5 +1,6 @@
 """Near-duplicates, language model, tokens, packing, archives and quotations."""
 
+import random
 import base64
 import hashlib
 import math
@@ -201,3 +202,38 @@ def test_a_repeated_line_is_quoted_from_its_latest_message(spark, monkeypatch):
         found = quotations.link_conversations(messages).orderBy("turn").collect()
         assert [r["answers"] for r in found] == [None, None, 1, None, 3, 3, None, 5, 5]
         assert [r["depth"] for r in found] == [0, 0, 1, 0, 1, 1, 0, 2, 2]
+
+
+def test_links_equal_a_plain_search(spark):
+    # Made-up chats in which people quote lines, known or not, at several levels.
+    pick = random.Random(3)
+    pool = ["Yes.", "No.", "At noon?", "On the wall he wrote:", "I was here.", ""]
+    rows, want = [], {}
+    for chat in range(30):
+        own, depth = [], []
+        for turn in range(12):
+            lines = [pick.choice(pool) for _ in range(pick.randrange(1, 3))]
+            quoted = [(pick.randrange(1, 4), pick.choice([*pool, "unheard"])) for _ in range(pick.randrange(3))]
+            text = "\n".join(lines + ["On Monday she wrote:"] * bool(quoted) + [f"{'> ' * level}{line.upper()}" for level, line in quoted])
+            heard = [(level, -max(k for k, said in enumerate(own) if line in said)) for level, line in quoted if line and any(line in said for said in own)]
+            answers = -min(heard)[1] if heard else None
+            depth.append(0 if answers is None else depth[answers] + 1)
+            own.append(lines)
+            rows.append((chat, turn, "a", text))
+            want[chat, turn] = (answers, depth[-1], "\n".join(lines).strip(" "))
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {(r["conv_id"], r["turn"]): (r["answers"], r["depth"], r["text"]) for r in quotations.link_conversations(messages).collect()}
+    assert found == want
+    assert quotations.link_conversations(messages.where("false")).count() == 0
+
+
+def test_more_operators_take_empty_tables(spark, documents, tokenizer, scratch):
+    none = documents.where("false")
+    assert language_model.score_documents(none, language_model.train(none)).count() == 0
+    assert language_model.score_documents(none, language_model.train(documents)).count() == 0
+    assert packing.pack_documents(none, tokenizer, end_id=1).count() == 0
+    token_files.write_token_files(none, f"{scratch}/none", tokenizer, end_id=2)
+    assert token_files.read_token_files(spark, f"{scratch}/none", "bigint").count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    page_archives.write_archives(pages, f"{scratch}/no-pages", "2025-01-01T00:00:00Z")
+    assert page_archives.read_archives(spark, f"{scratch}/no-pages", "bigint").count() == 0
