@@ -1,13 +1,14 @@
-"""Partners' deposit principal rolled forward month by month."""
+"""Partners' deposit principal and customers over time."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termbill import schema
 from termbill.functions import dates
 from termbill.functions.money import sum_or_zero
+from termbill.functions.tables import rows_of
 from termbill.operators import periods
 
 
@@ -36,3 +37,58 @@ def deposit_book_movement(valid: DataFrame) -> DataFrame:
         "ended",
         closing.cast(schema.SUM_MONEY).alias("closing_balance"),
     )
+
+
+def peak_exposure(valid: DataFrame) -> DataFrame:
+    """The highest principal each partner held on one day, and the first such day.
+
+    The total changes only when deposits start or end. These changes are added up by
+    partner and day before they are put in order, so the running sums go over days, not
+    deposits, however large a partner is. A missing amount counts 0.
+    """
+    amount, named = F.coalesce("amount", F.lit(0)), F.col("transaction_id").isNotNull().cast("int")
+    dated = periods.with_window_dates(valid.where("partner is not null"))
+    changes = rows_of(
+        ["day", "amount", "held", "fds"],
+        [F.col("start_date"), amount, F.lit(1), named],
+        [F.date_add("end_date", 1), -amount, F.lit(-1), -named],
+    )
+    daily = dated.select("partner", F.inline(changes)).groupBy("partner", "day").agg(*[F.sum(c).alias(c) for c in ("amount", "held", "fds")])
+    so_far = Window.partitionBy("partner").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select("partner", "day", *[F.sum(c).over(so_far).alias(c) for c in ("amount", "held", "fds")])
+    best = F.max(F.struct("amount", (-F.unix_date("day")).alias("early"), "day", "fds")).alias("best")
+    return (
+        running.where("held > 0")
+        .groupBy("partner")
+        .agg(best)
+        .select(
+            "partner",
+            F.col("best.day").alias("peak_date"),
+            F.col("best.amount").cast(schema.SUM_MONEY).alias("peak_principal"),
+            F.col("best.fds").cast("bigint").alias("fd_count"),
+        )
+    )
+
+
+def rolling_active_customers(usable: DataFrame) -> DataFrame:
+    """Distinct customers of each partner per month, and over the twelve months up to it.
+
+    A customer counts from a month with a deposit until eleven months later, or until
+    the next such month, where it counts anew. So each customer adds one and takes one
+    away per active month, and the yearly count is a running sum of these.
+    """
+    months = periods.explode_months(periods.with_window_dates(usable.where("partner is not null")))
+    active = months.select("partner", "customer_id", "month_start").distinct()
+    following = F.lead("month_start").over(Window.partitionBy("partner", "customer_id").orderBy("month_start"))
+    until = F.least(F.add_months("month_start", 12), F.coalesce(following, F.add_months("month_start", 12)))
+    changes = rows_of(
+        ["month", "change", "active"], [F.col("month_start"), F.lit(1), F.lit(1)], [until, F.lit(-1), F.lit(0)]
+    )
+    monthly = active.select("partner", "customer_id", "month_start", changes.alias("changes")).select("partner", F.inline("changes"))
+    sums = monthly.groupBy("partner", "month").agg(F.sum("change").alias("change"), F.sum("active").alias("month_customers"))
+    so_far = Window.partitionBy("partner").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sums.withColumn("year_customers", F.sum("change").over(so_far))
+        .where("month_customers > 0")
+        .select("partner", dates.month_label(F.col("month")).alias("month_label"), "month_customers", "year_customers")
+    )

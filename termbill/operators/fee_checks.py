@@ -1,4 +1,5 @@
-"""Checks of what the billing rules cost: ignored corrections and misspelt partners."""
+"""Checks of what the billing rules cost: ignored corrections, misspelt partners and
+maturities that disagree with the tenure."""
 
 from __future__ import annotations
 
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from termbill import schema
 from termbill.functions.money import round_money, sum_or_zero
+from termbill.functions.tables import rows_of
+from termbill.functions.tenure import tenure_round
 from termbill.functions.text import plain_name
 from termbill.operators import periods, rates
 from termbill.sources.tables import bounded_broadcast
@@ -60,3 +63,29 @@ def misnamed_partner_fees(valid: DataFrame, card: DataFrame) -> DataFrame:
         )
         .select(F.col("written").alias("partner"), "month_label", F.col("partner").alias("card_partner"), "fd_count", "missed_billing")
     )
+
+
+def maturity_tenure_audit(rated: DataFrame, days: int = 31) -> DataFrame:
+    """Deposits whose billed period is more than ``days`` longer or shorter than their
+    tenure, with their fees as billed and for the tenure.
+
+    Deposits without an id or a tenure, and those whose tenure would end after the year
+    9999, are left out. Only the deposits found are split into months.
+    """
+    months = tenure_round(F.col("investment_period"))
+    dated = periods.with_window_dates(rated.where("transaction_id is not null")).withColumn("tenure_months", months)
+    # Whole months since the year 0, to stay clear of dates that don't exist.
+    last = F.year("start_date").cast("long") * 12 + F.month("start_date") - 1 + F.col("tenure_months")
+    dated = dated.where((F.col("tenure_months") > 0) & (last < 120_000))
+    expected = F.when(last < 120_000, F.add_months("start_date", F.when(last < 120_000, F.col("tenure_months"))))
+    found = dated.withColumn("expected_end_date", expected).withColumn("days_off", F.datediff("end_date", "expected_end_date")).where(F.abs("days_off") > days)
+    columns = ["transaction_id", "partner", "tenure_months", "end_date", "expected_end_date", "days_off", "used_fallback"]
+    windows = rows_of(["until", "billed"], [F.col("end_date"), F.lit(True)], [F.col("expected_end_date"), F.lit(False)])
+    both = found.select("amount", "billing_rate", "start_date", F.struct(*columns).alias("deposit"), F.inline(windows)).withColumnRenamed("until", "end_date")
+    lines = periods.with_billing_amount(periods.with_active_days(periods.explode_months(both)))
+    fee = lambda billed: sum_or_zero(F.when(F.col("billed") == billed, F.col("billing_amount")), schema.SUM_FEE)
+    sums = lines.groupBy("deposit.transaction_id").agg(
+        F.first("deposit").alias("deposit"), fee(True).alias("total_billing"), fee(False).alias("expected_billing")
+    )
+    excess = (F.col("total_billing") - F.col("expected_billing")).cast(schema.SUM_FEE)
+    return sums.select("deposit.*", "total_billing", "expected_billing", excess.alias("billing_excess"))

@@ -10,10 +10,13 @@ summary, one row per partner and month, is joined as Spark plans it
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termbill import schema
+from termbill.functions.money import round_money, sum_or_zero
 from termbill.sources.tables import bounded_broadcast
 
 # The statement is broadcast to the grid when it has at most this many rows.
@@ -136,3 +139,44 @@ def withdrawn(status: Column) -> Column:
 def without_withdrawals(detail: DataFrame) -> DataFrame:
     """The billed lines of deposits that were not withdrawn."""
     return detail.where(~withdrawn(F.col("fd_status")))
+
+
+#: What deposits are grouped by to explain a gap.
+GAP_GROUPS = ("fd_status", "tenure_months", "channel")
+
+
+def gap_drivers(variance: DataFrame, lines: DataFrame) -> DataFrame:
+    """Groups of deposits ranked by how well leaving them out would explain why we bill
+    more than the partner's statement says.
+
+    ``lines`` are billed lines with the columns of ``GAP_GROUPS``. They are added up once
+    by all three; the pairs and single groups are made from these few sums.
+    """
+    cells = variance.where("partner_billing != 0 and billing_diff > 0").select("partner", "month", "billing_diff", "fd_count_diff")
+    cells = bounded_broadcast(cells, MAX_STATEMENT_ROWS)
+    named = lines.select("partner", F.col("month_label").alias("month"), *GAP_GROUPS, "transaction_id", "billing_amount")
+    sums = named.join(cells, ["partner", "month"]).groupBy("partner", "month", "billing_diff", "fd_count_diff", *GAP_GROUPS).agg(
+        F.count("transaction_id").alias("fds"), sum_or_zero(F.col("billing_amount"), schema.SUM_FEE).alias("fees")
+    )
+    sets = [s for n in range(1, len(GAP_GROUPS) + 1) for s in combinations(GAP_GROUPS, n)]
+    kinds = {c: sums.schema[c].dataType for c in GAP_GROUPS}
+    chosen = F.array(*[
+        F.struct(F.lit("+".join(s)).alias("grouped_by"), *[(F.col(c) if c in s else F.lit(None).cast(kinds[c])).alias(f"_{c}") for c in GAP_GROUPS])
+        for s in sets
+    ])
+    spread = sums.select("partner", "month", "billing_diff", "fd_count_diff", "fds", "fees", F.inline(chosen))
+    keys = ["partner", "month", "grouped_by", *[f"_{c}" for c in GAP_GROUPS]]
+    groups = spread.groupBy(*keys, "billing_diff", "fd_count_diff").agg(F.sum("fds").alias("fd_count"), round_money(F.sum("fees")).alias("group_billing"))
+    left = (F.col("billing_diff") - F.col("group_billing")).cast(schema.SUM_MONEY)
+    rank = F.rank().over(Window.partitionBy("partner", "month", "grouped_by").orderBy(F.abs("remaining_gap")))
+    return groups.withColumn("remaining_gap", left).select(
+        "partner",
+        "month",
+        "grouped_by",
+        *[F.col(f"_{c}").alias(c) for c in GAP_GROUPS],
+        "fd_count",
+        "group_billing",
+        "remaining_gap",
+        (F.col("fd_count_diff") - F.col("fd_count")).alias("remaining_fd_gap"),
+        rank.cast("bigint").alias("gap_rank"),
+    )

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termbill.operators import audit, balances, cleaning, fee_checks, periods, rates, reconcile, reports
+from termbill.functions import tenure
+from termbill.operators import audit, balances, cleaning, double_entries as entries, fee_checks, periods, rates, reconcile, reports
+from termbill.plans import restatement
 from termbill.plans import run as runs
 from termbill.sources import csv_lines, sinks, tables
 
@@ -257,6 +259,37 @@ def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     return fee_checks.correction_impact(run.summary, corrected.summary)
 
 
+def billing_restatement(spark: SparkSession, folder: str, cut_off: str = "2025-12-01 00:00:00") -> DataFrame:
+    """Partner-months restated by the records exported from ``cut_off`` on, after those
+    exported before were billed. Both extracts are taken into new figures."""
+    raw, card = tables.read_deposit_records(spark, folder), tables.read_rate_cards(spark, folder)
+    root = f"{sinks.output_root(spark)}/restatement-{sinks.new_run_id()}"
+    late = F.coalesce(F.col("exported_at") >= F.lit(cut_off).cast("timestamp_ntz"), F.lit(False))
+    restatement.take_extract(spark, raw.where(~late), card, root)
+    return restatement.take_extract(spark, raw.where(late), card, root)
+
+
+def double_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deposits that look entered twice under different ids, with their fees."""
+    run = billing_run(spark, folder)
+    return entries.double_entries(run.repaired, run.card)
+
+
+def maturity_tenure_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Deposits whose billed period disagrees with their tenure, and what that costs."""
+    return fee_checks.maturity_tenure_audit(billing_run(spark, folder).rated)
+
+
+def partner_peak_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest principal each partner held on one day, and when."""
+    return balances.peak_exposure(billing_run(spark, folder).valid)
+
+
+def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers of each partner per month and over twelve months."""
+    return balances.rolling_active_customers(billing_run(spark, folder).repaired.where(cleaning.window_usable()))
+
+
 def misnamed_partner_fees(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly fees lost to partner names that are misspelt in case or white space."""
     run = billing_run(spark, folder)
@@ -352,6 +385,13 @@ def reconciliation_without_withdrawals(spark: SparkSession, folder: str) -> Data
     return reconcile.reconciliation_variance(matched, reconcile.WITHOUT_WITHDRAWALS_NOTE)
 
 
+def reconciliation_gap_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of deposits that would best explain why we bill more than a statement says."""
+    run = billing_run(spark, folder)
+    deposits = run.repaired.where(cleaning.window_usable()).withColumn("tenure_months", tenure.tenure_round(F.col("investment_period")))
+    return reconcile.gap_drivers(run.reconciliation, periods.billed_lines(rates.with_billing_rate(deposits, run.card)))
+
+
 def reconciliation_digest(spark: SparkSession, folder: str) -> DataFrame:
     """The short reconciliation view."""
     return reconcile.reconciliation_digest(billing_run(spark, folder).reconciliation)

@@ -118,6 +118,14 @@ def current_run(spark: SparkSession, root: str, report: str) -> str | None:
     return row["run_id"] if row else None
 
 
+def committed_runs(spark: SparkSession, root: str, report: str) -> list[str]:
+    """All committed runs that published ``report``, the earliest first."""
+    if current_run(spark, root, report) is None:
+        return []
+    commits = spark.read.schema(_COMMITS).json(f"{root}/_commits").where(F.col("report") == report)
+    return [r["run_id"] for r in commits.select("run_id").distinct().orderBy("run_id").collect()]
+
+
 def read_published(spark: SparkSession, root: str, report: str, schema=None) -> DataFrame:
     """The current version of a published report."""
     run_id = current_run(spark, root, report)
