@@ -64,8 +64,8 @@ class Counts:
     sources: tuple[np.ndarray, np.ndarray, np.ndarray]
     docs: tuple[np.ndarray, np.ndarray]
 
-    def merged(self) -> pa.RecordBatch:
-        """One row for each language and name."""
+    def merged(self) -> tuple[pa.RecordBatch, np.ndarray]:
+        """One row for each language and name, and the hashes of the names."""
         _, first, group = np.unique(mix(self.key + mix(self.lang.astype(np.uint64))), return_index=True, return_inverse=True)
         row, place, n = self.sources
         width = int(place.max(initial=0)) + 1
@@ -80,7 +80,7 @@ class Counts:
         enough = np.bincount(owner[fresh], minlength=len(first)) >= LEAST_DOCUMENTS
         enough[group[self.enough]] = True
         fresh &= ~enough[owner]
-        return pa.RecordBatch.from_arrays(
+        rows = pa.RecordBatch.from_arrays(
             [
                 pa.array(self.lang[first]),
                 self.name.take(pa.array(first)),
@@ -91,6 +91,22 @@ class Counts:
             ],
             ["lang", "name", "places", "counts", "enough", "docs"],
         )
+        return rows, self.key[first]
+
+
+def _packed(rows: pa.RecordBatch, keys: np.ndarray, parts: int) -> pa.RecordBatch:
+    """``part, rows``: the rows as one compressed table for each part of the hashes.
+    Most chunks are rare, and as rows of their own they take five times the space."""
+    part = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    rows, cuts, tables = rows.take(pa.array(order)), np.searchsorted(part[order], np.arange(parts + 1)), []
+    filled = np.flatnonzero(np.diff(cuts))
+    for k in filled:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(rows.slice(cuts[k], cuts[k + 1] - cuts[k]))
+        tables.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(tables, pa.binary())], ["part", "rows"])
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
@@ -107,9 +123,9 @@ def _cut(texts: Texts, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
-def chunk_counts(documents: DataFrame, sources: list[Row]) -> DataFrame:
-    """Counts of chunks; one may have several rows. ``sources`` numbers the
-    languages and their sources."""
+def chunk_counts(documents: DataFrame, sources: list[Row], parts: int) -> DataFrame:
+    """``part, rows``: packed counts of chunks; one may have several rows, all in the
+    same part. ``sources`` numbers the languages and their sources."""
     names = Texts(pa.array([_group_name(r["lang"], r["source"]) for r in sources], pa.string()))
     known = names.hashes(names.bounds[:-1], names.bounds[1:])
     order = np.argsort(known)
@@ -139,10 +155,11 @@ def chunk_counts(documents: DataFrame, sources: list[Row]) -> DataFrame:
         group, key, doc, n = (np.concatenate([h[k] for h in held]) for k in (0, 2, 3, 4))
         rows = np.arange(len(key))
         name = pa.concat_arrays([h[1] for h in held])
-        return Counts(lang_of[group], name, key, np.zeros(len(key), bool), (rows, place_of[group], n), (rows, doc)).merged()
+        counts = Counts(lang_of[group], name, key, np.zeros(len(key), bool), (rows, place_of[group], n), (rows, doc))
+        return _packed(*counts.merged(), parts)
 
     named = _plain(documents).select("text", F.concat(F.length("lang").cast("string"), F.lit(":"), "lang", "source").alias("group"))
-    return named.mapInArrow(run, _COUNTS)
+    return named.mapInArrow(run, "part int, rows binary")
 
 
 def _plain(documents: DataFrame) -> DataFrame:
@@ -154,7 +171,7 @@ def _group_name(lang: str, source: str) -> str:
     return f"{len(lang)}:{lang}{source}"
 
 
-def chunk_terms(chunks: DataFrame) -> DataFrame:
+def chunk_terms(chunks: DataFrame, parts: int) -> DataFrame:
     """Counts of terms from those of chunks. All rows of a chunk go to one task."""
 
     def flat(column: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,26 +194,27 @@ def chunk_terms(chunks: DataFrame) -> DataFrame:
         return Counts(
             lang.to_numpy()[rows], names, texts.hashes(terms.start, terms.end)[term], enough.to_numpy(zero_copy_only=False)[rows],
             (row, place, flat(counts, rows)[1]), flat(docs, rows),
-        ).merged()
+        ).merged()[0]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += len(batch)
+        for packed in (rows for batch in batches for rows in batch.column("rows")):
+            held += pa.ipc.open_stream(packed.as_buffer())
+            size += len(held[-1])
             if size >= ROWS_AT_ONCE:
                 yield split(held)
                 held, size = [], 0
         if size:
             yield split(held)
 
-    return chunks.repartition("name").mapInArrow(run, _COUNTS)
+    return chunks.repartitionById(parts, F.col("part")).mapInArrow(run, _COUNTS)
 
 
 def term_counts(documents: DataFrame, sources: list[Row]) -> DataFrame:
     """``lang_no, term, in`` of the terms that each language keeps; ``in`` lists the
     ``place`` of each source that has the term, with its ``count``."""
-    found = chunk_terms(chunk_counts(documents, sources))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = chunk_terms(chunk_counts(documents, sources, parts), parts)
     # A term has a row for each task that had one of its spellings.
     together = found.groupBy("lang", "name").agg(
         F.bool_or("enough").alias("enough"),
