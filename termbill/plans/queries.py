@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbill.functions import tenure
-from termbill.operators import audit, balances, cleaning, double_entries as entries, fee_checks, periods, rates, reconcile, reports
+from termbill.operators import audit, balances, cleaning, double_entries as entries, fee_checks, periods, rates, reconcile, reports, rollovers
 from termbill.plans import restatement
 from termbill.plans import run as runs
 from termbill.sources import csv_lines, sinks, tables
@@ -275,6 +275,11 @@ def double_entries(spark: SparkSession, folder: str) -> DataFrame:
     return entries.double_entries(run.repaired, run.card)
 
 
+def deposit_rollovers(spark: SparkSession, folder: str) -> DataFrame:
+    """Matured deposits with the customer's next new deposit, each used once."""
+    return rollovers.deposit_rollovers(billing_run(spark, folder).repaired)
+
+
 def maturity_tenure_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Deposits whose billed period disagrees with their tenure, and what that costs."""
     return fee_checks.maturity_tenure_audit(billing_run(spark, folder).rated)
