@@ -140,7 +140,9 @@ def deposit_rollovers(repaired: DataFrame, days: int = DAYS) -> DataFrame:
     instant, and only if some of it was opened at that instant too.
     """
     known = F.col(cleaning.ID).isNotNull() & F.col("customer_id").isNotNull()
-    counted = sinks.checkpointed(_counted(_events(repaired.where(cleaning.window_usable() & known), days)))
+    columns = ["customer_id", "record_seq", cleaning.ID, "partner", "amount", "created_at_ist", "maturity_at_ist"]
+    usable = sinks.checkpointed(repaired.where(cleaning.window_usable() & known).select(*columns))
+    counted = sinks.checkpointed(_counted(_events(usable, days)))
     matured = counted.where("not opens and deposit is not null").withColumnRenamed("matured", "number")
     matched = matured.join(_taken(counted), ["customer_id", "number"], "left")
     matched = matched.select("customer_id", "time", "seq", "at_once", "mixed", "deposit", "next")
