@@ -180,36 +180,41 @@ def _partitioned_schema(df: DataFrame, column: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def publish_billing_run(spark: SparkSession, run: BillingRun, root: str | None = None) -> DataFrame:
+def publish_billing_run(
+    spark: SparkSession,
+    run: BillingRun,
+    root: str | None = None,
+    run_id: str | None = None,
+    written: dict[str, int] | None = None,
+) -> DataFrame:
     """Run every step and publish every output of a billing run.
 
     Writes the seven-report bundle, one summary per rated partner, the load
     audit and the dropped deposits under a new run id, commits them together so
     that they replace the outputs of earlier runs, and returns the partner-month
-    summary as published.
+    summary as published. Reports already ``written`` under ``run_id`` (with their
+    row counts) are committed with them.
     """
     root = root or sinks.output_root(spark)
-    run_id = sinks.new_run_id()
+    run_id = run_id or sinks.new_run_id()
     staged = stage_repaired(spark, run, root, run_id)
     outputs = {"load_audit": staged.load_audit, "dropped_deposits": staged.dropped} | staged.report_bundle()
     counts = sinks.write_reports(spark, outputs, root, run_id)
     counts |= sinks.write_reports(
         spark, {"partner_reports": staged.billable}, root, run_id, {"partner_reports": ["partner"]}
     )
-    sinks.commit_reports(spark, root, run_id, counts)
+    sinks.commit_reports(spark, root, run_id, counts | (written or {}))
     return sinks.read_run_report(
         spark, root, run_id, "all_partners_summary"
     ).select(*reports.SUMMARY_COLUMNS)
 
 
-def ingest_csv_exports(
-    spark: SparkSession, lines: DataFrame, root: str | None = None, run_id: str | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def write_csv_ingest(
+    spark: SparkSession, lines: DataFrame, root: str, run_id: str
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Turn raw CSV export lines into typed deposits, quarantined lines and a
-    per-file audit, write all three as one committed run, and return them as
-    read back (typed, quarantine, file audit)."""
-    root = root or sinks.output_root(spark)
-    run_id = run_id or sinks.new_run_id()
+    per-file audit, and write them as reports of a run that is yet to be committed.
+    Returns them as read back, and their row counts."""
     typed = csv_lines.typed_lines(lines)
     staged_path = sinks.write_report(typed, root, run_id, "_typed_lines")
     staged = spark.read.schema(typed.schema).parquet(staged_path)
@@ -218,10 +223,19 @@ def ingest_csv_exports(
         "deposit_csv_quarantine": csv_lines.quarantined(staged),
         "csv_file_audit": csv_lines.csv_file_audit(lines, staged),
     }
-    sinks.publish_reports(spark, outputs, root, run_id)
-    return tuple(
-        sinks.read_run_report(spark, root, run_id, name, outputs[name].schema) for name in outputs
-    )
+    counts = sinks.write_reports(spark, outputs, root, run_id)
+    return {name: sinks.read_run_report(spark, root, run_id, name, df.schema) for name, df in outputs.items()}, counts
+
+
+def ingest_csv_exports(
+    spark: SparkSession, lines: DataFrame, root: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ingest raw CSV export lines as one committed run, and return its reports
+    (typed, quarantine, file audit)."""
+    root, run_id = root or sinks.output_root(spark), sinks.new_run_id()
+    stored, counts = write_csv_ingest(spark, lines, root, run_id)
+    sinks.commit_reports(spark, root, run_id, counts)
+    return tuple(stored.values())
 
 
 def monthly_billing_from_csv(
@@ -235,13 +249,14 @@ def monthly_billing_from_csv(
 
     Malformed lines are quarantined; the typed deposits are deduplicated in
     file order (file name, then line number) and billed like the typed
-    extract; every report is published. Returns the partner-month summary.
+    extract. The ingest and every report are published in one commit, so readers
+    never see new deposits beside old reports. Returns the partner-month summary.
     """
     root = root or sinks.output_root(spark)
     run_id = sinks.new_run_id()
-    deposits, _, _ = ingest_csv_exports(spark, lines, root, run_id + "-ingest")
-    run = BillingRun(deposits, card, statement, order=("file_name", "line_no"))
-    return publish_billing_run(spark, run, root)
+    stored, counts = write_csv_ingest(spark, lines, root, run_id)
+    run = BillingRun(stored["deposit_csv_ingest"], card, statement, order=("file_name", "line_no"))
+    return publish_billing_run(spark, run, root, run_id, counts)
 
 
 __all__ = [
@@ -253,4 +268,5 @@ __all__ = [
     "publish_partner_reports",
     "publish_report_bundle",
     "stage_repaired",
+    "write_csv_ingest",
 ]

@@ -1,8 +1,11 @@
 """A published billing run reads back as exactly the rows of each report's query."""
 
+import pytest
+
 from termbill.plans import queries
 from termbill.plans import run as runs
-from termbill.sources import sinks
+from termbill.sources import sinks, tables
+from tests import cases
 from tests.helpers import rows
 
 PUBLISHED_AS = {
@@ -37,3 +40,16 @@ def test_published_reports_read_back_as_their_queries(spark, data_dir, scratch):
     second_run = sinks.current_run(spark, scratch, "detail")
     assert second_run > first_run
     assert sinks.read_published(spark, scratch, "detail").count() == queries.billing_detail(spark, folder).count()
+
+
+def test_a_failed_billing_run_leaves_the_earlier_ingest_current(spark, data_dir, scratch):
+    card, statement = cases.card(spark), tables.read_partner_statements(spark, f"{data_dir}/sf0.001")
+    first = cases.lines(spark, cases.EDGE_LINES)
+    runs.monthly_billing_from_csv(spark, first, card, statement, scratch)
+    reports = ("deposit_csv_ingest", "csv_file_audit", "all_partners_summary")
+    before = [sinks.current_run(spark, scratch, r) for r in reports]
+    assert before[0] is not None and len(set(before)) == 1
+    with pytest.raises(tables.InvalidInputError):
+        runs.monthly_billing_from_csv(spark, cases.lines(spark, cases.EDGE_LINES[:3]), card, statement.union(statement), scratch)
+    assert [sinks.current_run(spark, scratch, r) for r in reports] == before
+    assert sinks.read_published(spark, scratch, "deposit_csv_ingest").count() == len(cases.EDGE_LINES) - 1
