@@ -12,7 +12,9 @@ Each micro-batch joins its data lines with the known headers, together with the
 waiting lines of files whose header it brings, and types them with the column
 expressions of the batch reader (:mod:`termbill.sources.csv_lines`), so the final
 result equals a batch read of the same lines. The lines of one file are spread
-over all tasks, and only headers are joined to them.
+over all tasks, and only headers are joined to them. A micro-batch that releases
+waiting lines writes those that go on waiting anew, and notes that later ones need
+not look at older waiting lines; so released lines are not read again.
 
 A micro-batch writes its rows under its number and the attempt, then commits the
 attempt. Readers see the last committed attempt of each micro-batch, so one that
@@ -43,7 +45,8 @@ _TABLES = {
     "headers": T.StructType([*schema.CSV_LINES.fields, *_ATTEMPT]),
     "waiting": T.StructType([*schema.CSV_LINES.fields, *_ATTEMPT]),
     "lines": T.StructType([*_TYPED, *_ATTEMPT]),
-    "commits": T.StructType(_ATTEMPT),
+    # Lines that still wait were all written by micro-batches from ``waiting_from`` on.
+    "commits": T.StructType([*_ATTEMPT, T.StructField("waiting_from", T.LongType())]),
 }
 
 
@@ -56,14 +59,15 @@ def _append(rows: DataFrame, output: str, table: str, batch: int, attempt: str)
     marked.write.mode("append").partitionBy("batch", "attempt").parquet(f"{output}/{table}")
 
 
-def _committed(spark: SparkSession, output: str, table: str, before: int | None = None) -> DataFrame:
+def _committed(spark: SparkSession, output: str, table: str, before: int | None = None, since: int = 0) -> DataFrame:
     """The rows of every micro-batch's last committed attempt, of those numbered
-    under ``before`` when it is given."""
-    commits = _read(spark, output, "commits")
+    from ``since`` on and, when it is given, under ``before``."""
+    numbered = F.col("batch") >= since
     if before is not None:
-        commits = commits.where(F.col("batch") < before)
+        numbered &= F.col("batch") < before
+    commits = _read(spark, output, "commits").where(numbered)
     last = commits.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return _read(spark, output, table).join(F.broadcast(last), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    return _read(spark, output, table).where(numbered).join(F.broadcast(last), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def ingest_batch(lines: DataFrame, batch: int, output: str) -> None:
@@ -77,14 +81,16 @@ def ingest_batch(lines: DataFrame, batch: int, output: str) -> None:
 
     headers = bounded_broadcast(csv_lines.file_headers(known.union(fresh)), csv_lines.MAX_BROADCAST_FILES)
     data = csv_lines.data_lines(lines).select(*schema.CSV_LINES.fieldNames())
-    _append(data.join(headers, "file_name", "left_anti"), output, "waiting", batch, attempt)
+    waiting_from = _read(spark, output, "commits").where(F.col("batch") < batch).agg(F.max("waiting_from")).first()[0] or 0
     if not fresh.isEmpty():
-        released = _committed(spark, output, "waiting", before=batch)
-        data = data.union(released.join(fresh.select("file_name"), "file_name", "left_semi"))
+        waited = _committed(spark, output, "waiting", before=batch, since=waiting_from)
+        data = data.union(waited.join(known, "file_name", "left_anti"))
+        waiting_from = batch
+    _append(data.join(headers, "file_name", "left_anti"), output, "waiting", batch, attempt)
     typed = csv_lines.type_values(csv_lines.bind_fields(data.join(headers, "file_name")))
     _append(typed, output, "lines", batch, attempt)
 
-    done = spark.createDataFrame([(batch, attempt)], _TABLES["commits"])
+    done = spark.createDataFrame([(batch, attempt, waiting_from)], _TABLES["commits"])
     done.coalesce(1).write.mode("append").parquet(f"{output}/commits")
 
 

@@ -56,3 +56,17 @@ def test_a_batch_that_runs_again_replaces_its_rows(spark, scratch, monkeypatch):
     for _ in range(2):  # once after the failure, and once more as if its commit was not noted
         extract_stream.ingest_batch(last_wave, next_batch, f"{scratch}/out")
         assert ingested(spark, scratch) == expected(spark, ROWS)
+
+
+def test_released_lines_are_not_read_again(spark, scratch):
+    other = [("other.csv", n, t.replace("span", "other")) for _, n, t in ROWS[:4]]
+    third = [("third.csv", n, t.replace("span", "third")) for _, n, t in ROWS[:3]]
+    arrive(spark, scratch, [*ROWS[1:], *other[1:], *third[1:]], 0)
+    for wave, first in enumerate([ROWS[0], other[0]], 1):
+        arrive(spark, scratch, [first], wave)
+    assert ingested(spark, scratch) == expected(spark, [*ROWS, *other])
+    since = extract_stream._read(spark, f"{scratch}/out", "commits").agg({"waiting_from": "max"}).first()[0]
+    still = extract_stream._committed(spark, f"{scratch}/out", "waiting", since=since)
+    assert sorted(map(tuple, still.select("file_name", "line_no", "line").collect())) == third[1:]
+    arrive(spark, scratch, [third[0]], 3)
+    assert ingested(spark, scratch) == expected(spark, [*ROWS, *other, *third])
