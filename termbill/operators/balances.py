@@ -92,3 +92,31 @@ def rolling_active_customers(usable: DataFrame) -> DataFrame:
         .where("month_customers > 0")
         .select("partner", dates.month_label(F.col("month")).alias("month_label"), "month_customers", "year_customers")
     )
+
+
+def holding_periods(usable: DataFrame) -> DataFrame:
+    """The unbroken periods in which each customer held at least one deposit.
+
+    A period goes on while another deposit is active on the same or the next day.
+    Deposits are first added up by customer and opening day, so the latest end so far
+    is a running maximum over days, not deposits, however many a customer has. A missing
+    amount counts 0.
+    """
+    dated = periods.with_window_dates(usable.where("customer_id is not null"))
+    opened = dated.groupBy("customer_id", "start_date").agg(
+        F.max("end_date").alias("end_date"), F.count("transaction_id").alias("fds"), F.sum("amount").alias("amount")
+    )
+    by_day = Window.partitionBy("customer_id").orderBy("start_date")
+    latest_end = F.max("end_date").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start_date") > F.date_add(latest_end, 1), F.lit(True)).cast("int")
+    numbered = opened.withColumn("begins", begins).withColumn(
+        "period", F.sum("begins").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    held = numbered.groupBy("customer_id", "period").agg(
+        F.min("start_date").alias("held_from"),
+        F.max("end_date").alias("held_to"),
+        F.sum("fds").alias("fd_count"),
+        sum_or_zero(F.col("amount"), schema.SUM_MONEY).alias("total_amount"),
+    )
+    days = F.date_diff("held_to", "held_from") + 1
+    return held.select("customer_id", "held_from", "held_to", days.alias("held_days"), "fd_count", "total_amount")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbill.functions import tenure
-from termbill.operators import audit, balances, cleaning, double_entries as entries, fee_checks, periods, rates, reconcile, reports, rollovers
+from termbill.operators import audit, balances, cleaning, deposit_sizes, double_entries as entries, fee_checks, periods, rates, reconcile, reports, rollovers
 from termbill.plans import restatement
 from termbill.plans import run as runs
 from termbill.sources import csv_lines, sinks, tables
@@ -275,6 +275,16 @@ def double_entries(spark: SparkSession, folder: str) -> DataFrame:
     return entries.double_entries(run.repaired, run.card)
 
 
+def deposit_size_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of deposit sizes by partner and month, quarter and year, merged from
+    monthly sketches that are published for later reports."""
+    root, run_id = sinks.output_root(spark), sinks.new_run_id()
+    sketches = deposit_sizes.size_sketches(billing_run(spark, folder).valid)
+    sinks.publish_reports(spark, {"deposit_size_sketches": sketches}, root, run_id)
+    stored = sinks.read_run_report(spark, root, run_id, "deposit_size_sketches", sketches.schema)
+    return deposit_sizes.size_percentiles(stored)
+
+
 def deposit_rollovers(spark: SparkSession, folder: str) -> DataFrame:
     """Matured deposits with the customer's next new deposit, each used once."""
     return rollovers.deposit_rollovers(billing_run(spark, folder).repaired)
@@ -295,6 +305,11 @@ def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return balances.rolling_active_customers(billing_run(spark, folder).repaired.where(cleaning.window_usable()))
 
 
+def customer_holding_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The unbroken periods in which each customer held at least one deposit."""
+    return balances.holding_periods(billing_run(spark, folder).repaired.where(cleaning.window_usable()))
+
+
 def misnamed_partner_fees(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly fees lost to partner names that are misspelt in case or white space."""
     run = billing_run(spark, folder)

@@ -16,7 +16,7 @@ CORE = [
     "deposit_csv_quarantine", "csv_file_audit", "scan_deposits_csv",
     "reconciliation_without_withdrawals", "partner_invoices", "deposit_book_movement", "misnamed_partner_fees",
     "partner_peak_exposure", "rolling_active_customers", "double_entries", "maturity_tenure_audit",
-    "reconciliation_gap_drivers",
+    "reconciliation_gap_drivers", "customer_holding_periods",
 ]
 
 
