@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termbill.functions import tenure
 from termbill.operators import audit, balances, cleaning, deposit_sizes, double_entries as entries, fee_checks, periods, rates, reconcile, reports, rollovers
-from termbill.plans import restatement
+from termbill.plans import restatement, run_difference
 from termbill.plans import run as runs
 from termbill.sources import csv_lines, sinks, tables
 
@@ -269,6 +269,27 @@ def billing_restatement(spark: SparkSession, folder: str, cut_off: str = "2025-1
     return restatement.take_extract(spark, raw.where(late), card, root)
 
 
+def billing_run_difference(spark: SparkSession, folder: str, cut_off: str = "2025-12-01 00:00:00") -> DataFrame:
+    """Billed lines that differ between a run over the records exported before ``cut_off``
+    and a run over all. Both runs' lines are published first."""
+    raw, card = tables.read_deposit_records(spark, folder), tables.read_rate_cards(spark, folder)
+    root, keys = sinks.output_root(spark), ["transaction_id", "month_label"]
+    ids = []
+    for extract in (raw.where(F.col("exported_at") < F.lit(cut_off).cast("timestamp_ntz")), raw):
+        ids.append(sinks.new_run_id())
+        lines = runs.BillingRun(extract, card).detail
+        run_difference.write_comparable(lines, keys, "year", root, ids[-1], "billed_lines")
+    found = run_difference.changed_rows(spark, lines.schema, keys, "year", root, "billed_lines", *ids)
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return found.select(
+        *keys,
+        F.when(F.col("after").isNull(), F.col("before.partner")).otherwise(F.col("after.partner")).alias("partner"),
+        change.alias("change"),
+        F.col("before.billing_amount").alias("billing_before"),
+        F.col("after.billing_amount").alias("billing_after"),
+    )
+
+
 def double_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Deposits that look entered twice under different ids, with their fees."""
     run = billing_run(spark, folder)
