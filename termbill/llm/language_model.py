@@ -7,17 +7,20 @@ higher and lower levels, and the counts found are interpolated into smoothed
 probabilities.
 
 Every n-gram of the corpus is stored, however rare, so the filter grows with the
-corpus. It is split by ranges of hashes into parts of bounded size, which are
-built by separate tasks and broadcast. A task gathers the n-grams of many texts and
-looks them up in one part after the other, so it holds a single part at a time.
+corpus. It is split by ranges of hashes into parts of bounded size, each built and
+kept by the executors. To score texts, tasks gather the distinct n-grams of many
+texts at once and send each range to the task that has its part; the levels come
+back in the same order. So a part is read once, however many texts there are, and
+no part passes through the session's process.
 
-Beside the score, documents get a base score from exact word counts. Words that make
-up at least one in ``LEAST_SHARE`` tokens are looked up in the task that reads a text;
-only rarer ones are joined with the table of counts, so no word is a hot key.
+Beside the score, documents get a base score from exact word counts, which are kept
+with the parts and looked up on the same way. An n-gram is sent once for many texts,
+so no word is a hot key.
 
 Words are runs without ASCII white space, with A-Z in lower case, and each text ends
 with an end token. Null and empty texts are that token alone. Repeated rows are
-scored alike. With nothing to learn from, every token has the same probability.
+scored alike. With nothing to learn from, every token has the same probability. An
+empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -27,13 +30,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termbill.llm.spans import Texts, blocks, mix
 
-LEAST_SHARE = 4_000_000
 #: Ratio between the counts of neighbouring levels, and the highest level.
 LEVEL_RATIO = 1.2
 MAX_LEVEL = 127
@@ -41,11 +44,9 @@ BITS_PER_ENTRY = 16
 PROBES = 4
 #: Weight of the pair's probability against the word's alone.
 PAIR_WEIGHT = 0.1
-#: Pairs counted by one task, which makes the filter of their range of hashes.
-PAIRS_PER_SHARD = 2_000_000
-#: Bytes of filters that are broadcast together.
-PART_BYTES = 16_000_000
-#: Tokens that a task gathers before it reads the parts of the filter.
+#: Bytes of learnt text for each part of the model.
+BYTES_PER_PART = 12_000_000
+#: Tokens whose n-grams a task sends together.
 TOKENS_AT_ONCE = 2_000_000
 
 _END = np.uint64(0x5DEECE66D1234567)
@@ -78,85 +79,67 @@ def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys[first], np.add.reduceat(counts[order], first)
 
 
-def _tallies(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Summed counts of a task's keys, given out whenever they are many."""
-    parts, held = [], 0
-    for keys, counts in found:
-        parts.append((keys, counts))
-        held += len(keys)
-        if held > 2_000_000:
-            parts = [_tally(parts)]
-            held = len(parts[0][0])
-            if held > 1_000_000:
-                yield parts[0]
-                parts, held = [], 0
-    if parts:
-        yield _tally(parts)
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit values as all their lowest bytes, then all the next ones, and so on:
+    the leading zeros of small values lie together and compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _in_texts(batches: Iterable[pa.RecordBatch], of_tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for block in blocks(batches, "text"):
-        keys = of_tokens(token_hashes(block.column("text"))[0])
-        yield keys, np.ones(len(keys), np.int64)
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """``word, count`` over all tokens; words are given by their hash."""
+def _pack(keys: np.ndarray) -> bytes:
+    """Ordered keys by their differences, which are smaller."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _tallies(_in_texts(batches, lambda tokens: tokens)):
-            for k in range(0, len(keys), 100_000):
-                part = slice(k, k + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(counts[part])], ["word", "count"])
 
-    rows = documents.select("text").mapInArrow(run, "word long, count long")
-    return rows.groupBy("word").agg(F.sum("count").alias("count"))
+def _unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(_from_planes(data), dtype=np.uint64)
 
 
-def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Where each of ``shards`` equal ranges of hashes begins in ordered keys (and
+def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where each of ``parts`` equal ranges of hashes begins in ordered keys (and
     the last ends)."""
-    bounds = [(k << 64) // shards for k in range(1, shards)]
+    bounds = [(k << 64) // parts for k in range(1, parts)]
     return np.concatenate([[0], np.searchsorted(keys, np.array(bounds, dtype=np.uint64)), [len(keys)]]).astype(np.int64)
 
 
-def level_filters(documents: DataFrame, words: DataFrame, shards: int) -> DataFrame:
-    """``shard, bits``: the filter of each range of hashes, over all words and pairs.
+def _ranges(parts: int, words: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
+    """The stretches of ordered words and pairs in each range that has any."""
+    of_words, of_pairs = _cuts(words, parts), _cuts(pairs, parts)
+    for k in np.flatnonzero(np.diff(of_words) + np.diff(of_pairs)):
+        yield int(k), slice(of_words[k], of_words[k + 1]), slice(of_pairs[k], of_pairs[k + 1])
 
-    Counts travel as packed arrays, one for each range of hashes and task.
-    """
 
-    def pack(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in tallies:
-            cuts = _cuts(keys, shards)
-            for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                once = counts[a:b] == 1
-                row = [[k], [keys[a:b][once].tobytes()], [keys[a:b][~once].tobytes()], [counts[a:b][~once].tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), *(pa.array(c, pa.binary()) for c in row[1:])], names)
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for k in range(len(batch)):
+            yield batch.slice(k, 1).to_pylist()[0]
 
-    def pack_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return pack(_tallies(_in_texts(batches, pair_hashes)))
 
-    def pack_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return pack(_tallies((b.column("word").to_numpy().view(np.uint64), b.column("count").to_numpy()) for b in batches))
+def _record(**values) -> pa.RecordBatch:
+    """One row; numbers and bytes as they are, arrays as lists."""
+    kinds = {int: pa.int64(), bytes: pa.binary()}
+    columns = [
+        pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) if isinstance(v, pa.Array) else pa.array([v], kinds[type(v)])
+        for v in values.values()
+    ]
+    return pa.RecordBatch.from_arrays(columns, list(values))
 
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_shard: dict[int, list] = {}
-        for row in (r for b in batches for r in b.to_pylist()):
-            parts = of_shard.setdefault(row["shard"], [])
-            once = np.frombuffer(row["once"], np.uint64)
-            parts.append((once, np.ones(len(once), np.int64)))
-            parts.append((np.frombuffer(row["more"], np.uint64), np.frombuffer(row["counts"], np.int64)))
-            if len(parts) > 40:
-                parts[:] = [_tally(parts)]
-        for shard, parts in of_shard.items():
-            bits = LevelFilter.build(*_tally(parts), 1).bits
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([bits.tobytes()], pa.binary())], ["shard", "bits"])
-
-    names = ["shard", "once", "more", "counts"]
-    schema = "shard int, once binary, more binary, counts binary"
-    packed = documents.select("text").mapInArrow(pack_pairs, schema).union(words.mapInArrow(pack_words, schema))
-    return packed.repartitionById(shards, F.col("shard")).mapInArrow(merge, "shard int, bits binary")
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], np.ndarray, np.ndarray]]:
+    """Blocks of texts with their tokens and each text's number of tokens."""
+    held, n_held = [], 0
+    for block in blocks(batches, "text"):
+        tokens, first = token_hashes(block.column("text"))
+        held.append((block.drop_columns("text"), tokens, np.diff(first)))
+        n_held += len(tokens)
+        if n_held >= TOKENS_AT_ONCE:
+            yield [b for b, _, _ in held], *(np.concatenate(x) for x in list(zip(*held))[1:])
+            held, n_held = [], 0
+    if held:
+        yield [b for b, _, _ in held], *(np.concatenate(x) for x in list(zip(*held))[1:])
 
 
 def _level_edges(least: int) -> np.ndarray:
@@ -195,9 +178,9 @@ class LevelFilter:
             found &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
         return found
 
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each n-gram, 0 where it isn't stored."""
-        level = np.zeros(len(keys), np.uint64)
+    def level(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each n-gram, 0 where it isn't stored."""
+        level = np.zeros(len(keys), np.uint8)
         stored = np.flatnonzero(self._has(keys, np.uint64(1)))
         low, some = np.ones(len(stored), np.uint64), keys[stored]
         step = (MAX_LEVEL + 1) // 2
@@ -208,142 +191,154 @@ class LevelFilter:
             low[at] = higher[at]
             step //= 2
         level[stored] = low
-        return self.counts[level.astype(np.int64)]
-
-
-def _read(part: Broadcast) -> list[tuple[int, bytes]]:
-    """A part's filters. A broadcast's ``value`` would stay in memory with those of
-    all other parts; only where files are encrypted is there no other way."""
-    return part.load_from_path(part._path) if hasattr(part, "_path") else part.value
-
+        return level
 
-def stored_counts(parts: list[Broadcast], shards: int, *ordered: np.ndarray) -> list[np.ndarray]:
-    """The quantised counts of several ordered arrays of n-grams."""
-    cuts = [_cuts(keys, shards) for keys in ordered]
-    counts = [np.zeros(len(keys)) for keys in ordered]
-    for part in parts:
-        for shard, bits in _read(part):
-            stored = LevelFilter(np.frombuffer(bits, np.uint8), 1)
-            for keys, cut, count in zip(ordered, cuts, counts):
-                span = slice(cut[shard], cut[shard + 1])
-                count[span] = stored.count(keys[span])
-    return counts
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """The quantised count of each n-gram, 0 where it isn't stored."""
+        return self.counts[self.level(keys)]
 
 
 @dataclass
 class LanguageModel:
-    """What was learnt: exact counts as a table, the frequent ones as arrays, and
-    the filter's parts with the number of ranges of hashes in all."""
+    """What was learnt: a row for each range of hashes, with its part of the filter
+    and its words with their exact counts; the number of ranges; and the number of
+    tokens and of distinct ones."""
 
-    words: DataFrame
+    parts: DataFrame
+    n_parts: int
     tokens: int
     distinct: int
-    least: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    parts: list[Broadcast]
-    shards: int
 
 
-def train(documents: DataFrame, least_share: int = LEAST_SHARE) -> LanguageModel:
+def train(documents: DataFrame) -> LanguageModel:
     """Learn from all ``text`` values of ``documents``."""
-    words = count_words(documents).checkpoint()
-    total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    tokens, distinct = total["tokens"], total["distinct"]
-    least = max(1, -(-tokens // least_share))
-    found = words.where(F.col("count") >= least).toArrow()
-    keys = found.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys, counts = keys[order], found.column("count").to_numpy()[order]
-    shards = max(1, -(-tokens // PAIRS_PER_SHARD))
-    parts, held, size = [], [], 0
-    context = documents.sparkSession.sparkContext
-    for row in level_filters(documents, words, shards).checkpoint().toLocalIterator():
-        held.append((row["shard"], bytes(row["bits"])))
-        size += len(row["bits"])
-        if size >= PART_BYTES:
-            parts.append(context.broadcast(held))
-            held, size = [], 0
-    if held:
-        parts.append(context.broadcast(held))
-    return LanguageModel(words, tokens, distinct, least, keys, counts, parts, shards)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = 1 + size // BYTES_PER_PART
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, _ in _gathered(batches):
+            words, of_words = np.unique(tokens, return_counts=True)
+            pairs, of_pairs = np.unique(pair_hashes(tokens), return_counts=True)
+            for part, w, p in _ranges(n_parts, words, pairs):
+                yield _record(part=part, words=_pack(words[w]), counts=_planes(of_words[w]), pairs=_pack(pairs[p]), pair_counts=_planes(of_pairs[p]))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, tuple[list, list]] = {}
+        for row in _rows(batches):
+            words, pairs = found.setdefault(row["part"], ([], []))
+            words.append((_unpack(row["words"]), _from_planes(row["counts"]).view(np.int64)))
+            pairs.append((_unpack(row["pairs"]), _from_planes(row["pair_counts"]).view(np.int64)))
+            if len(words) > 40:
+                words[:], pairs[:] = [_tally(words)], [_tally(pairs)]
+        for part, (words, pairs) in found.items():
+            keys, counts = _tally(words)
+            bits = LevelFilter.build(*_tally([(keys, counts), *pairs]), 1).bits
+            yield _record(part=part, words=_pack(keys), counts=_planes(counts), bits=bits.tobytes(), tokens=int(counts.sum()), distinct=len(keys))
+
+    counted = documents.select("text").mapInArrow(count, "part long, words binary, counts binary, pairs binary, pair_counts binary")
+    parts = (
+        counted.repartitionById(n_parts, F.col("part").cast("int"))
+        .mapInArrow(merge, "part long, words binary, counts binary, bits binary, tokens long, distinct long")
+        .checkpoint()
+    )
+    total = parts.agg(F.sum("tokens"), F.sum("distinct")).first()
+    return LanguageModel(parts.drop("tokens", "distinct"), n_parts, total[0] or 0, total[1] or 0)
+
+
+def _tokens(words: np.ndarray, codes: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a stored batch, and each one's place among its ``words``."""
+    places = np.frombuffer(pa.decompress(codes, 4 * n, "zstd"), np.uint32)
+    return words[places], places
 
-def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every row.
-
-    A task gives one row of sums for a text, and one for each distinct rare word
-    in it; those get their counts by a join, and all are added up by text.
-    """
-    context = documents.sparkSession.sparkContext
-    arrays = context.broadcast((model.frequent, model.frequent_counts))
-    parts, shards, least, size = model.parts, model.shards, model.least, model.tokens + 0.5 * (model.distinct + 1)
-
-    def scored(held: list[tuple[list[pa.Array], np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate([t for _, t, _ in held])
-        words, word_at = np.unique(tokens, return_inverse=True)
-        pairs, pair_at = np.unique(pair_hashes(tokens), return_inverse=True)
-        of_words, of_pairs = stored_counts(parts, shards, words, pairs)
-        of_end, begin = of_words[word_at[-1:]], 0
-        for columns, block, owner in held:
-            span = slice(begin, begin + len(block))
-            begin = span.stop
-            count, pair = of_words[word_at[span]], of_pairs[pair_at[span]]
-            alone = (count + 0.5) / size
-            history = np.concatenate([of_end, count[:-1]])
-            chance = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * np.minimum(1, pair / np.maximum(history, 1))
-            chance = np.where(history > 0, chance, alone)
-            score = np.bincount(owner, np.log10(chance), len(columns[0]))
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(score)], names)
+
+def _store_tokens(documents: DataFrame) -> DataFrame:
+    """``batch, ids, sizes, n, words, codes``: the tokens of many texts in each row,
+    as places in the list of their distinct ones."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, frequent_counts = arrays.value
-        base_counts = np.append(frequent_counts, 0)
-        held, n_held = [], 0
-        row = TaskContext.get().partitionId() << 40
-        for block in blocks(batches, "text"):
-            tokens, first = token_hashes(block.column("text"))
-            n = len(first) - 1
-            owner = np.repeat(np.arange(n), np.diff(first))
-            near = np.searchsorted(frequent, tokens)
-            known = np.append(frequent, np.uint64(0))[near] == tokens
-            known &= near < len(frequent)
-            exact = np.log10((base_counts[near] + 0.5) / size)
-            sums = [np.bincount(owner, w, n) for w in (known, exact * known)]
-            ids = row + np.arange(n)
-            row += n
-            columns = [pa.array(ids), block.column("doc_id"), pa.nulls(n, pa.int64()), pa.array(np.diff(first)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1])]
-            held.append((columns, tokens, owner.astype(np.int32)))
-            n_held += len(tokens)
-            rare = np.flatnonzero(~known)
-            keys, counts = np.unique(np.rec.fromarrays([owner[rare], tokens[rare]]), return_counts=True)
-            m = len(keys)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[keys.f0]), block.column("doc_id").take(pa.array(keys.f0)), pa.array(keys.f1.view(np.int64)), pa.array(counts), *(pa.nulls(m, t) for t in (pa.int64(), pa.float64(), pa.float64()))],
-                names,
-            )
-            if n_held >= TOKENS_AT_ONCE:
-                yield from scored(held)
-                held, n_held = [], 0
-        if held:
-            yield from scored(held)
-
-    names = ["row", "doc_id", "word", "n", "n_known", "base", "score"]
+        batch = TaskContext.get().partitionId() << 32
+        for held, tokens, sizes in _gathered(batches):
+            words, places = np.unique(tokens, return_inverse=True)
+            codes = pa.compress(places.astype(np.uint32).tobytes(), "zstd", asbytes=True)
+            ids = pa.concat_arrays([b.column("doc_id") for b in held])
+            yield _record(batch=batch, ids=ids, sizes=pa.array(sizes), n=len(tokens), words=_pack(words), codes=codes)
+            batch += 1
+
     kind = documents.schema["doc_id"].dataType.simpleString()
-    parts = documents.select("doc_id", "text").mapInArrow(
-        run, f"row long, doc_id {kind}, word long, n long, n_known long, base double, score double"
+    schema = f"batch long, ids array<{kind}>, sizes array<long>, n long, words binary, codes binary"
+    return documents.select("doc_id", "text").mapInArrow(run, schema).checkpoint()
+
+
+def _look_up(stored: DataFrame, model: LanguageModel) -> DataFrame:
+    """``batch, part, counts, levels, pair_levels``: what the model knows about the
+    words and pairs of each stored batch, in the order of their hashes."""
+    n_parts = model.n_parts
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            words = _unpack(row["words"])
+            pairs = np.unique(pair_hashes(_tokens(words, row["codes"], row["n"])[0]))
+            for part, w, p in _ranges(n_parts, words, pairs):
+                yield _record(part=part, batch=row["batch"], words=_pack(words[w]), pairs=_pack(pairs[p]))
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = None
+        for row in _rows(batches):
+            if row["part"] != part:
+                # A part's own row comes first; where nothing was learnt, there is none.
+                part, known, counts, bits = row["part"], np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(9, np.uint8)
+                if row["batch"] is None:
+                    known, bits = _unpack(row["words"]), np.frombuffer(row["bits"], np.uint8)
+                    counts = np.append(_from_planes(row["counts"]).view(np.int64), 0)
+                levels = LevelFilter(bits, 1)
+            if row["batch"] is not None:
+                words, pairs = _unpack(row["words"]), _unpack(row["pairs"])
+                near = np.searchsorted(known, words)
+                exact = np.where(np.append(known, np.uint64(0))[near] == words, counts[near], 0)
+                yield _record(
+                    batch=row["batch"], part=part, counts=_planes(exact), levels=levels.level(words).tobytes(), pair_levels=levels.level(pairs).tobytes()
+                )
+
+    asked = stored.select("batch", "n", "words", "codes").mapInArrow(ask, "part long, batch long, words binary, pairs binary")
+    return (
+        model.parts.unionByName(asked, allowMissingColumns=True)
+        .repartitionById(n_parts, F.col("part").cast("int"))
+        .sortWithinPartitions("part", F.col("batch").asc_nulls_first())
+        .mapInArrow(answer, "batch long, part long, counts binary, levels binary, pair_levels binary")
     )
-    rare = model.words.where(F.col("count") < least).select(F.col("word").alias("rare"), "count")
-    joined = parts.join(rare, parts["word"] == rare["rare"], "left")
-    of_word = F.col("n") * F.log10((F.coalesce("count", F.lit(0)) + 0.5) / F.lit(float(size)))
+
+
+def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every row."""
+    train_tokens, size = model.tokens, model.tokens + 0.5 * (model.distinct + 1)
+    level_counts = LevelFilter(np.zeros(0, np.uint8), 1).counts
+
+    def score(group: pa.Table) -> pa.Table:
+        own = group.filter(pc.is_null(group["part"])).drop_columns(["ids", "sizes"]).to_pylist()[0]
+        found = group.filter(pc.is_valid(group["part"])).select(["part", "counts", "levels", "pair_levels"]).sort_by("part").to_pylist()
+        exact = np.concatenate([_from_planes(r["counts"]) for r in found]).astype(np.int64)
+        of_words, of_pairs = (level_counts[np.frombuffer(b"".join(r[k] for r in found), np.uint8)] for k in ("levels", "pair_levels"))
+        tokens, places = _tokens(_unpack(own["words"]), own["codes"], own["n"])
+        pair = of_pairs[np.unique(pair_hashes(tokens), return_inverse=True)[1]]
+        count = of_words[places]
+        alone = (count + 0.5) / size
+        # The last token is an end, which also comes before the first text.
+        history = np.concatenate([count[-1:], count[:-1]])
+        chance = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * np.minimum(1, pair / np.maximum(history, 1))
+        chance = np.where(history > 0, chance, alone)
+        sizes = pc.list_flatten(group["sizes"]).to_numpy()
+        n = len(sizes)
+        owner = np.repeat(np.arange(n), sizes)
+        known = np.bincount(owner, (exact > 0)[places], n).astype(np.int64)
+        base = np.bincount(owner, np.log10((exact + 0.5) / size)[places], n)
+        columns = [pc.list_flatten(group["ids"]), sizes, known, np.full(n, train_tokens), base, np.bincount(owner, np.log10(chance), n)]
+        return pa.table(columns, names)
+
+    names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    stored = _store_tokens(documents)
     return (
-        joined.groupBy("row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.sum(F.when(F.col("word").isNull(), F.col("n"))).alias("n_tokens"),
-            F.sum(F.when(F.col("word").isNull(), F.col("n_known")).when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.when(F.col("word").isNull(), F.col("base")).otherwise(of_word)).alias("base_score"),
-            F.sum("score").alias("score"),
-        )
-        .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        stored.unionByName(_look_up(stored, model), allowMissingColumns=True)
+        .groupBy("batch")
+        .applyInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )

@@ -53,9 +53,10 @@ def test_alignment_needs_the_same_order():
     assert same == 1 and other < 0.5
 
 
-def test_base_score_is_that_of_exact_counts(documents):
-    for share in (language_model.LEAST_SHARE, 50):  # the second makes most words rare
-        model = language_model.train(documents.where("doc_id < 9"), share)
+def test_base_score_is_that_of_exact_counts(documents, monkeypatch):
+    for part in (language_model.BYTES_PER_PART, 50):  # the second makes many parts, some of them empty
+        monkeypatch.setattr(language_model, "BYTES_PER_PART", part)
+        model = language_model.train(documents.where("doc_id < 9"))
         tokens = lambda t: [w.lower() for w in (t or "").encode().split()] + [None]
         counts = Counter(w for r in documents.where("doc_id < 9").collect() for w in tokens(r["text"]))
         size = sum(counts.values()) + 0.5 * (len(counts) + 1)
@@ -94,12 +95,11 @@ def test_rare_ngrams_are_known_at_any_size(documents, monkeypatch):
         return sum(map(math.log10, chances))
 
     expected = sorted(score(tokens(r["text"])) for r in documents.where("doc_id != 9").collect())
-    # Few frequent words; then also a filter of many parts.
-    for shard, part in ((language_model.PAIRS_PER_SHARD, language_model.PART_BYTES), (100, 200)):
-        monkeypatch.setattr(language_model, "PAIRS_PER_SHARD", shard)
-        monkeypatch.setattr(language_model, "PART_BYTES", part)
-        model = language_model.train(learnt, 50)
-        assert model.least > 1 and (len(model.parts) > 1) == (shard == 100)
+    # A filter in one part; then one in many.
+    for part in (language_model.BYTES_PER_PART, 100):
+        monkeypatch.setattr(language_model, "BYTES_PER_PART", part)
+        model = language_model.train(learnt)
+        assert (model.n_parts > 1) == (part == 100)
         found = language_model.score_documents(documents.where("doc_id != 9"), model).collect()
         assert sorted(r["score"] for r in found) == pytest.approx(expected, rel=0.02)
 
