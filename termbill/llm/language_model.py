@@ -188,6 +188,9 @@ class LevelFilter:
             higher = low + np.uint64(step)
             at = np.flatnonzero(higher < len(self.counts))
             at = at[self._has(some[at], higher[at])]
+            # All levels below an n-gram's own are stored too, so the next one confirms the
+            # jump; a single false probe can't make a rare n-gram a frequent one.
+            at = at[self._has(some[at], low[at] + np.uint64(1))]
             low[at] = higher[at]
             step //= 2
         level[stored] = low
