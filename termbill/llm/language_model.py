@@ -31,6 +31,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,9 @@ PROBES = 4
 PAIR_WEIGHT = 0.1
 #: Bytes of learnt text for each part of the model.
 BYTES_PER_PART = 12_000_000
+#: Bits of a pair's hash beyond those that number the learnt bytes. At any size, less
+#: than one unseen pair in 1,000 is taken for another; the filter errs more often.
+SPARE_BITS = 10
 #: Tokens whose n-grams a task sends together.
 TOKENS_AT_ONCE = 2_000_000
 
@@ -62,10 +66,12 @@ def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.first + np.arange(n + 1)
 
 
-def pair_hashes(tokens: np.ndarray) -> np.ndarray:
-    """Each token with the one before it; a text's first follows an end token."""
+def pair_hashes(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """Each token with the one before it, by the first ``bits`` of their hash; a
+    text's first token follows an end token."""
     before = np.concatenate([[_END], tokens[:-1]])
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+    other = np.uint64(64 - bits)
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) >> other << other
 
 
 def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,13 +86,13 @@ def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """64-bit values as all their lowest bytes, then all the next ones, and so on:
-    the leading zeros of small values lie together and compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values, compressed with all their lowest bytes first, then all the next
+    ones, and so on: the leading zeros of small values lie together."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -204,11 +210,12 @@ class LevelFilter:
 @dataclass
 class LanguageModel:
     """What was learnt: a row for each range of hashes, with its part of the filter
-    and its words with their exact counts; the number of ranges; and the number of
-    tokens and of distinct ones."""
+    and its words with their exact counts; the number of ranges; the bits that tell
+    pairs apart; and the number of tokens and of distinct ones."""
 
     parts: DataFrame
     n_parts: int
+    pair_bits: int
     tokens: int
     distinct: int
 
@@ -216,12 +223,12 @@ class LanguageModel:
 def train(documents: DataFrame) -> LanguageModel:
     """Learn from all ``text`` values of ``documents``."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = 1 + size // BYTES_PER_PART
+    n_parts, pair_bits = 1 + size // BYTES_PER_PART, min(64, size.bit_length() + SPARE_BITS)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, _ in _gathered(batches):
             words, of_words = np.unique(tokens, return_counts=True)
-            pairs, of_pairs = np.unique(pair_hashes(tokens), return_counts=True)
+            pairs, of_pairs = np.unique(pair_hashes(tokens, pair_bits), return_counts=True)
             for part, w, p in _ranges(n_parts, words, pairs):
                 yield _record(part=part, words=_pack(words[w]), counts=_planes(of_words[w]), pairs=_pack(pairs[p]), pair_counts=_planes(of_pairs[p]))
 
@@ -236,7 +243,7 @@ def train(documents: DataFrame) -> LanguageModel:
         for part, (words, pairs) in found.items():
             keys, counts = _tally(words)
             bits = LevelFilter.build(*_tally([(keys, counts), *pairs]), 1).bits
-            yield _record(part=part, words=_pack(keys), counts=_planes(counts), bits=bits.tobytes(), tokens=int(counts.sum()), distinct=len(keys))
+            yield _record(part=part, words=_pack(keys), counts=_planes(counts), bits=zstandard.compress(bits.tobytes(), 1), tokens=int(counts.sum()), distinct=len(keys))
 
     counted = documents.select("text").mapInArrow(count, "part long, words binary, counts binary, pairs binary, pair_counts binary")
     parts = (
@@ -245,42 +252,35 @@ def train(documents: DataFrame) -> LanguageModel:
         .checkpoint()
     )
     total = parts.agg(F.sum("tokens"), F.sum("distinct")).first()
-    return LanguageModel(parts.drop("tokens", "distinct"), n_parts, total[0] or 0, total[1] or 0)
-
-
-def _tokens(words: np.ndarray, codes: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of a stored batch, and each one's place among its ``words``."""
-    places = np.frombuffer(pa.decompress(codes, 4 * n, "zstd"), np.uint32)
-    return words[places], places
+    return LanguageModel(parts.drop("tokens", "distinct"), n_parts, pair_bits, total[0] or 0, total[1] or 0)
 
 
 def _store_tokens(documents: DataFrame) -> DataFrame:
-    """``batch, ids, sizes, n, words, codes``: the tokens of many texts in each row,
-    as places in the list of their distinct ones."""
+    """``batch, ids, sizes, words, places``: the tokens of many texts in each row, as
+    places in the list of their distinct ones."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = TaskContext.get().partitionId() << 32
         for held, tokens, sizes in _gathered(batches):
             words, places = np.unique(tokens, return_inverse=True)
-            codes = pa.compress(places.astype(np.uint32).tobytes(), "zstd", asbytes=True)
             ids = pa.concat_arrays([b.column("doc_id") for b in held])
-            yield _record(batch=batch, ids=ids, sizes=pa.array(sizes), n=len(tokens), words=_pack(words), codes=codes)
+            yield _record(batch=batch, ids=ids, sizes=pa.array(sizes), words=_pack(words), places=_planes(places))
             batch += 1
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"batch long, ids array<{kind}>, sizes array<long>, n long, words binary, codes binary"
+    schema = f"batch long, ids array<{kind}>, sizes array<long>, words binary, places binary"
     return documents.select("doc_id", "text").mapInArrow(run, schema).checkpoint()
 
 
 def _look_up(stored: DataFrame, model: LanguageModel) -> DataFrame:
     """``batch, part, counts, levels, pair_levels``: what the model knows about the
     words and pairs of each stored batch, in the order of their hashes."""
-    n_parts = model.n_parts
+    n_parts, pair_bits = model.n_parts, model.pair_bits
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             words = _unpack(row["words"])
-            pairs = np.unique(pair_hashes(_tokens(words, row["codes"], row["n"])[0]))
+            pairs = np.unique(pair_hashes(words[_from_planes(row["places"])], pair_bits))
             for part, w, p in _ranges(n_parts, words, pairs):
                 yield _record(part=part, batch=row["batch"], words=_pack(words[w]), pairs=_pack(pairs[p]))
 
@@ -291,18 +291,17 @@ def _look_up(stored: DataFrame, model: LanguageModel) -> DataFrame:
                 # A part's own row comes first; where nothing was learnt, there is none.
                 part, known, counts, bits = row["part"], np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(9, np.uint8)
                 if row["batch"] is None:
-                    known, bits = _unpack(row["words"]), np.frombuffer(row["bits"], np.uint8)
+                    known, bits = _unpack(row["words"]), np.frombuffer(zstandard.decompress(row["bits"]), np.uint8)
                     counts = np.append(_from_planes(row["counts"]).view(np.int64), 0)
                 levels = LevelFilter(bits, 1)
             if row["batch"] is not None:
                 words, pairs = _unpack(row["words"]), _unpack(row["pairs"])
                 near = np.searchsorted(known, words)
                 exact = np.where(np.append(known, np.uint64(0))[near] == words, counts[near], 0)
-                yield _record(
-                    batch=row["batch"], part=part, counts=_planes(exact), levels=levels.level(words).tobytes(), pair_levels=levels.level(pairs).tobytes()
-                )
+                of_words, of_pairs = (zstandard.compress(levels.level(keys).tobytes(), 1) for keys in (words, pairs))
+                yield _record(batch=row["batch"], part=part, counts=_planes(exact), levels=of_words, pair_levels=of_pairs)
 
-    asked = stored.select("batch", "n", "words", "codes").mapInArrow(ask, "part long, batch long, words binary, pairs binary")
+    asked = stored.select("batch", "words", "places").mapInArrow(ask, "part long, batch long, words binary, pairs binary")
     return (
         model.parts.unionByName(asked, allowMissingColumns=True)
         .repartitionById(n_parts, F.col("part").cast("int"))
@@ -313,16 +312,16 @@ def _look_up(stored: DataFrame, model: LanguageModel) -> DataFrame:
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every row."""
-    train_tokens, size = model.tokens, model.tokens + 0.5 * (model.distinct + 1)
+    train_tokens, size, pair_bits = model.tokens, model.tokens + 0.5 * (model.distinct + 1), model.pair_bits
     level_counts = LevelFilter(np.zeros(0, np.uint8), 1).counts
 
     def score(group: pa.Table) -> pa.Table:
         own = group.filter(pc.is_null(group["part"])).drop_columns(["ids", "sizes"]).to_pylist()[0]
         found = group.filter(pc.is_valid(group["part"])).select(["part", "counts", "levels", "pair_levels"]).sort_by("part").to_pylist()
         exact = np.concatenate([_from_planes(r["counts"]) for r in found]).astype(np.int64)
-        of_words, of_pairs = (level_counts[np.frombuffer(b"".join(r[k] for r in found), np.uint8)] for k in ("levels", "pair_levels"))
-        tokens, places = _tokens(_unpack(own["words"]), own["codes"], own["n"])
-        pair = of_pairs[np.unique(pair_hashes(tokens), return_inverse=True)[1]]
+        of_words, of_pairs = (level_counts[np.frombuffer(b"".join(zstandard.decompress(r[k]) for r in found), np.uint8)] for k in ("levels", "pair_levels"))
+        places = _from_planes(own["places"])
+        pair = of_pairs[np.unique(pair_hashes(_unpack(own["words"])[places], pair_bits), return_inverse=True)[1]]
         count = of_words[places]
         alone = (count + 0.5) / size
         # The last token is an end, which also comes before the first text.
