@@ -277,7 +277,9 @@ def billing_run_difference(spark: SparkSession, folder: str, cut_off: str = "202
     ids = []
     for extract in (raw.where(F.col("exported_at") < F.lit(cut_off).cast("timestamp_ntz")), raw):
         ids.append(sinks.new_run_id())
-        lines = runs.BillingRun(extract, card).detail
+        # Deposits are dealt out, not their many lines.
+        deposits = run_difference.in_ranges(cleaning.repaired_deposits(extract), keys[0])
+        lines = runs.BillingRun(extract, card, repaired=deposits).detail
         run_difference.write_comparable(lines, keys, "year", root, ids[-1], "billed_lines")
     found = run_difference.changed_rows(spark, lines.schema, keys, "year", root, "billed_lines", *ids)
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")

@@ -39,3 +39,16 @@ def test_billing_lines_of_two_runs(spark, data_dir):
             want.add((*key, (new or old)["partner"], change, old and old["billing_amount"], new and new["billing_amount"]))
     found = queries.billing_run_difference(spark, folder, "2025-06-01 00:00:00").collect()
     assert want and len(found) == len(want) and set(map(tuple, found)) == want
+
+
+def test_lines_are_stored_without_a_shuffle(spark, data_dir, monkeypatch):
+    plans, write = {}, sinks.write_report
+
+    def noted(df, root, run_id, name, *rest):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, root, run_id, name, *rest)
+
+    monkeypatch.setattr(sinks, "write_report", noted)
+    queries.billing_run_difference(spark, f"{data_dir}/odd")
+    split, below = plans["billed_lines"].split("Generate explode", 1)
+    assert "epartition" not in split and "ebalance" not in split and "RepartitionByExpression" in below
