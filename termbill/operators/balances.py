@@ -73,25 +73,37 @@ def peak_exposure(valid: DataFrame) -> DataFrame:
 def rolling_active_customers(usable: DataFrame) -> DataFrame:
     """Distinct customers of each partner per month, and over the twelve months up to it.
 
-    A customer counts from a month with a deposit until eleven months later, or until
-    the next such month, where it counts anew. So each customer adds one and takes one
-    away per active month, and the yearly count is a running sum of these.
+    Of each deposit, only the months that the customer's earlier ones don't cover add to
+    the count: the customer comes with the first and goes after the last of them. For the
+    yearly count, a deposit covers eleven more months. So deposits are never split into
+    months, and the counts are running sums of those who come and go.
     """
-    months = periods.explode_months(periods.with_window_dates(usable.where("partner is not null")))
-    active = months.select("partner", "customer_id", "month_start").distinct()
-    following = F.lead("month_start").over(Window.partitionBy("partner", "customer_id").orderBy("month_start"))
-    until = F.least(F.add_months("month_start", 12), F.coalesce(following, F.add_months("month_start", 12)))
+    dated = periods.with_window_dates(usable.where("partner is not null"))
+    first, last = (F.year(c) * 12 + F.month(c) - 1 for c in ("start_date", "end_date"))
+    held = dated.groupBy("partner", "customer_id", first.alias("first")).agg(F.max(last).alias("last"))
+    earlier = Window.partitionBy("partner", "customer_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    covered = held.withColumn("covered", F.max("last").over(earlier)).where("covered is null or last > covered")
     changes = rows_of(
-        ["month", "change", "active"], [F.col("month_start"), F.lit(1), F.lit(1)], [until, F.lit(-1), F.lit(0)]
+        ["month", "active", "recent"],
+        [F.greatest(F.col("first"), F.col("covered") + 1), F.lit(1), F.lit(0)],
+        [F.col("last") + 1, F.lit(-1), F.lit(0)],
+        [F.greatest(F.col("first"), F.col("covered") + 12), F.lit(0), F.lit(1)],
+        [F.col("last") + 12, F.lit(0), F.lit(-1)],
     )
-    monthly = active.select("partner", "customer_id", "month_start", changes.alias("changes")).select("partner", F.inline("changes"))
-    sums = monthly.groupBy("partner", "month").agg(F.sum("change").alias("change"), F.sum("active").alias("month_customers"))
-    so_far = Window.partitionBy("partner").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sums.withColumn("year_customers", F.sum("change").over(so_far))
-        .where("month_customers > 0")
-        .select("partner", dates.month_label(F.col("month")).alias("month_label"), "month_customers", "year_customers")
+    sums = covered.select("partner", F.inline(changes)).groupBy("partner", "month").agg(*[F.sum(c).alias(c) for c in ("active", "recent")])
+    by_month = Window.partitionBy("partner").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    counts = sums.select(
+        "partner",
+        "month",
+        F.sum("active").over(so_far).alias("month_customers"),
+        F.sum("recent").over(so_far).alias("year_customers"),
+        F.lead("month").over(by_month).alias("next"),
     )
+    # Counts hold until the next month in which one changes.
+    months = counts.where("month_customers > 0").withColumn("month", F.explode(F.sequence(F.col("month"), F.col("next") - 1)))
+    date = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    return months.select("partner", dates.month_label(date).alias("month_label"), "month_customers", "year_customers")
 
 
 def holding_periods(usable: DataFrame) -> DataFrame:
