@@ -46,6 +46,13 @@ def months_touched(start: Column, end: Column) -> Column:
     ).otherwise(F.array().cast("array<date>"))
 
 
+def month_numbers(start: Column, end: Column) -> Column:
+    """0 for the month of ``start``, 1 for the next, up to that of ``end``: as many numbers
+    as :func:`months_touched` has months, and faster to make."""
+    last = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+    return F.when(start <= end, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+
 def overlap_days(start: Column, end: Column, first: Column) -> Column:
     """Days of the month starting at ``first`` inside ``[start, end]``, both ends counted."""
     days = F.datediff(F.least(end, month_end(first)), F.greatest(start, first)) + F.lit(1)
@@ -53,8 +60,13 @@ def overlap_days(start: Column, end: Column, first: Column) -> Column:
 
 
 def month_label(first: Column) -> Column:
-    """``YYYY-MM`` text of a month; such labels sort in time order."""
-    return F.date_format(first, "yyyy-MM")
+    """``YYYY-MM`` text of a month; such labels sort in time order.
+
+    Four-digit years are put together from numbers, which is many times faster than
+    formatting a date."""
+    months = F.array(*[F.lit(f"-{m:02d}") for m in range(1, 13)])
+    quick = F.concat(F.year(first).cast("string"), F.get(months, F.month(first) - 1))
+    return F.when(F.year(first).between(1000, 9999), quick).otherwise(F.date_format(first, "yyyy-MM"))
 
 
 def elapsed_days(created: Column, maturity: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from termbill import schema
 from termbill.functions import dates
-from termbill.functions.money import accrual_act365, sum_or_zero
+from termbill.functions.money import sum_or_zero
+from termbill.operators import periods
 from termbill.operators.cleaning import billed_month_count, window_usable
 from termbill.operators.ordering import number_rows
 
@@ -151,19 +152,13 @@ def _with_month_cells(rated: DataFrame) -> DataFrame:
     month the window touches, in order. The cell of month ``k`` is then the array
     element at ``k - _m0``, or 0 outside the window.
     """
-    start = dates.to_billing_date(F.col("created_at_ist"))
-    end = dates.to_billing_date(F.col("maturity_at_ist"))
-    w = rated.withColumn("_start", start).withColumn("_end", end)
-    months = dates.months_touched(F.col("_start"), F.col("_end"))
-    w = w.withColumn(
-        "_days", F.transform(months, lambda m: dates.overlap_days(F.col("_start"), F.col("_end"), m))
-    ).withColumn("_m0", _date_month_index(F.col("_start")))
+    start, end = F.col("start_date"), F.col("end_date")
+    w = periods.with_fees(periods.with_window_dates(rated))
+    months = dates.months_touched(start, end)
+    w = w.withColumn("_days", F.transform(months, lambda m: dates.overlap_days(start, end, m)))
     zero_fee = F.lit(0).cast(schema.LINE_FEE)
-    fees = F.transform(
-        F.col("_days"),
-        lambda d: F.coalesce(accrual_act365(F.col("amount"), F.col("billing_rate"), d), zero_fee),
-    )
-    return w.withColumn("_fees", fees)
+    fees = F.transform("_days", lambda d, i: F.coalesce(periods.fee_of_month(d, i == 0), zero_fee))
+    return w.withColumn("_m0", _date_month_index(start)).withColumn("_fees", fees)
 
 
 _FEE_ZERO = f"CAST(0 AS {schema.LINE_FEE.simpleString().upper()})"
@@ -176,7 +171,7 @@ def _cell(array: str, label: str, zero: str) -> str:
 def _calendar_years(rated: DataFrame, array: str, zero: str, prefix: str) -> DataFrame:
     """One row per non-null deposit id and calendar year of its window, with a
     column for each month of the year, 0 where the deposit is not active."""
-    years = F.sequence(F.year("_start"), F.year("_end"))
+    years = F.sequence(F.year("start_date"), F.year("end_date"))
     w = _with_month_cells(rated.where(F.col(ID).isNotNull())).select(ID, "_m0", array, F.explode(years).alias("year"))
     cells = [f"coalesce(get({array}, year * 12 + {m} - _m0), {zero}) AS {prefix}_{m + 1:02d}" for m in range(12)]
     return w.selectExpr(ID, "year", *cells)
@@ -221,14 +216,14 @@ def _sheet(rated: DataFrame) -> DataFrame:
     The deposit with a null id keeps its attributes but has null totals and
     months, as it cannot be matched to per-id figures."""
     has_id = F.col(ID).isNotNull()
-    total_days = (F.datediff(F.col("_end"), F.col("_start")) + F.lit(1)).cast("bigint")
+    total_days = (F.datediff(F.col("end_date"), F.col("start_date")) + F.lit(1)).cast("bigint")
     return _with_month_cells(rated).select(
         *[c for c in SHEET_ATTRIBUTES if c != "days_diff"],
         dates.elapsed_days(F.col("created_at_ist"), F.col("maturity_at_ist")).alias("days_diff"),
         F.when(has_id, total_days).alias("total_active_days"),
         F.when(has_id, _lifetime_billing()).alias("total_billing"),
         "_m0",
-        F.when(has_id, dates.months_touched(F.col("_start"), F.col("_end"))).alias("_months"),
+        F.when(has_id, dates.months_touched(F.col("start_date"), F.col("end_date"))).alias("_months"),
         F.when(has_id, F.col("_days")).alias("_days"),
         F.when(has_id, F.col("_fees")).alias("_fees"),
         F.when(has_id, F.lit(0)).alias("_zero_days"),

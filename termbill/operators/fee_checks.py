@@ -82,7 +82,7 @@ def maturity_tenure_audit(rated: DataFrame, days: int = 31) -> DataFrame:
     columns = ["transaction_id", "partner", "tenure_months", "end_date", "expected_end_date", "days_off", "used_fallback"]
     windows = rows_of(["until", "billed"], [F.col("end_date"), F.lit(True)], [F.col("expected_end_date"), F.lit(False)])
     both = found.select("amount", "billing_rate", "start_date", F.struct(*columns).alias("deposit"), F.inline(windows)).withColumnRenamed("until", "end_date")
-    lines = periods.with_billing_amount(periods.with_active_days(periods.explode_months(both)))
+    lines = periods.month_fees(both)
     fee = lambda billed: sum_or_zero(F.when(F.col("billed") == billed, F.col("billing_amount")), schema.SUM_FEE)
     sums = lines.groupBy("deposit.transaction_id").agg(
         F.first("deposit").alias("deposit"), fee(True).alias("total_billing"), fee(False).alias("expected_billing")

@@ -8,7 +8,7 @@ lines are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termbill import schema
@@ -39,9 +39,9 @@ def explode_months(windows: DataFrame) -> DataFrame:
     one month; every month between the ends appears; an inverted window gives
     none.
     """
-    return windows.withColumn(
-        "month_start", F.explode(dates.months_touched(F.col("start_date"), F.col("end_date")))
-    )
+    start, end = F.col("start_date"), F.col("end_date")
+    numbered = windows.withColumn("_month", F.explode(dates.month_numbers(start, end)))
+    return numbered.withColumn("month_start", F.add_months(dates.month_start(start), F.col("_month"))).drop("_month")
 
 
 def month_bounds(months: DataFrame) -> DataFrame:
@@ -76,12 +76,19 @@ def with_month_label(months: DataFrame) -> DataFrame:
     )
 
 
-def with_billing_amount(lines: DataFrame) -> DataFrame:
-    """Adds the Actual/365 ``billing_amount`` of each line (null for a null amount)."""
-    return lines.withColumn(
-        "billing_amount",
-        accrual_act365(F.col("amount"), F.col("billing_rate"), F.col("active_days")),
-    )
+def with_fees(windows: DataFrame) -> DataFrame:
+    """Adds ``_fees``, the Actual/365 fees that a deposit's months can have (null for a null
+    amount): of 28 to 31 days, then of its first and of its last month."""
+    start, end = F.col("start_date"), F.col("end_date")
+    ends = [dates.overlap_days(start, end, dates.month_start(d)) for d in (start, end)]
+    days = [*[F.lit(d) for d in range(28, 32)], *ends]
+    return windows.withColumn("_fees", F.array(*[accrual_act365(F.col("amount"), F.col("billing_rate"), d) for d in days]))
+
+
+def fee_of_month(days: Column, first: Column) -> Column:
+    """The fee in ``_fees`` of a month with ``days`` active days. Only the ``first`` and the
+    last month can have fewer than 28."""
+    return F.get("_fees", F.when(days >= 28, days - 28).when(first, F.lit(4)).otherwise(F.lit(5)))
 
 
 DETAIL_COLUMNS = [
@@ -98,9 +105,20 @@ DETAIL_COLUMNS = [
 ]
 
 
+def month_fees(windows: DataFrame) -> DataFrame:
+    """Windows with ``start_date`` and ``end_date`` split into months, each with its days
+    and fee; all columns stay.
+
+    A deposit has few different fees, however many months it has: they are worked out
+    before it is split (see :func:`with_fees`)."""
+    lines = with_active_days(explode_months(with_fees(windows)))
+    first = F.col("month_start") <= F.col("start_date")
+    return lines.withColumn("billing_amount", fee_of_month(F.col("active_days"), first)).drop("_fees")
+
+
 def billed_lines(rated: DataFrame) -> DataFrame:
     """Rated deposits split into months, each with its days and fee; all columns stay."""
-    return with_billing_amount(with_month_label(with_active_days(explode_months(with_window_dates(rated)))))
+    return with_month_label(month_fees(with_window_dates(rated)))
 
 
 def billing_detail(rated: DataFrame) -> DataFrame:
