@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from termbill import schema
 from termbill.functions.money import round_money, sum_or_zero
+from termbill.sources.sinks import checkpointed
 from termbill.sources.tables import bounded_broadcast
 
 # The statement is broadcast to the grid when it has at most this many rows.
@@ -153,7 +154,8 @@ def gap_drivers(variance: DataFrame, lines: DataFrame) -> DataFrame:
     by all three; the pairs and single groups are made from these few sums.
     """
     cells = variance.where("partner_billing != 0 and billing_diff > 0").select("partner", "month", "billing_diff", "fd_count_diff")
-    cells = bounded_broadcast(cells, MAX_STATEMENT_ROWS)
+    # These few rows take all billed lines to make, so they are stored before they are counted and joined.
+    cells = bounded_broadcast(checkpointed(cells), MAX_STATEMENT_ROWS)
     named = lines.select("partner", F.col("month_label").alias("month"), *GAP_GROUPS, "transaction_id", "billing_amount")
     sums = named.join(cells, ["partner", "month"]).groupBy("partner", "month", "billing_diff", "fd_count_diff", *GAP_GROUPS).agg(
         F.count("transaction_id").alias("fds"), sum_or_zero(F.col("billing_amount"), schema.SUM_FEE).alias("fees")
