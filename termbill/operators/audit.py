@@ -129,11 +129,6 @@ def month_axis(detail: DataFrame) -> DataFrame:
     return number_rows(billed_months(detail), F.col("month_label").asc())
 
 
-def _date_month_index(d: Column) -> Column:
-    """Months since year 0 of a date's month."""
-    return F.year(d) * 12 + F.month(d) - 1
-
-
 def _month_index(label: str) -> int:
     """Months since year 0 of a ``YYYY-MM`` label."""
     year, month = label.split("-")
@@ -153,12 +148,17 @@ def _with_month_cells(rated: DataFrame) -> DataFrame:
     element at ``k - _m0``, or 0 outside the window.
     """
     start, end = F.col("start_date"), F.col("end_date")
-    w = periods.with_fees(periods.with_window_dates(rated))
-    months = dates.months_touched(start, end)
-    w = w.withColumn("_days", F.transform(months, lambda m: dates.overlap_days(start, end, m)))
+    w = periods.with_fees(periods.with_window_dates(rated)).withColumn("_lengths", dates.month_lengths(start, end))
     zero_fee = F.lit(0).cast(schema.LINE_FEE)
-    fees = F.transform("_days", lambda d, i: F.coalesce(periods.fee_of_month(d, i == 0), zero_fee))
-    return w.withColumn("_m0", _date_month_index(start)).withColumn("_fees", fees)
+    w = w.withColumn("_fees", F.array(*[F.coalesce(F.get("_fees", F.lit(k)), zero_fee) for k in range(6)]))
+    whole = F.slice("_lengths", 2, F.greatest(F.size("_lengths") - 2, F.lit(0)))
+
+    def cells(first: Column, between: Column, last: Column) -> Column:
+        return F.when(F.size("_lengths") == 1, F.array(first)).otherwise(F.concat(F.array(first), between, F.array(last)))
+
+    days = [dates.overlap_days(start, end, dates.month_start(d)) for d in (start, end)]
+    fees = cells(F.get("_fees", F.lit(4)), F.transform(whole, lambda d: F.get("_fees", d - 28)), F.get("_fees", F.lit(5)))
+    return w.select("*", dates.month_number(start).alias("_m0"), cells(days[0], whole, days[1]).alias("_days"), fees.alias("_month_fees")).drop("_fees", "_lengths").withColumnRenamed("_month_fees", "_fees")
 
 
 _FEE_ZERO = f"CAST(0 AS {schema.LINE_FEE.simpleString().upper()})"
@@ -223,7 +223,7 @@ def _sheet(rated: DataFrame) -> DataFrame:
         F.when(has_id, total_days).alias("total_active_days"),
         F.when(has_id, _lifetime_billing()).alias("total_billing"),
         "_m0",
-        F.when(has_id, dates.months_touched(F.col("start_date"), F.col("end_date"))).alias("_months"),
+        F.when(has_id, dates.month_labels(F.col("start_date"), F.col("end_date"))).alias("_months"),
         F.when(has_id, F.col("_days")).alias("_days"),
         F.when(has_id, F.col("_fees")).alias("_fees"),
         F.when(has_id, F.lit(0)).alias("_zero_days"),
@@ -234,15 +234,12 @@ def _sheet(rated: DataFrame) -> DataFrame:
 def working_sheet(rated: DataFrame) -> DataFrame:
     """Per-deposit audit sheet: attributes, lifetime totals, then ``months``, an
     array of ``month_label, active_days, billing_amount`` for its billed months."""
-    month = F.transform(
-        "_months",
-        lambda first, i: F.struct(
-            dates.month_label(first).alias("month_label"),
-            F.get("_days", i).alias("active_days"),
-            F.get("_fees", i).alias("billing_amount"),
-        ),
+    sheet = _sheet(rated).select(
+        *SHEET_ATTRIBUTES, "total_active_days", "total_billing",
+        F.col("_months").alias("month_label"), F.col("_days").alias("active_days"), F.col("_fees").alias("billing_amount"),
     )
-    return _sheet(rated).select(*SHEET_ATTRIBUTES, "total_active_days", "total_billing", month.alias("months"))
+    months = F.arrays_zip("month_label", "active_days", "billing_amount").alias("months")
+    return sheet.select(*SHEET_ATTRIBUTES, "total_active_days", "total_billing", months)
 
 
 def month_range(first: str, last: str) -> list[str]:

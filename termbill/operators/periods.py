@@ -39,9 +39,9 @@ def explode_months(windows: DataFrame) -> DataFrame:
     one month; every month between the ends appears; an inverted window gives
     none.
     """
-    start, end = F.col("start_date"), F.col("end_date")
-    numbered = windows.withColumn("_month", F.explode(dates.month_numbers(start, end)))
-    return numbered.withColumn("month_start", F.add_months(dates.month_start(start), F.col("_month"))).drop("_month")
+    months = dates.months_from_to(dates.month_number(F.col("start_date")), dates.month_number(F.col("end_date")))
+    numbered = windows.withColumn("_month", F.explode(months))
+    return numbered.withColumn("month_start", dates.first_day_of(F.col("_month"))).drop("_month")
 
 
 def month_bounds(months: DataFrame) -> DataFrame:
@@ -85,12 +85,6 @@ def with_fees(windows: DataFrame) -> DataFrame:
     return windows.withColumn("_fees", F.array(*[accrual_act365(F.col("amount"), F.col("billing_rate"), d) for d in days]))
 
 
-def fee_of_month(days: Column, first: Column) -> Column:
-    """The fee in ``_fees`` of a month with ``days`` active days. Only the ``first`` and the
-    last month can have fewer than 28."""
-    return F.get("_fees", F.when(days >= 28, days - 28).when(first, F.lit(4)).otherwise(F.lit(5)))
-
-
 DETAIL_COLUMNS = [
     "partner",
     "year",
@@ -106,19 +100,69 @@ DETAIL_COLUMNS = [
 
 
 def month_fees(windows: DataFrame) -> DataFrame:
-    """Windows with ``start_date`` and ``end_date`` split into months, each with its days
-    and fee; all columns stay.
+    """Windows with ``start_date`` and ``end_date`` split into months, each with its number
+    (``month_no``), first day, days and fee; all columns stay.
 
     A deposit has few different fees, however many months it has: they are worked out
-    before it is split (see :func:`with_fees`)."""
-    lines = with_active_days(explode_months(with_fees(windows)))
-    first = F.col("month_start") <= F.col("start_date")
-    return lines.withColumn("billing_amount", fee_of_month(F.col("active_days"), first)).drop("_fees")
+    before it is split (see :func:`with_fees`), and so is all else that its months share."""
+    start, end, month = F.col("start_date"), F.col("end_date"), F.col("month_no")
+    days = [dates.overlap_days(start, end, dates.month_start(d)) for d in (start, end)]
+    deposits = with_fees(windows).select(
+        "*", dates.month_number(start).alias("_first"), dates.month_number(end).alias("_last"), F.array(*days).alias("_end_days")
+    )
+    lines = deposits.withColumn("month_no", F.explode(dates.months_from_to(F.col("_first"), F.col("_last"))))
+    at_end = F.when(month == F.col("_first"), 0).when(month == F.col("_last"), 1)
+    return lines.select(
+        *windows.columns,
+        "month_no",
+        dates.first_day_of(month).alias("month_start"),
+        F.coalesce(F.get("_end_days", at_end), dates.length_of(month)).alias("active_days"),
+        F.get("_fees", F.coalesce(at_end + 4, dates.length_of(month) - 28)).alias("billing_amount"),
+    )
+
+
+def month_sums(rated: DataFrame, sign: Column | None = None) -> DataFrame:
+    """Per ``partner, month_start``, the sums of what :func:`billed_lines` has: ``line_count``,
+    ``fd_count`` (lines with an id), ``total_amount``, ``total_active_days`` and
+    ``exact_billing``. A null amount or fee adds nothing. Lines count against the sums where
+    ``sign`` is negative.
+
+    A partner's deposits with the same first and last month are added up before they are
+    split into months, so the work grows with the deposits and not with their months.
+    """
+    signed = (lambda value: value) if sign is None else (lambda value: F.when(sign < 0, -value).otherwise(value))
+    total = lambda value: F.coalesce(F.sum(signed(value)), F.lit(0))
+    start, end = F.col("start_date"), F.col("end_date")
+    days_in = lambda d: dates.overlap_days(start, end, dates.month_start(d))
+    deposits = with_fees(with_window_dates(rated)).where(start <= end)
+    alike = deposits.groupBy("partner", dates.month_start(start).alias("start_date"), dates.month_start(end).alias("end_date")).agg(
+        total(F.lit(1)).alias("line_count"),
+        total(F.col("transaction_id").isNotNull().cast("int")).alias("fd_count"),
+        total(F.col("amount").cast(schema.MONEY)).alias("total_amount"),
+        F.array(total(days_in(start)), total(days_in(end))).alias("_end_days"),
+        F.array(*[total(F.get("_fees", F.lit(k))) for k in range(6)]).alias("_fees"),
+    )
+    month = F.col("month_start")
+    length = F.dayofmonth(dates.month_end(month))
+    at_end = F.when(month == start, 0).when(month == end, 1)
+    months = explode_months(alike).select(
+        "partner", "month_start", "line_count", "fd_count", "total_amount",
+        F.coalesce(F.get("_end_days", at_end), length * F.col("line_count")).alias("total_active_days"),
+        F.get("_fees", F.coalesce(at_end + 4, length - 28)).alias("exact_billing"),
+    )
+    kinds = {"line_count": "bigint", "fd_count": "bigint", "total_amount": schema.SUM_MONEY, "total_active_days": "bigint", "exact_billing": schema.SUM_FEE}
+    return months.groupBy("partner", "month_start").agg(*[F.sum(c).cast(kind).alias(c) for c, kind in kinds.items()])
 
 
 def billed_lines(rated: DataFrame) -> DataFrame:
     """Rated deposits split into months, each with its days and fee; all columns stay."""
-    return with_month_label(month_fees(with_window_dates(rated)))
+    month = F.col("month_no")
+    return month_fees(with_window_dates(rated)).select(
+        "*",
+        F.floor(month / 12).cast("int").alias("year"),
+        (F.pmod(month, F.lit(12)) + 1).cast("int").alias("month"),
+        dates.label_of(month).alias("month_label"),
+    )
 
 
 def billing_detail(rated: DataFrame) -> DataFrame:

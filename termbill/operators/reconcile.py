@@ -137,9 +137,9 @@ def withdrawn(status: Column) -> Column:
     return F.coalesce(F.upper(F.trim(status)) == F.lit(WITHDRAWN_STATUS), F.lit(False))
 
 
-def without_withdrawals(detail: DataFrame) -> DataFrame:
-    """The billed lines of deposits that were not withdrawn."""
-    return detail.where(~withdrawn(F.col("fd_status")))
+def without_withdrawals(deposits: DataFrame) -> DataFrame:
+    """The deposits, or their billed lines, that were not withdrawn."""
+    return deposits.where(~withdrawn(F.col("fd_status")))
 
 
 #: What deposits are grouped by to explain a gap.

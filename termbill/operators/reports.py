@@ -1,9 +1,9 @@
-"""Partner reports built from the billed lines.
+"""Partner reports of a billing run.
 
-The partner-month summary is the flagship report. It is a hash aggregation on
-``(partner, month_label)`` with partial aggregation before the shuffle, so
-only one partial row per partner and month leaves each task, whatever the
-number of lines. Every other report here is derived from that small summary.
+The partner-month summary is the flagship report. It adds deposits up before they
+are split into months (:func:`termbill.operators.periods.month_sums`), so it costs
+the same however long they run. Most other reports here are derived from that small
+summary.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termbill import schema
+from termbill.functions import dates
 from termbill.functions.money import round_money, sum_or_zero
 from termbill.functions.text import column_names, partner_slug
+from termbill.operators import periods
 from termbill.operators.ordering import number_rows
 from termbill.operators.rates import rated_partners
 from termbill.sources.tables import bounded_broadcast
@@ -28,25 +30,24 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def partner_month_summary(detail: DataFrame) -> DataFrame:
-    """Bill each partner per calendar month.
+def partner_month_summary(rated: DataFrame) -> DataFrame:
+    """Bill each partner per calendar month, from the valid deposits with their rate.
 
-    Lines with a null partner are left out; names are exact, and unrated
+    Deposits with a null partner are left out; names are exact, and unrated
     partners appear with zero billing. ``fd_count`` counts non-null deposit
-    ids: the lines hold one row per deposit and month, so a plain count equals
-    the distinct count without a second shuffle on the id. ``total_amount``
-    repeats each principal in every active month. ``total_billing`` is the
-    exact sum of the 4-decimal line fees, rounded half to even at 2 decimals.
+    ids; there is one row per deposit, so a plain count equals the distinct
+    count. ``total_amount`` repeats each principal in every active month.
+    ``total_billing`` is the exact sum of the 4-decimal line fees, rounded half
+    to even at 2 decimals.
     """
-    return (
-        detail.where(F.col("partner").isNotNull())
-        .groupBy("partner", "month_label")
-        .agg(
-            F.count("transaction_id").cast("bigint").alias("fd_count"),
-            sum_or_zero(F.col("amount"), schema.SUM_MONEY).alias("total_amount"),
-            F.coalesce(F.sum("active_days"), F.lit(0)).cast("bigint").alias("total_active_days"),
-            round_money(sum_or_zero(F.col("billing_amount"), schema.SUM_FEE)).alias("total_billing"),
-        )
+    sums = periods.month_sums(rated.where(F.col("partner").isNotNull()))
+    return sums.select(
+        "partner",
+        dates.month_label(F.col("month_start")).alias("month_label"),
+        "fd_count",
+        "total_amount",
+        "total_active_days",
+        round_money(F.col("exact_billing")).alias("total_billing"),
     )
 
 

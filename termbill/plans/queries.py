@@ -422,7 +422,7 @@ def reconciliation_without_withdrawals(spark: SparkSession, folder: str) -> Data
     the remaining gap is not explained by withdrawals.
     """
     run = billing_run(spark, folder)
-    summary = reports.partner_month_summary(reconcile.without_withdrawals(run.detail))
+    summary = reports.partner_month_summary(reconcile.without_withdrawals(run.rated))
     grid = reconcile.reconciliation_grid(run.statement)
     matched = reconcile.reconciliation_lookup(grid, run.statement, summary)
     return reconcile.reconciliation_variance(matched, reconcile.WITHOUT_WITHDRAWALS_NOTE)

@@ -90,7 +90,7 @@ class BillingRun:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return reports.partner_month_summary(self.detail)
+        return reports.partner_month_summary(self.rated)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -134,7 +134,7 @@ class BillingRun:
 def stage_repaired(spark: SparkSession, run: BillingRun, root: str, run_id: str) -> BillingRun:
     """Write the run's repaired deposits and its partner-month summary to its
     folder and continue from those tables, so that deposits are deduplicated once
-    and billed lines are added up once."""
+    and added up once."""
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         return spark.read.schema(df.schema).parquet(sinks.write_report(df, root, run_id, name))
