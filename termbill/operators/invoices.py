@@ -27,13 +27,15 @@ def invoice_lines(repaired: DataFrame, card: DataFrame) -> DataFrame:
     """
     rated = bounded_broadcast(card.select("partner").distinct(), rates.MAX_BROADCAST_PARTNERS)
     deposits = repaired.where(window_usable()).select(*VALID_COLUMNS, "exported_at").join(rated, "partner", "left_semi")
+    exported, end = (dates.month_number(dates.to_billing_date(F.col(c))) for c in ("exported_at", "maturity_at_ist"))
+    deposits = deposits.select("*", exported.alias("_exported"), end.alias("_last_month"))
     lines = periods.billed_lines(rates.with_billing_rate(deposits, card))
-    invoiced = F.greatest("month_start", dates.month_start(dates.to_billing_date(F.col("exported_at"))))
-    last = F.least(invoiced, dates.month_start(F.col("end_date")))
+    invoiced = F.greatest("month_no", "_exported")
+    last = F.least(invoiced, F.col("_last_month"))
     return lines.select(
         *periods.DETAIL_COLUMNS,
-        dates.month_label(invoiced).alias("invoice_month"),
-        (F.col("month_start") == last).alias("last_on_invoice"),
+        dates.label_of(invoiced).alias("invoice_month"),
+        (F.col("month_no") == last).alias("last_on_invoice"),
     )
 
 

@@ -5,9 +5,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from termbill import schema
 from termbill.functions import dates
 from termbill.functions.money import accrual_act365
-from termbill.operators import periods
+from termbill.operators import cleaning, invoices, periods
+from tests.cases import card
 
 WINDOWS = [
     (dt.datetime(2023, 12, 31), dt.datetime(2024, 3, 1)),
@@ -38,3 +40,9 @@ def test_fees_and_labels_equal_those_of_each_line(spark):
 def test_no_fee_is_divided_after_the_split(spark):
     lines, _ = _lines(spark)._jdf.queryExecution().optimizedPlan().toString().split("Generate explode", 1)
     assert "/ 365" not in lines and "bround" not in lines
+
+
+def test_no_month_of_an_export_is_worked_out_after_the_split(spark):
+    deposits = cleaning.repaired_deposits(spark.createDataFrame([], schema.DEPOSIT_RECORDS))
+    plan = invoices.invoice_lines(deposits, card(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "exported_at" in plan and "trunc(" not in plan.split("Generate explode", 1)[0]
