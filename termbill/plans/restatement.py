@@ -3,8 +3,8 @@
 A deposit is billed from the lowest position (``record_seq``) seen so far, so a new
 extract can add deposits and replace the row an earlier one was billed from. Only such
 deposits are billed again: the lines of the row billed before are withdrawn (``sign``
--1), those of the new row are added (``sign`` 1), and the signed lines are added to the
-stored figures. All other deposits are left as they are.
+-1), those of the new row are added (``sign`` 1), and the stored figures change by the
+sums of these lines. All other deposits are left as they are.
 
 Each extract publishes, in one commit under ``root``:
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termbill import schema
+from termbill.functions import dates
 from termbill.functions.money import round_money, sum_or_zero
 from termbill.operators import cleaning, periods, rates
 from termbill.operators.reports import SUMMARY_COLUMNS
@@ -67,28 +68,24 @@ def changed_deposits(extract: DataFrame, known: DataFrame) -> DataFrame:
     return both.where(F.col("before").isNull() | (F.col("record_seq") < F.col("before.record_seq")))
 
 
-def signed_lines(changes: DataFrame) -> DataFrame:
-    """The billed lines that the changes withdraw and add."""
+def signed_deposits(changes: DataFrame) -> DataFrame:
+    """The deposits that can be billed of those that changes bring in (``sign`` 1) and of
+    those they replace (``sign`` -1)."""
+    brought, replaced = changes.drop("before"), changes.where("before is not null").select("before.*")
+    both = brought.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
+    return both.where(cleaning.window_usable())
 
-    def lines(deposits: DataFrame, sign: int) -> DataFrame:
-        billed = periods.billed_lines(deposits.where(cleaning.window_usable()))
-        columns = [*_KEYS, cleaning.ID, "amount", "billing_rate", "active_days", "billing_amount"]
-        return billed.select(*columns, F.lit(sign).alias("sign"))
 
-    return lines(changes.drop("before"), 1).union(lines(changes.where("before is not null").select("before.*"), -1))
+def signed_lines(deposits: DataFrame) -> DataFrame:
+    """The billed lines that signed deposits withdraw and add."""
+    columns = [*_KEYS, cleaning.ID, "amount", "billing_rate", "active_days", "billing_amount", "sign"]
+    return periods.billed_lines(deposits).select(*columns)
 
 
-def restated(figures: DataFrame, lines: DataFrame) -> DataFrame:
-    """The figures after adding signed lines; partner-months without lines disappear."""
-    sign = F.col("sign")
-    change = lines.where("partner is not null").select(
-        *_KEYS,
-        sign.alias("line_count"),
-        F.when(F.col(cleaning.ID).isNotNull(), sign).alias("fd_count"),
-        (sign * F.col("amount")).alias("total_amount"),
-        (sign * F.col("active_days")).alias("total_active_days"),
-        (sign * F.col("billing_amount")).alias("exact_billing"),
-    )
+def restated(figures: DataFrame, deposits: DataFrame) -> DataFrame:
+    """The figures after adding signed deposits; partner-months without lines disappear."""
+    change = periods.month_sums(deposits.where("partner is not null"), F.col("sign"))
+    change = change.withColumn("month_label", dates.month_label(F.col("month_start")))
     both = figures.select(*_KEYS, *_SUMS).union(change.select(*_KEYS, *[F.col(c).cast(kind) for c, kind in _SUMS.items()]))
     sums = both.groupBy(*_KEYS).agg(*[sum_or_zero(F.col(c), kind).alias(c) for c, kind in _SUMS.items()])
     return sums.where("line_count > 0").withColumn("total_billing", round_money(F.col("exact_billing")))
@@ -125,9 +122,10 @@ def take_extract(spark: SparkSession, extract: DataFrame, card: DataFrame, root:
 
     counts: dict[str, int] = {}
     changes = stored(changed_deposits(rows, known), "deposit_changes")
-    lines = stored(signed_lines(changes), "restated_lines")
+    deposits = signed_deposits(changes)
+    stored(signed_lines(deposits), "restated_lines")
     before = _figures(spark, root)
-    after = stored(restated(before, lines), "restated_summary")
+    after = stored(restated(before, deposits), "restated_summary")
     result = stored(restatements(before, after), "restatements")
     if len(runs) % LEDGER_EVERY == LEDGER_EVERY - 1:
         stored(cleaning.keep_first(known.union(changes.drop("before"))), "deposit_ledger")

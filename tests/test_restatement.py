@@ -75,3 +75,9 @@ def test_the_live_summary_corrects_itself(spark, data_dir, scratch):
             spark, f"{scratch}/landing/wave_*", rates, f"{scratch}/out", f"{scratch}/ck", available_now=True
         ).awaitTermination()
     assert rows(restatement.current_summary(spark, f"{scratch}/out")) == rows(queries.partner_month_summary(spark, folder))
+
+
+def test_figures_are_added_up_before_the_split(spark, scratch):
+    deposits = restatement.signed_deposits(spark.createDataFrame([], restatement.CHANGES))
+    plan = restatement.restated(restatement._figures(spark, scratch), deposits)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Generate explode", 1)[1]
