@@ -10,6 +10,9 @@ keeps it between the number that have left and the number that have matured. Aft
 run of such steps, the number less the new deposits so far is what it was before the run,
 limited to a range. Tasks work out these ranges day by day, the ranges of whole days are
 put together by customer, and with them every new deposit knows whom it takes.
+
+Nearly all customers have few deposits. Theirs are brought together in one task and
+matched one after the other, which takes a fraction of the work.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,13 +31,23 @@ from termbill import schema
 from termbill.functions.tables import rows_of
 from termbill.operators import cleaning
 from termbill.sources import sinks
+from termbill.sources.tables import bounded_broadcast
 
 #: How long after its maturity, in days of 24 hours, a deposit can be rolled over.
 DAYS = 30
+#: Customers with more deposits than this are matched in many tasks.
+MAX_IN_ONE_TASK = 1000
+#: At most so many of them are told apart by a broadcast.
+MAX_BROADCAST_CUSTOMERS = 1_000_000
 
 _NO_LIMIT = 1 << 62
 _DAY = ["customer_id", "day"]
 _COUNTS = ["matured", "opened", "left"]
+_FIELDS = {f.name: f.dataType for f in schema.DEPOSIT_RECORDS.fields}
+_ROLLOVER = T.StructType(
+    [T.StructField(c, _FIELDS[c]) for c in ("customer_id", cleaning.ID, "partner", "amount", "maturity_at_ist")]
+    + [T.StructField(f"next_{c}", _FIELDS[c]) for c in (cleaning.ID, "partner", "amount", "created_at_ist")]
+)
 
 
 def _within(value: Column, low: str, high: str) -> Column:
@@ -47,7 +62,7 @@ def _events(usable: DataFrame, days: int) -> DataFrame:
     """
     created, maturity, seq = F.col("created_at_ist"), F.col("maturity_at_ist"), F.col("record_seq")
     at_once = (created == maturity).cast("int")
-    deposit = lambda time: F.struct(cleaning.ID, "partner", F.col("amount").cast(schema.MONEY).alias("amount"), time.alias("time"), seq.alias("seq"))
+    deposit = lambda time: F.struct(cleaning.ID, "partner", "amount", time.alias("time"), seq.alias("seq"))
     nothing, zero, one = F.lit(None).cast(usable.select(deposit(created)).schema[0].dataType), F.lit(0), F.lit(1)
     events = rows_of(
         ["time", "phase", "seq", "at_once", *_COUNTS, "deposit"],
@@ -131,6 +146,57 @@ def _in_order(group: pa.Table) -> pa.Table:
     return group.set_column(place, group.schema.field(place), group.column("next").take(pa.array(given, pa.int64())))
 
 
+def _matches(customer: np.ndarray, created: np.ndarray, maturity: np.ndarray, seq: np.ndarray, wait: int) -> tuple[list[int], list[int]]:
+    """The matured deposits and the new ones that they get, by their places in the arrays."""
+    by_maturity, by_creation = np.lexsort((seq, maturity, customer)), np.lexsort((seq, created, customer))
+    starts = np.flatnonzero(np.diff(customer[by_maturity], prepend=customer[by_maturity[:1]] - 1)).tolist()
+    own, ends = list(zip(maturity[by_maturity].tolist(), created[by_maturity].tolist(), seq[by_maturity].tolist())), [*starts[1:], len(customer)]
+    new = list(zip(created[by_creation].tolist(), seq[by_creation].tolist()))
+    matured, following, taken = [], [], bytearray(len(customer))
+    for start, end in zip(starts, ends):
+        first = start
+        for k in range(start, end):
+            at, opened, position = own[k]
+            while first < end and (taken[first] or new[first][0] < at):
+                first += 1
+            if first == end:
+                break
+            n = first
+            while n < end and (taken[n] or new[n] <= (opened, position)):
+                n += 1
+            if n < end and new[n][0] <= at + wait:
+                taken[n] = 1
+                matured.append(k)
+                following.append(n)
+    return by_maturity[matured].tolist(), by_creation[following].tolist()
+
+
+def _one_after_the_other(usable: DataFrame, days: int) -> DataFrame:
+    """Rollovers of customers whose deposits fit one task together."""
+    wait = days * 86_400_000_000
+
+    def matched(deposits: pa.Table) -> pa.Table:
+        numbers = [deposits.column(c).cast(pa.int64()).to_numpy() for c in ("customer_id", "created_at_ist", "maturity_at_ist", "record_seq")]
+        first, following = _matches(*numbers, wait)
+        old, new = deposits.take(pa.array(first, pa.int64())), deposits.take(pa.array(following, pa.int64()))
+        columns = [old.column(c) for c in ("customer_id", cleaning.ID, "partner", "amount", "maturity_at_ist")]
+        return pa.table([*columns, *[new.column(c) for c in (cleaning.ID, "partner", "amount", "created_at_ist")]], names=_ROLLOVER.fieldNames())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None  # of the customer that the next batch may go on with
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([rest, table]) if rest else table
+            last = pc.index(table.column("customer_id"), table.column("customer_id")[-1]).as_py() if len(table) else 0
+            rest = table.slice(last)
+            if last:
+                yield from matched(table.slice(0, last)).to_batches()
+        if rest:
+            yield from matched(rest).to_batches()
+
+    return usable.repartition("customer_id").sortWithinPartitions("customer_id").mapInArrow(run, _ROLLOVER)
+
+
 def deposit_rollovers(repaired: DataFrame, days: int = DAYS) -> DataFrame:
     """Each matured deposit with the customer's next new one, opened at most ``days`` later.
 
@@ -141,7 +207,16 @@ def deposit_rollovers(repaired: DataFrame, days: int = DAYS) -> DataFrame:
     """
     known = F.col(cleaning.ID).isNotNull() & F.col("customer_id").isNotNull()
     columns = ["customer_id", "record_seq", cleaning.ID, "partner", "amount", "created_at_ist", "maturity_at_ist"]
-    usable = sinks.checkpointed(repaired.where(cleaning.window_usable() & known).select(*columns))
+    usable = repaired.where(cleaning.window_usable() & known).select(*columns)
+    usable = sinks.checkpointed(usable.withColumn("amount", F.col("amount").cast(schema.MONEY)))
+    large = usable.groupBy("customer_id").count().where(F.col("count") > MAX_IN_ONE_TASK).select("customer_id")
+    large = bounded_broadcast(sinks.checkpointed(large), MAX_BROADCAST_CUSTOMERS)
+    few = _one_after_the_other(usable.join(large, "customer_id", "left_anti"), days)
+    return few.union(_in_many_tasks(usable.join(large, "customer_id", "left_semi"), days))
+
+
+def _in_many_tasks(usable: DataFrame, days: int) -> DataFrame:
+    """Rollovers of customers with any number of deposits."""
     counted = sinks.checkpointed(_counted(_events(usable, days)))
     matured = counted.where("not opens and deposit is not null").withColumnRenamed("matured", "number")
     matched = matured.join(_taken(counted), ["customer_id", "number"], "left")

@@ -73,3 +73,24 @@ def test_whole_tables(spark, data_dir, name):
     got = rollovers.deposit_rollovers(repaired).select("transaction_id", "next_transaction_id").collect()
     want = one_by_one([tuple(r) for r in usable.select(*columns).collect()])
     assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+@pytest.mark.parametrize("limit", [0, 5, 300])
+def test_customers_of_any_size_together(spark, monkeypatch, limit):
+    monkeypatch.setattr(rollovers, "MAX_IN_ONE_TASK", limit)
+    pick = random.Random(8)
+    deposits = []
+    for k, seq in enumerate(pick.sample(range(10_000), 1200)):
+        created = START + dt.timedelta(days=pick.randrange(60))
+        deposits.append((f"d{k}", seq, pick.choice([-1, 2, 2, 3 + k % 200]), created, created + dt.timedelta(days=pick.choice([0, 0, 2, 9]))))
+    got = rollovers.deposit_rollovers(cleaning.repaired_deposits(extract(spark, deposits)))
+    assert {(r["transaction_id"], r["next_transaction_id"]) for r in got.collect()} == one_by_one(deposits)
+
+
+def test_small_customers_are_not_split_into_events(spark, monkeypatch):
+    split = []
+    events = rollovers._events
+    monkeypatch.setattr(rollovers, "_events", lambda usable, days: split.append(usable.count()) or events(usable, days))
+    deposits = [(f"d{k}", k, k % 9, START, START) for k in range(90)]
+    assert rollovers.deposit_rollovers(cleaning.repaired_deposits(extract(spark, deposits))).count() == 81
+    assert split == [0]
