double_entries: search for pairs once and copy each deposit to fewer groups

Symptom: double_entries shuffled far more than it read, as deposits were sorted and matched twice.
Evidence: the plan held the whole self-join twice, once for the result and once for the fees, and each earlier entry was sent to four groups of customer, partner, period and amount.
Fix: the pairs found are stored before their fees are worked out, and groups are twice as wide in time and amount, so an earlier entry goes to about two of them. No table is broadcast that was not before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1425 -> 747 s, shuffle 9.31 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 244 -> 244 MB; at 6 GB of input CPU 5306 -> 3244 s, shuffle 56.95 -> 30.74 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 7.98 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 520 -> 394 MB; with hot keys, at 1 GB of input CPU 988 -> 828 s, shuffle 9.41 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.32 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 277 -> 247 MB.

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from termbill import schema
 from termbill.operators import audit, cleaning, periods, rates
+from termbill.sources.sinks import checkpointed
 
 #: How far apart, in hours and in percent of the earlier amount, two entries may be.
 HOURS = 24
 PERCENT = 1
+#: How many times as wide the cells are in which entries meet. An earlier entry is copied to
+#: each cell that a later one may be in: fewer if they are wider, but with more to compare.
+CELL = 2
 
 
 def _amount_band(amount: Column, percent: float) -> Column:
-    """The number of an amount's band; a band is wide enough to hold two amounts that
-    differ by ``percent`` and all between. Bands rise with the amount, 0 has its own."""
-    width = F.log(F.lit((1 + percent / 100) / (1 - percent / 100) + 1e-6))
+    """The number of an amount's band; a band is wide enough to hold amounts ``CELL`` times
+    as far apart as ``percent`` below and above one. Bands rise with the amount, 0 has its own."""
+    width = F.log(F.lit((1 + percent / 100) / (1 - percent / 100) + 1e-6)) * CELL
     size = F.floor(F.log(F.abs(amount)) / width) + F.lit(1_000_000)
     return F.when(amount == 0, 0).when(amount > 0, size).otherwise(-size).cast("long")
 
@@ -25,13 +29,14 @@ def double_entries(repaired: DataFrame, card: DataFrame, hours: int = HOURS, per
     """Each deposit with an earlier one of the same customer and partner, created at
     most ``hours`` before and of nearly the same amount; of several, the last one.
 
-    Deposits meet by customer, partner, period of ``hours`` and band of amounts, so a
+    Deposits meet by customer, partner, period of time and band of amounts, so a
     customer with very many deposits is spread over as many groups, and only deposits
-    close in time and amount are compared. Fees are worked out for those found.
+    close in time and amount are compared. Those found are stored before their fees are
+    worked out, so that the search runs once.
     """
     known = F.col(cleaning.ID).isNotNull() & F.col("partner").isNotNull() & F.col("amount").isNotNull()
     rows = repaired.where(cleaning.window_usable() & known)
-    day = lambda time: F.floor(F.unix_seconds(time.cast("timestamp")) / (3600 * hours))
+    day = lambda time: F.floor(F.unix_seconds(time.cast("timestamp")) / (3600 * hours * CELL))
     created, amount = F.col("created_at_ist"), F.col("amount").cast("double")
     margin = F.abs(amount) * (percent / 100 * (1 + 1e-9))
     later_end = created + F.make_dt_interval(hours=F.lit(hours))
@@ -54,6 +59,7 @@ def double_entries(repaired: DataFrame, card: DataFrame, hours: int = HOURS, per
         .groupBy(cleaning.ID)
         .agg(F.max("original").alias("original"), *[F.first(c, ignorenulls=True).alias(c) for c in columns])
     )
+    found = checkpointed(found)
     fees = audit.deposit_totals(periods.billing_detail(rates.with_billing_rate(found.drop("original", "customer_id"), card)))
     return found.join(fees, cleaning.ID).select(
         cleaning.ID,

@@ -31,3 +31,10 @@ def test_equals_a_search_over_all_pairs(spark):
     got = {(r["transaction_id"], r["original_id"], r["amount"], r["original_amount"], r["seconds_apart"]) for r in found}
     assert got == want and len(found) == len(want) > 100
     assert all((r["total_billing"] != 0) == (r["partner"] == "Flat A" and abs(r["amount"]) > 1) for r in found)
+
+
+def test_the_search_for_pairs_runs_once(spark):
+    nothing = spark.createDataFrame([], schema.DEPOSIT_RECORDS)
+    found = double_entries.double_entries(cleaning.repaired_deposits(nothing), card(spark))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 0 and "row_number" not in plan and "_band" not in plan
