monthly_billing_records: count published rows while writing them

Symptom: monthly_billing_records read every report it had just written once more, only to count its rows.
Evidence: of 39 table scans, 10 were of its own output; they made up 3.5 of 4.7 million rows read. They read file footers only, so they cost scans and jobs more than CPU.
Fix: rows are counted by an observation on the write itself, for every query that publishes reports.
Effect: at 1 GB of input CPU 2270 -> 1733 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7480 -> 5416 s, shuffle 10.03 -> 10.03 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 18.55 GB, longest task 80 -> 54 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1760 -> 1695 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -146,7 +146,7 @@ def stage_repaired(spark: SparkSession, run: BillingRun, root: str, run_id: str)
 
 
 def publish_report_bundle(spark: SparkSession, run: BillingRun, root: str, run_id: str) -> dict[str, int]:
-    """Publish the seven reports of a run; returns the rows of each as read back."""
+    """Publish the seven reports of a run; returns the rows written of each."""
     return sinks.publish_reports(spark, run.report_bundle(), root, run_id)
 
 

@@ -20,7 +20,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,13 +141,15 @@ def write_reports(
     run_id: str,
     partition_by: dict[str, list[str]] | None = None,
 ) -> dict[str, int]:
-    """Write each report of a run and count what reads back; readers see none of
-    them before :func:`commit_reports`."""
+    """Write each report of a run and count its rows as they are written; readers see
+    none of them before :func:`commit_reports`."""
     partition_by = partition_by or {}
     counts = {}
     for name, df in reports.items():
-        write_report(df, root, run_id, name, partition_by.get(name))
-        counts[name] = read_run_report(spark, root, run_id, name, _read_schema(df, partition_by.get(name))).count()
+        written = Observation()
+        counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        write_report(counted, root, run_id, name, partition_by.get(name))
+        counts[name] = written.get["rows"]
     return counts
 
 
@@ -160,21 +162,13 @@ def publish_reports(
 ) -> dict[str, int]:
     """Write all reports of a run, then commit them together.
 
-    Returns the row count of every report as read back from storage.
+    Returns the number of rows written for every report.
     """
     counts = write_reports(spark, reports, root, run_id, partition_by)
     commit_reports(spark, root, run_id, counts)
     return counts
 
 
-def _read_schema(df: DataFrame, partition_by: list[str] | None):
-    if not partition_by:
-        return df.schema
-    data = [f for f in df.schema.fields if f.name not in partition_by]
-    parts = [f for f in df.schema.fields if f.name in partition_by]
-    return T.StructType(data + parts)
-
-
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """``report, row_count`` for the reports of a run."""
     schema = T.StructType(

@@ -75,3 +75,11 @@ def test_reconciliation_has_no_product_join(spark, data_dir):
 def test_deposit_totals_reuse_the_deduplication_partitioning(spark, data_dir):
     plan = _plan(queries.deposit_totals(spark, f"{data_dir}/sf0.001"))
     assert plan.count("Exchange hashpartitioning(transaction_id") == 1
+
+
+def test_rows_are_counted_as_they_are_written(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "read_run_report", None)
+    numbers = spark.range(10).withColumn("part", F.col("id") % 3)
+    reports = {"all": numbers.orderBy("id"), "none": numbers.where("id < 0"), "parted": numbers}
+    counts = sinks.write_reports(spark, reports, scratch, sinks.new_run_id(), {"parted": ["part"]})
+    assert counts == {"all": 10, "none": 0, "parted": 10}
