@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from termbill import schema
 from termbill.functions import dates
 from termbill.functions.money import round_money, sum_or_zero
+from termbill.functions.tables import rows_of
 from termbill.operators import cleaning, periods, rates
 from termbill.operators.reports import SUMMARY_COLUMNS
 from termbill.sources import sinks
@@ -71,8 +72,10 @@ def changed_deposits(extract: DataFrame, known: DataFrame) -> DataFrame:
 def signed_deposits(changes: DataFrame) -> DataFrame:
     """The deposits that can be billed of those that changes bring in (``sign`` 1) and of
     those they replace (``sign`` -1)."""
-    brought, replaced = changes.drop("before"), changes.where("before is not null").select("before.*")
-    both = brought.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
+    columns = DEPOSIT.fieldNames()
+    brought, replaced = [F.col(c) for c in columns], [F.col("before")[c] for c in columns]
+    both = changes.select(F.inline(rows_of([*columns, "sign"], [*brought, F.lit(1)], [*replaced, F.lit(-1)])))
+    # A deposit that replaces none has no window there.
     return both.where(cleaning.window_usable())
 
 

@@ -81,3 +81,8 @@ def test_figures_are_added_up_before_the_split(spark, scratch):
     deposits = restatement.signed_deposits(spark.createDataFrame([], restatement.CHANGES))
     plan = restatement.restated(restatement._figures(spark, scratch), deposits)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan.split("Generate explode", 1)[1]
+
+
+def test_changes_are_read_once(spark):
+    deposits = restatement.signed_deposits(spark.createDataFrame([], restatement.CHANGES))
+    assert "Union" not in deposits._jdf.queryExecution().analyzed().toString()
